@@ -1,0 +1,23 @@
+"""Conversions between Arrow list columns and NumPy, for code that runs inside tasks."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+Lists = pa.ListArray | pa.ChunkedArray
+
+
+def to_sequences(lists: Lists) -> list[np.ndarray]:
+    """One array per list, all views of the same buffer."""
+    ends = np.cumsum(pc.list_value_length(lists))
+    return np.split(np.asarray(pc.list_flatten(lists)), ends)[:-1]
+
+
+def to_matrix(lists: Lists, width: int | None = None) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix. `width` is needed only where there may be no rows."""
+    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1 if width is None else width)
+
+
+def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    rows, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(rows + 1) * width, matrix.ravel())

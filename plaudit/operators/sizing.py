@@ -1,0 +1,34 @@
+"""Choices that depend on how large a DataFrame is. None of them runs a job."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark cuts no file into splits smaller than this by default.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+# Less work than this is not worth a task of its own.
+SMALLEST_TASK_BYTES = 256 * 2**10
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, which starts from the sizes of the files that are read."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= threshold
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out an input too small to give every core a split, ahead of costly work on each row.
+
+    Larger inputs are returned as they are, so this never shuffles more than a few megabytes per core.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows)
+    tasks = min(cores, size // SMALLEST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else rows

@@ -1,0 +1,42 @@
+"""Small file operations on any file system that Spark can read."""
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted."""
+    file_system, location = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+
+
+def require(spark: SparkSession, pattern: str, what: str) -> list[str]:
+    """Like `matching`, but raises FileNotFoundError where nothing matches."""
+    found = matching(spark, pattern)
+    if not found:
+        raise FileNotFoundError(f"no {what} at {pattern}")
+    return found
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file. Fails if the path exists."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()

@@ -1,0 +1,44 @@
+"""Intermediate results in shared storage, where they outlive any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Sequence
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own that goes away with it."""
+    return tempfile.TemporaryDirectory(prefix="plaudit-", ignore_cleanup_errors=True)
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without one."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return f"file://{_local_root().name}"
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside this application's part of the shared folder."""
+    return f"{shared_root(spark)}/plaudit-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialise(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute rows once and cut their lineage.
+
+    They are written as Parquet rather than checkpointed, so later steps read only the columns
+    they need and Spark plans their joins from the true size.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, purpose)
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
