@@ -10,6 +10,7 @@ from plaudit.functions.draws import DEFAULT_SEED, random_vector
 from plaudit.functions.text import tokens
 from plaudit.operators.lexicon import join_words, word_positions
 from plaudit.operators.ranking import number_rows
+from plaudit.operators.sizing import shuffle_partitions
 
 MAX_WORDS = 100_000
 MAX_LENGTH = 1000
@@ -54,8 +55,11 @@ def embedding_table(
 
     Padding and words without a pretrained vector get small random values, so that they can be told apart.
     """
-    padding = vocabulary.sparkSession.range(PADDING_ID, PADDING_ID + 1, numPartitions=1).toDF("word_id")
-    words = vocabulary.where(F.col("word_id") <= max_words).join(vectors.select("word", "vector"), "word", "left")
+    spark = vocabulary.sparkSession
+    padding = spark.range(PADDING_ID, PADDING_ID + 1, numPartitions=1).toDF("word_id")
+    # A vocabulary is sorted, so its first words would otherwise all be in one task.
+    kept = vocabulary.where(F.col("word_id") <= max_words).repartition(shuffle_partitions(spark), "word")
+    words = kept.join(vectors.select("word", "vector"), "word", "left")
     return words.unionByName(padding, allowMissingColumns=True).select(
         "word_id",
         "word",

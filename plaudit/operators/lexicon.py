@@ -4,6 +4,9 @@ A table of bounded size is broadcast and searched with Arrow inside the tasks, w
 A table of any size is joined.
 """
 
+import zlib
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +17,27 @@ from plaudit.functions.text import digest, tokens
 from plaudit.operators.joins import lookup
 
 
+@dataclass(frozen=True)
+class WordUses:
+    """Every use of a word in a batch of texts, in order: its place among the distinct `words`, and its text's number."""
+
+    words: pa.Array
+    codes: np.ndarray
+    texts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "WordUses":
+        pieces = pc.split_pattern(texts.fill_null(""), " ")
+        is_word = pc.not_equal(pieces.values, "")
+        encoded = pieces.values.filter(is_word).dictionary_encode()
+        numbers = pc.list_parent_indices(pieces).filter(is_word)
+        return cls(encoded.dictionary, np.asarray(encoded.indices, np.int64), np.asarray(numbers, np.int64))
+
+    def hashes(self) -> np.ndarray:
+        """For each of `words`, the same number as Spark's `crc32`."""
+        return np.array([zlib.crc32(word) for word in self.words.cast(pa.binary()).to_pylist()], np.int64)
+
+
 def word_positions(texts: pa.Array, words: pa.Array) -> pa.ListArray:
     """For each text, where its words stand in `words`. A null text has no words."""
     pieces = pc.split_pattern(texts.fill_null(""), " ")

@@ -9,8 +9,14 @@ SMALLEST_TASK_BYTES = 256 * 2**10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate, which starts from the sizes of the files that are read."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """Spark's own estimate, but no more than all the input together.
+
+    Spark takes a join to be as large as the product of its sides, which a join on a unique key never is.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    inputs = plan.collectLeaves()
+    input_bytes = sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+    return min(int(plan.stats().sizeInBytes()), input_bytes)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

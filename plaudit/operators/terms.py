@@ -34,7 +34,8 @@ def _without_possessive(token: str) -> Column:
 
 
 def _is_kept(token: str, stop_words: Collection[str]) -> Column:
-    is_number = F.ltrim(token, F.lit("0123456789")) == ""
+    # Digits sort before all letters, which spares nearly every token the pattern.
+    is_number = (F.col(token) < "A") & F.col(token).rlike("^[0-9]+$")
     return ~F.col(token).isin([word.lower() for word in stop_words]) & ~is_number
 
 

@@ -11,8 +11,8 @@ EXTENSIONS = ("txt", "csv")
 RECORD = r"\A[^,]+,[FM],[0-9]{1,9}\z"
 
 
-def read_name_files(spark: SparkSession, path: str, extension: str = "txt") -> DataFrame:
-    """(extension, file_name, name, gender, total) from all files of one extension.
+def merge_files(spark: SparkSession, path: str, extension: str = "txt") -> DataFrame:
+    """(extension, file_name, line) from all files of one extension.
 
     `path` is the folder, or a Parquet table of its lines. Dots around the extension are ignored.
     """
@@ -23,14 +23,16 @@ def read_name_files(spark: SparkSession, path: str, extension: str = "txt") -> D
         lines = spark.read.schema(SCHEMAS["name_lines"]).parquet(path)
     else:
         lines = read_lines(spark, files.require(spark, f"{path}/*.{extension}", "name files"))
-    records = parse_name_lines(lines.where(F.col("file_name").endswith(f".{extension}")))
-    return records.select(F.lit(extension).alias("extension"), "*")
+    matching = lines.where(F.col("file_name").endswith(f".{extension}"))
+    return matching.select(F.lit(extension).alias("extension"), "file_name", "line")
 
 
-def parse_name_lines(lines: DataFrame) -> DataFrame:
-    """The valid records among (file_name, line). Nothing is unquoted or trimmed, so `Null` is a name."""
+def read_name_files(spark: SparkSession, path: str, extension: str = "txt") -> DataFrame:
+    """The valid records of `merge_files`. Nothing is unquoted or trimmed, and `Null` is a name like any other."""
     fields = F.split("line", ",")
-    return lines.where(F.col("line").rlike(RECORD)).select(
+    valid = merge_files(spark, path, extension).where(F.col("line").rlike(RECORD))
+    return valid.select(
+        "extension",
         "file_name",
         F.get(fields, 0).alias("name"),
         F.get(fields, 1).alias("gender"),

@@ -24,7 +24,6 @@ class StreamJob(ABC):
     """
 
     inputs: tuple[str, ...]
-    output_mode = "append"
     keeps_state = False
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -55,7 +54,7 @@ class StreamJob(ABC):
         limit = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         reader = self.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=limit)
         streams = [reader.schema(SCHEMAS[name]).parquet(f"{self.inbox(name)}/*") for name in self.inputs]
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
+        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self._on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
         with _state_on_disk(self.spark):

@@ -40,7 +40,6 @@ class MonthlyReviews(StreamJob):
     """Counts distinct reviews and their words per month."""
 
     inputs = ("reviews",)
-    output_mode = "update"
     keeps_state = True
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -49,14 +48,11 @@ class MonthlyReviews(StreamJob):
 
     def prepare(self, reviews: DataFrame) -> DataFrame:
         dated = enrich.enrich_posts(reviews).where(F.isnotnull("month_end"))
-        return (
-            first_arrivals(dated.select("review_id", "month_end", "word_count"), "review_id")
-            .groupBy("month_end")
-            .agg(F.count("*").alias("review_count"), F.sum(F.zeroifnull("word_count")).alias("total_words"))
-        )
+        return first_arrivals(dated.select("review_id", "month_end", "word_count"), "review_id")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.counts.add(batch, label)
+        total_words = F.sum(F.zeroifnull("word_count")).alias("total_words")
+        self.counts.accumulate(batch.groupBy("month_end").agg(F.count("*").alias("review_count"), total_words), label)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -138,7 +134,6 @@ class TipCloud(StreamJob):
     """
 
     inputs = ("tips",)
-    output_mode = "update"
     keeps_state = True
 
     def __init__(self, dataset: Dataset, folder: str):

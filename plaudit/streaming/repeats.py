@@ -1,22 +1,16 @@
 """Dropping rows that a stream delivers more than once."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """One row per key, however far apart its copies arrive.
+    """One row per key, however far apart its copies arrive. Needs the output mode `update`.
 
-    Streaming deduplication has no map-side step, so a row repeated millions of times would all go to one
-    task. Repeats within each Arrow batch are therefore dropped before the shuffle.
+    `dropDuplicates` on a stream has no map-side step, so a row repeated millions of times would all go to
+    one task. An aggregation has one. Within a batch the current time is fixed, also when the batch is run
+    again, so a key is new exactly if it was first and last seen at the same time.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(firsts)
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    values = [F.first(column).alias(column) for column in stream.columns if column != key]
+    seen = stream.withColumn("_seen", F.current_timestamp()).groupBy(key)
+    return seen.agg(*values, (F.min("_seen") == F.max("_seen")).alias("_is_new")).where("_is_new").select(stream.columns)

@@ -1,10 +1,11 @@
 import os
 
+import numpy as np
 import pytest
 
 from plaudit import build_session
 from tests import odd_tables
-from tests.support import settings, write_tables
+from tests.support import expected, settings, tuples, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,11 +30,22 @@ def data_dir():
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
+def odd_dir(spark, tmp_path_factory):
     """Small tables full of nulls, repeats and damaged values."""
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.build())
 
 
+@pytest.fixture(scope="session")
+def odd_corpus(odd_dir):
+    """The (review_id, review, gender, stars) rows of the odd tables' corpus, worked out without Spark."""
+    return tuples(expected("labelled_corpus", odd_dir))
+
+
+@pytest.fixture(scope="session")
+def odd_vectors(odd_dir):
+    return {word: np.array(vector) for word, _, vector in tuples(expected("load_word_vectors", odd_dir))}
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Makes every table count as too large to broadcast."""

@@ -3,22 +3,32 @@
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from plaudit.plans.sql import expected_sql
+from plaudit.sources import files
+from plaudit.sources.stored import MARKER
 from plaudit.sources.tables import SCHEMAS, table_path
 
-ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64()}
+
+def _arrow_table(ddl, rows):
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def frame(spark, ddl, rows):
+    return spark.createDataFrame(_arrow_table(ddl, rows))
 
 
 def write_table(path, name, rows):
-    fields = [field.split() for field in SCHEMAS[name].split(",")]
-    schema = pa.schema({column: ARROW_TYPES[sql_type] for column, sql_type in fields})
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
+    pq.write_table(_arrow_table(SCHEMAS[name], rows), path)
 
 
 def write_tables(folder, **rows_by_table):
@@ -68,5 +78,17 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+def stop_before_commit(folder_part=""):
+    """Interrupts writes to matching folders after their rows are stored but before they count."""
+    write_text = files.write_text
+
+    def interrupted(spark, path, text):
+        if path.endswith(MARKER) and folder_part in path:
+            raise InterruptedError(path)
+        write_text(spark, path, text)
+
+    return patch.object(files, "write_text", interrupted)
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
