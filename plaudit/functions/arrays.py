@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def last(items: Column | str, count: int) -> Column:
+    """The last `count` items, or all if there are fewer."""
+    return F.slice(items, F.greatest(F.array_size(items) - count + 1, F.lit(1)), count)
+
+
 def pad_front(ids: Column | str, length: int) -> Column:
     """Exactly `length` ids: the last ones, after zeros where there are too few."""
-    return F.slice(F.concat(F.array_repeat(F.lit(0), length), ids), -length, length)
+    return F.concat(F.array_repeat(F.lit(0), length - F.array_size(ids)), last(ids, length))
 
 
 def one_hot(label: Column, classes: Sequence) -> Column:

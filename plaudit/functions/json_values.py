@@ -8,22 +8,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_line(line: Column | str) -> Column:
-    """The line's one JSON value as a variant; null unless the line is exactly one value.
+def sealed_objects(line: Column | str) -> Column:
+    """The line parsed as the start of an array of objects, each a map from field name to variant.
 
-    The parser stops after the first value it reads. The line is therefore parsed inside an array
-    that ends with the line's own hash, which only a line read to its end can be followed by.
+    The parser stops at the end of the first value it reads. The array therefore ends in an object named
+    after the line's own hash, which is reached only if nothing else follows the line's object.
     """
-    seal = F.xxhash64(line)
-    sealed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]")))
-    items = F.try_variant_get(sealed, "$", "array<variant>")
-    complete = (F.array_size(items) == 2) & (F.get(items, 1).try_cast("bigint") == seal)
-    return F.when(complete, F.get(items, 0))
+    sealed = F.concat(F.lit("["), line, F.lit(',{"'), _seal(line), F.lit('":0}]'))
+    return F.try_variant_get(F.try_parse_json(sealed), "$", "array<map<string, variant>>")
 
 
-def object_fields(value: Column) -> Column:
-    """A JSON object as a map from field name to variant; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string, variant>")
+def only_object(sealed: Column | str, line: Column | str) -> Column:
+    """The line's fields from its `sealed_objects`; null unless the line is exactly one JSON object."""
+    complete = (F.array_size(sealed) == 2) & F.map_contains_key(F.get(sealed, 1), _seal(line))
+    return F.when(complete, F.get(sealed, 0))
+
+
+def _seal(line: Column | str) -> Column:
+    return F.xxhash64(line).cast("string")
 
 
 def json_type(value: Column) -> Column:

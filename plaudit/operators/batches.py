@@ -1,10 +1,20 @@
 """Conversions between Arrow list columns and NumPy, for code that runs inside tasks."""
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 Lists = pa.ListArray | pa.ChunkedArray
+PORTION_BYTES = 2 * 2**20
+
+
+def portions(batch: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
+    """A batch in slices of about `PORTION_BYTES`, for work that needs many times its input's memory."""
+    rows = max(1, math.ceil(len(batch) * PORTION_BYTES / max(1, batch.nbytes)))
+    return (batch.slice(start, rows) for start in range(0, len(batch), rows))
 
 
 def to_sequences(lists: Lists) -> list[np.ndarray]:

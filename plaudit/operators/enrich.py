@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plaudit.functions.arrays import computed_once
 from plaudit.functions.dates import month_end, parse_day
 from plaudit.functions.names import FEMALE, MALE, UNKNOWN, name_key
 from plaudit.functions.text import word_count
@@ -27,7 +28,7 @@ def name_dictionary(births: DataFrame) -> DataFrame:
 
 def enrich_users(users: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add `name_key`, `gender` and `member_month`. The gender is a guess from a name, fit only for aggregates."""
-    keyed = users.withColumn("name_key", name_key("name"))
+    keyed = users.withColumn("name_key", computed_once(name_key("name")))
     genders = dictionary.select(F.col("name").alias("name_key"), "gender")
     return lookup(keyed, "left", name_key=genders).select(
         *keyed.columns,

@@ -19,7 +19,7 @@ from plaudit.operators.joins import lookup
 
 @dataclass(frozen=True)
 class WordUses:
-    """Every use of a word in a batch of texts, in order: its place among the distinct `words`, and its text's number."""
+    """Every use of a word in some texts, in order: its place among the distinct `words` and its text's number."""
 
     words: pa.Array
     codes: np.ndarray

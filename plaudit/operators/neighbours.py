@@ -96,7 +96,7 @@ def _exact_search(queries: DataFrame, words: DataFrame, count: int, k: int, quer
 
 
 def _search(queries: DataFrame, candidates: DataFrame, count: int, k: int) -> DataFrame:
-    """Search within each `cell`. Rows carry their cell's number of `queries` and `candidates`, which sets its tiling."""
+    """Search within each `cell`, tiled by its numbers of `queries` and `candidates`, which every row carries."""
     cores = queries.sparkSession.sparkContext.defaultParallelism
     side = min(MAX_TILE_SIDE, max(MIN_TILE_SIDE, math.ceil(count / math.sqrt(2 * cores))))
 

@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plaudit.functions.arrays import computed_once
 from plaudit.functions.text import adjacent_pairs, tokens
 from plaudit.operators.joins import lookup
 from plaudit.sources.scratch import materialise
@@ -64,29 +65,29 @@ def merge_phrases(documents: DataFrame, phrases: DataFrame, text: str = "review"
     )
     found = lookup(pairs, "left_semi", phrase=phrases.select(phrase))
     starts = found.groupBy(key).agg(F.sort_array(F.collect_list("pos")).alias("starts"))
-    merged = F.when(F.isnull("starts"), F.col(text)).otherwise(_join_at(tokens(text), F.col("starts")))
+    merged = F.when(F.isnull("starts"), F.col(text)).otherwise(_join_at("words", "starts"))
     return (
         documents.select(key, text)
         .join(starts, key, "left")
+        .withColumn("words", computed_once(tokens(text)))
         .select(key, _count(" ", text).alias("spaces"), merged.alias("merged"))
         .select(key, "merged", (F.col("spaces") - _count(" ", "merged")).alias("merges"))
     )
 
 
-def _join_at(words: Column, starts: Column) -> Column:
+def _join_at(words: str, starts: str) -> Column:
     """Join words into text, linking each word at one of the sorted `starts` to the next.
 
     All candidate links are first written as tabs. One scan from the left then accepts each link whose
     first word is still free, which keeps the work linear in the length of the text.
     """
 
-    def up_to_link(start: Column, index: Column) -> Column:
+    def stretch(last: Column, index: Column) -> Column:
         previous = F.coalesce(F.get(starts, index - 1), F.lit(-1))
-        return F.array_append(F.array_repeat(F.lit(" "), start - previous - 1), "\t")
+        return F.array_join(F.slice(words, previous + 2, last - previous), " ")
 
-    gaps = F.flatten(F.transform(starts, up_to_link))
-    spaced = F.zip_with(words, gaps, lambda word, gap: F.concat(word, F.coalesce(gap, F.lit(" "))))
-    return F.rtrim(F.regexp_replace(F.array_join(spaced, ""), r"\t([^\t ]+)[\t ]", f"{JOINER}$1 "))
+    stretches = F.transform(F.array_append(starts, F.size(words) - 1), stretch)
+    return F.rtrim(F.regexp_replace(F.array_join(stretches, "\t"), r"\t([^\t ]+)[\t ]?", f"{JOINER}$1 "))
 
 
 def _count(character: str, text: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.dates import parse_day
-from plaudit.functions.json_values import json_type, object_fields, parse_line
+from plaudit.functions.json_values import json_type
 from plaudit.functions.ratings import is_rated
 from plaudit.functions.text import digest
 
@@ -58,11 +58,11 @@ def _tally(table: str, rows: DataFrame, weight: Column, **checks: Column) -> Dat
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:
-    """The top-level fields of all JSON objects in (kind, line), with their type and how often they occur.
+    """The top-level fields of (kind, json_fields) rows, with their type and how often they occur.
 
     Integers mixed with other numbers are `double`. Any other mixture, or no value at all, is `string`.
     """
-    fields = lines.select("kind", F.explode(object_fields(parse_line("line"))).alias("field_name", "value"))
+    fields = lines.select("kind", F.explode("json_fields").alias("field_name", "value"))
     typed = fields.groupBy("kind", "field_name", json_type(F.col("value")).alias("type")).count()
     types = F.sort_array(F.collect_list("type"))
     field_type = F.when(F.size(types) == 1, F.get(types, 0)).when(types == F.lit(["double", "long"]), "double")

@@ -81,11 +81,21 @@ def vocabulary_size(documents: DataFrame, by: Sequence[str], text: str = "review
         .select(*by, "_merge_group", F.posexplode_outer(adjacent_pairs("words")))
     )
     first, second = F.col("col.first_word"), F.col("col.second_word")
-    parts = uses.groupBy(*by, "_merge_group").agg(
-        F.count_if(F.zeroifnull("pos") == 0).alias("texts"),
-        F.count(first).alias("uses"),
-        _distinct_sketch(F.when(first.isNotNull(), F.xxhash64(first))).alias("words"),
-        _distinct_sketch(F.when(second.isNotNull(), F.xxhash64(first, second))).alias("pairs"),
+    # Sketch aggregates are interpreted, so their inputs are worked out beforehand in generated code.
+    inputs = F.struct(
+        (F.zeroifnull("pos") == 0).alias("opens_text"),
+        F.when(first.isNotNull(), F.xxhash64(first)).alias("word"),
+        F.when(second.isNotNull(), F.xxhash64(first, second)).alias("pair"),
+    )
+    parts = (
+        uses.select(*by, "_merge_group", F.inline(F.array(inputs)))
+        .groupBy(*by, "_merge_group")
+        .agg(
+            F.count_if("opens_text").alias("texts"),
+            F.count("word").alias("uses"),
+            _distinct_sketch(F.col("word")).alias("words"),
+            _distinct_sketch(F.col("pair")).alias("pairs"),
+        )
     )
     return parts.groupBy(*by).agg(
         F.sum("texts").alias("review_count"),

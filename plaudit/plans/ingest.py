@@ -9,7 +9,7 @@ from plaudit.dataset import open_dump, open_tables
 from plaudit.functions.names import MALE
 from plaudit.operators.quality import infer_fields
 from plaudit.operators.sizing import spread
-from plaudit.sources.dump import LoadedDump, content_label, validate
+from plaudit.sources.dump import LoadedDump, content_label, validate, with_json_fields
 from plaudit.sources.names import read_name_files
 from plaudit.sources.scratch import new_folder
 from plaudit.sources.tables import read_table, table_path
@@ -25,7 +25,7 @@ def load_dump(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def infer_dump_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the fields and types of each kind of record from all of its lines."""
-    return infer_fields(spread(read_table(spark, data_dir, "dump_lines")))
+    return infer_fields(with_json_fields(spread(read_table(spark, data_dir, "dump_lines"))))
 
 
 def open_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,5 +7,9 @@ WITH scoped AS (
 )
 SELECT scope, sum(size)::BIGINT AS examples, sum(correct) / sum(size) AS accuracy, count(*)::INTEGER AS classes,
        avg(correct / size) AS mean_class_accuracy
-FROM (SELECT scope, true_class, count(*) AS size, count(*) FILTER (true_class = predicted_class) AS correct FROM scoped GROUP BY ALL)
+FROM (
+    SELECT scope, true_class, count(*) AS size, count(*) FILTER (true_class = predicted_class) AS correct
+    FROM scoped
+    GROUP BY ALL
+)
 GROUP BY scope

@@ -8,7 +8,8 @@ WITH inputs(cloud, first_key, second_key, text) AS (
     UNION ALL SELECT 'business', business_id, 0, text FROM tips JOIN businesses USING (business_id)
 ),
 runs AS (
-    SELECT cloud, first_key, second_key, post, ltrim(unnest(found), '''') AS run, generate_subscripts(found, 1) AS run_no
+    SELECT cloud, first_key, second_key, post, ltrim(unnest(found), '''') AS run,
+           generate_subscripts(found, 1) AS run_no
     FROM (SELECT *, row_number() OVER () AS post, regexp_extract_all(lower(text), '[\pL\pN_'']+') AS found FROM inputs)
 ),
 tokens AS (

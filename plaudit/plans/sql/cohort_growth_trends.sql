@@ -1,6 +1,9 @@
-WITH filled AS (
+WITH spans AS (
+    SELECT source, country, min(month_end) AS earliest, max(month_end) AS latest FROM cohort_activity GROUP BY ALL
+),
+filled AS (
     SELECT source, country, month_end, coalesce(posts, 0) AS posts
-    FROM (SELECT source, country, min(month_end) AS earliest, max(month_end) AS latest FROM cohort_activity GROUP BY ALL)
+    FROM spans
     JOIN all_months ON month_end BETWEEN earliest AND latest
     LEFT JOIN cohort_activity USING (source, country, month_end)
 )

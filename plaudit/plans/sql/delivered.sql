@@ -2,4 +2,5 @@
 SELECT *
 FROM load_dump
 WHERE status = 'ok'
-QUALIFY kind = 'tip' OR line_id = max(line_id) OVER (PARTITION BY kind, coalesce(review_id::VARCHAR, user_id, business_id))
+QUALIFY kind = 'tip'
+     OR line_id = max(line_id) OVER (PARTITION BY kind, coalesce(review_id::VARCHAR, user_id, business_id))

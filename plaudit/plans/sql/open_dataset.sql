@@ -7,7 +7,8 @@ WITH enriched AS (
     WHERE status = 'ok'
 ),
 views(view_name, shows) AS (
-    VALUES ('users', 'user'), ('known_gender_users', 'user'), ('reviews', 'review'), ('tips', 'tip'), ('business', 'business')
+    VALUES ('users', 'user'), ('known_gender_users', 'user'),
+           ('reviews', 'review'), ('tips', 'tip'), ('business', 'business')
 )
 SELECT view_name, count(kind) AS row_count, min(month_end) AS first_month, max(month_end) AS last_month,
        CASE WHEN shows IN ('review', 'tip') THEN coalesce(sum(word_count), 0)::BIGINT END AS total_words,

@@ -10,45 +10,46 @@ from plaudit.dataset import open_tables
 from plaudit.plans import models
 from plaudit.sources.scratch import new_folder
 from plaudit.streaming import jobs
+from plaudit.streaming.base import StreamJob
 
 
 def stream_dump_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest JSON lines as they arrive into typed tables and a quarantine, exactly once across restarts."""
-    ledger = jobs.DumpIngest(spark, _folder(spark, output)).backfill(data_dir)
+    ledger = _backfill(jobs.DumpIngest, spark, data_dir, output)
     return ledger.select("line_id", "kind", "status", "user_id", "business_id")
 
 
 def stream_monthly_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep monthly review counts current from a stream that delivers some reviews late or twice."""
-    return jobs.MonthlyReviews(spark, _folder(spark, output)).backfill(data_dir)
+    return _backfill(jobs.MonthlyReviews, spark, data_dir, output)
 
 
 def stream_gender_counts_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep daily male and female counts current from streams of reviews and tips."""
-    return jobs.DailyGenderCounts(open_tables(spark, data_dir), _folder(spark, output)).backfill(data_dir)
+    return _backfill(jobs.DailyGenderCounts, spark, data_dir, output)
 
 
 def stream_cohort_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep cohort series current from a review stream, where joining a cohort brings a user's history along."""
-    return jobs.CohortActivity(open_tables(spark, data_dir), _folder(spark, output)).backfill(data_dir)
+    return _backfill(jobs.CohortActivity, spark, data_dir, output)
 
 
 def stream_labelled_corpus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Grow the labelled corpus from a review stream, admitting each raw text only once."""
-    return jobs.GrowingCorpus(open_tables(spark, data_dir), _folder(spark, output)).backfill(data_dir)
+    return _backfill(jobs.GrowingCorpus, spark, data_dir, output)
 
 
 def stream_word_cloud(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the word cloud of tips current as tips arrive."""
-    return jobs.TipCloud(open_tables(spark, data_dir), _folder(spark, output)).backfill(data_dir)
+    return _backfill(jobs.TipCloud, spark, data_dir, output)
 
 
 def stream_score_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save the rating classifier once, then predict the stars of every arriving review."""
-    folder = _folder(spark, output)
+    folder = output or new_folder(spark, "stream")
     models.train_on_tables(spark, data_dir).model.save(spark, f"{folder}/model")
-    return jobs.ReviewScores(spark, folder, f"{folder}/model").backfill(data_dir)
+    return _backfill(jobs.ReviewScores, spark, data_dir, folder)
 
 
-def _folder(spark: SparkSession, output: str | None) -> str:
-    return output or new_folder(spark, "stream")
+def _backfill(job: type[StreamJob], spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
+    return job(open_tables(spark, data_dir), output or new_folder(spark, "stream")).backfill()

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.dataset import open_tables
+from plaudit.functions.arrays import computed_once
 from plaudit.functions.ratings import is_rated
 from plaudit.functions.text import normalise, tokens
 from plaudit.operators import sampling, training_sets
 from plaudit.operators.encoding import encode, fit_vocabulary
 from plaudit.operators.sampling import TEST, TRAIN, VALIDATION
+from plaudit.operators.sizing import spread
+from plaudit.operators.training_sets import split_examples
 from plaudit.sources.scratch import materialise
 from plaudit.sources.tables import read_table
 
@@ -46,7 +49,8 @@ def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode tips with the vocabulary of the reviews, counting the words that it doesn't know."""
-    tips = read_table(spark, data_dir, "tips").where(F.isnotnull("text")).withColumn("words", normalise("text"))
+    tips = spread(read_table(spark, data_dir, "tips")).where(F.isnotnull("text"))
+    tips = tips.withColumn("words", computed_once(normalise("text")))
     dropped = F.size(tokens("words")) - F.size("ids")
     encoded = encode(tips, vocabulary(spark, data_dir), "words")
     return encoded.select("user_id", "business_id", "text", "ids", dropped.alias("dropped_words"))
@@ -54,7 +58,7 @@ def encode_tips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and split the whole corpus, and publish its vocabulary as the view `training_vocabulary`."""
-    encoded = training_sets.training_set(open_tables(spark, data_dir).stored_corpus())
+    encoded = training_sets.training_set(split_examples(open_tables(spark, data_dir).stored_corpus()))
     encoded.vocabulary.createOrReplaceTempView("training_vocabulary")
     return encoded.rows
 
@@ -64,7 +68,7 @@ def sampled_training_set(
 ) -> DataFrame:
     """Draw a training set of each preset's sizes, and publish their vocabularies as `sampled_vocabularies`."""
     corpus = open_tables(spark, data_dir).stored_corpus()
-    drawn = {name: training_sets.training_set(corpus, sizes) for name, sizes in presets.items()}
+    drawn = {name: training_sets.training_set(split_examples(corpus, sizes)) for name, sizes in presets.items()}
     vocabularies = _stack("preset", "string", {name: encoded.vocabulary for name, encoded in drawn.items()})
     vocabularies.createOrReplaceTempView("sampled_vocabularies")
     return _stack("preset", "string", {name: encoded.rows for name, encoded in drawn.items()})

@@ -78,6 +78,11 @@ def approx_similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.approximate_nearest_words(_corpus_vectors(spark, data_dir))
 
 
+def learned_similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each word's ten nearest words by the vectors learned from the corpus, to see what they captured."""
+    return neighbours.approximate_nearest_words(train_word_vectors(spark, data_dir))
+
+
 def _corpus_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """(word, occurrences, vector) for the words of the rated corpus that have a pretrained vector."""
     rated = open_tables(spark, data_dir).labelled_corpus().where(is_rated())

@@ -7,6 +7,9 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split skewed partitions in ad hoc SQL even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative jobs and streams run the same plans again and again; keep their compiled code and Python workers.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.functions.arrays import computed_once
-from plaudit.functions.json_values import as_integer, as_string, as_whole_number, object_fields, parse_line
+from plaudit.functions.json_values import as_integer, as_string, as_whole_number, only_object, sealed_objects
 from plaudit.sources import files
 from plaudit.sources.lines import read_lines
 from plaudit.sources.stored import StoredTable
@@ -55,6 +55,12 @@ def content_label(lines: DataFrame) -> str:
     return lines.agg(F.concat_ws("_", F.lit("dump"), F.count("*").cast("string"), checksum)).first()[0]
 
 
+def with_json_fields(lines: DataFrame) -> DataFrame:
+    """Add `json_fields`, a map from field name to variant; null unless the `line` is exactly one JSON object."""
+    parsed = lines.withColumn("json_fields", computed_once(sealed_objects("line")))
+    return parsed.withColumn("json_fields", only_object("json_fields", "line"))
+
+
 def validate(lines: DataFrame, json_names: dict[str, str] | None = None) -> DataFrame:
     """Add a `status` and the declared fields to (kind, line) rows, batch or streaming.
 
@@ -66,17 +72,20 @@ def validate(lines: DataFrame, json_names: dict[str, str] | None = None) -> Data
 
     def value_of(field: str) -> Column:
         declared = kind.isin([name for name, fields in FIELDS.items() if field in fields])
-        return F.when(declared, F.try_element_at("_fields", F.lit((json_names or {}).get(field, field))))
+        return F.when(declared, F.try_element_at("json_fields", F.lit((json_names or {}).get(field, field))))
 
-    typed = lines.withColumn("_fields", computed_once(object_fields(parse_line("line")))).withColumns(
-        {field: read(value_of(field)) for field, read in FIELD_READERS.items()}
+    raw = {field: f"_raw_{field}" for field in FIELD_READERS}
+    typed = (
+        with_json_fields(lines)
+        .withColumns({value: value_of(field) for field, value in raw.items()})
+        .withColumns({field: read(F.col(raw[field])) for field, read in FIELD_READERS.items()})
     )
-    unreadable = [F.isnull(f) & value_of(f).isNotNull() & ~F.is_variant_null(value_of(f)) for f in FIELD_READERS]
+    unreadable = [F.isnull(field) & F.isnotnull(value) & ~F.is_variant_null(value) for field, value in raw.items()]
     without_id = [(kind == name) & F.isnull(field) for name, field in ID_FIELDS.items()]
     status = (
         F.when(F.col("line").rlike(r"\A[ \t]*\z"), "blank")
         .when(~kind.isin(*FIELDS), "unknown_kind")
-        .when(F.isnull("_fields"), "malformed")
+        .when(F.isnull("json_fields"), "malformed")
         .when(_any(unreadable), "wrong_type")
         .when(_any(without_id), "no_id")
         .otherwise(OK)

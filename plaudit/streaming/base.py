@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plaudit.dataset import Dataset
 from plaudit.sources.stored import StoredTable
-from plaudit.sources.tables import SCHEMAS, read_table
+from plaudit.sources.tables import SCHEMAS
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,6 +20,8 @@ BATCH_BYTES_PER_CORE = 256 * 2**20
 class StreamJob(ABC):
     """A job that lives in one folder and reads Parquet files dropped into `inbox/<table>/<any folder>/`.
 
+    The data set supplies the tables that do not stream, such as users and businesses.
+
     After a restart Spark may deliver the last batch again. Every write carries its batch's number as
     a label, so nothing is lost or repeated. There is no watermark, as posts can be years late.
     """
@@ -26,8 +29,9 @@ class StreamJob(ABC):
     inputs: tuple[str, ...]
     keeps_state = False
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+    def __init__(self, dataset: Dataset, folder: str):
+        self.dataset = dataset
+        self.spark = dataset.spark
         self.folder = folder
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -64,11 +68,11 @@ class StreamJob(ABC):
         """Resume, work through everything that has arrived, and stop."""
         self.start(availableNow=True).awaitTermination()
 
-    def backfill(self, data_dir: str, slices: int = 3) -> DataFrame:
-        """Feed a new job the history in a folder of tables, a slice at a time, and return its result."""
+    def backfill(self, slices: int = 3) -> DataFrame:
+        """Feed a new job the history in its data set, a slice at a time, and return its result."""
         for number in range(slices):
             for name in self.inputs:
-                rows = read_table(self.spark, data_dir, name)
+                rows = self.dataset.raw(name)
                 in_slice = F.pmod(F.xxhash64(*rows.columns), F.lit(slices)) == number
                 rows.where(in_slice).write.parquet(f"{self.inbox(name)}/backfill-{number}")
             self.catch_up()

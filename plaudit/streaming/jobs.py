@@ -4,7 +4,7 @@ Deduplication by id and running aggregates are kept in Spark's state store. Work
 businesses is done batch by batch with the batch operators, which can split hot keys.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.dataset import HOME_COUNTRY, Dataset
@@ -22,9 +22,9 @@ class DumpIngest(StreamJob):
 
     inputs = ("dump_lines",)
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.loaded = dump.LoadedDump(spark, folder)
+    def __init__(self, dataset: Dataset, folder: str):
+        super().__init__(dataset, folder)
+        self.loaded = dump.LoadedDump(self.spark, folder)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         return dump.validate(lines)
@@ -42,8 +42,8 @@ class MonthlyReviews(StreamJob):
     inputs = ("reviews",)
     keeps_state = True
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, dataset: Dataset, folder: str):
+        super().__init__(dataset, folder)
         self.counts = self.table("counts", "month_end")
 
     def prepare(self, reviews: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ class DailyGenderCounts(StreamJob):
     inputs = ("reviews", "tips")
 
     def __init__(self, dataset: Dataset, folder: str):
-        super().__init__(dataset.spark, folder)
+        super().__init__(dataset, folder)
         self.authors = dataset.authors
         self.counts = self.table("counts", "source", "day")
 
@@ -85,7 +85,7 @@ class CohortActivity(StreamJob):
     inputs = ("reviews",)
 
     def __init__(self, dataset: Dataset, folder: str):
-        super().__init__(dataset.spark, folder)
+        super().__init__(dataset, folder)
         self.places = dataset.places()
         self.user_months = self.table("user_months")
         self.series = self.table("series", "country", "month_end")
@@ -111,7 +111,7 @@ class GrowingCorpus(StreamJob):
     inputs = ("reviews",)
 
     def __init__(self, dataset: Dataset, folder: str, country: str = HOME_COUNTRY):
-        super().__init__(dataset.spark, folder)
+        super().__init__(dataset, folder)
         self.authors = dataset.authors
         self.places = dataset.places(country)
         self.corpus = self.table("corpus")
@@ -137,7 +137,7 @@ class TipCloud(StreamJob):
     keeps_state = True
 
     def __init__(self, dataset: Dataset, folder: str):
-        super().__init__(dataset.spark, folder)
+        super().__init__(dataset, folder)
         self.stop_words = dataset.stop_words
         self.top = self.table("top_terms")
 
@@ -155,14 +155,17 @@ class TipCloud(StreamJob):
 
 
 class ReviewScores(StreamJob):
-    """Appends a saved model's prediction for every distinct review that has a text."""
+    """Appends a saved model's prediction for every distinct review that has a text.
+
+    Unless told otherwise, it looks for the model in `model` inside its own folder.
+    """
 
     inputs = ("reviews",)
     keeps_state = True
 
-    def __init__(self, spark: SparkSession, folder: str, model_folder: str):
-        super().__init__(spark, folder)
-        self.model = RatingModel.load(spark, model_folder)
+    def __init__(self, dataset: Dataset, folder: str, model_folder: str | None = None):
+        super().__init__(dataset, folder)
+        self.model = RatingModel.load(self.spark, model_folder or f"{folder}/model")
         self.predictions = self.table("predictions")
 
     def prepare(self, reviews: DataFrame) -> DataFrame:
@@ -174,3 +177,14 @@ class ReviewScores(StreamJob):
 
     def result(self) -> DataFrame:
         return self.predictions.read()
+
+
+BY_NAME = {
+    "stream_dump_ingest": DumpIngest,
+    "stream_monthly_activity": MonthlyReviews,
+    "stream_gender_counts_daily": DailyGenderCounts,
+    "stream_cohort_activity": CohortActivity,
+    "stream_labelled_corpus": GrowingCorpus,
+    "stream_word_cloud": TipCloud,
+    "stream_score_reviews": ReviewScores,
+}

@@ -12,5 +12,10 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     again, so a key is new exactly if it was first and last seen at the same time.
     """
     values = [F.first(column).alias(column) for column in stream.columns if column != key]
-    seen = stream.withColumn("_seen", F.current_timestamp()).groupBy(key)
-    return seen.agg(*values, (F.min("_seen") == F.max("_seen")).alias("_is_new")).where("_is_new").select(stream.columns)
+    return (
+        stream.withColumn("_seen", F.current_timestamp())
+        .groupBy(key)
+        .agg(*values, (F.min("_seen") == F.max("_seen")).alias("_is_new"))
+        .where("_is_new")
+        .select(stream.columns)
+    )

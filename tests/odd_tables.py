@@ -81,6 +81,9 @@ def build():
         user_id, business_id, date, text = post()
         return review_id, user_id, business_id, date, rng.choice([1, 2, 3, 4, 5, 5, 5, 4, 0, 6, None]), text
 
+    def renamed(number):
+        return f"u{number}", rng.choice(NAMES), "2016-01"
+
     reviews = [review(review_id) for review_id in rng.sample(range(-5, 2000), 600)]
     reviews += [(3000 + number, "u0", "b0", DATES[0], 3, text) for number, text in enumerate(TEXTS)]
     reviews.append((2**62, "u0", "b0", DATES[0], 5, " ".join(rng.choices(WORDS, k=2500))))
@@ -89,7 +92,7 @@ def build():
     deliveries = {
         "review": ("review_id user_id business_id date stars text", [*reviews[:10], *map(review, range(-5, 150))]),
         "tip": ("user_id business_id date text", [*tips[:3], *(post() for _ in range(20))]),
-        "user": ("user_id name member_since", [users[5], *((f"u{n}", rng.choice(NAMES), "2016-01") for n in range(44, 64))]),
+        "user": ("user_id name member_since", [users[5], *map(renamed, range(44, 64))]),
         "business": ("business_id state", [("b1", "ON"), ("b3", "AZ"), ("nowhere", "NV"), ("b2", "CA"), ("b12", None)]),
     }
     lines = [(kind, line) for kind in [*deliveries, "photo"] for line in DAMAGED_LINES]

@@ -76,7 +76,8 @@ def test_document_vectors(spark, odd_dir, odd_corpus, odd_vectors, either_way):
         row, found = rows[review_id], [odd_vectors[word] for word in review.split() if word in odd_vectors]
         assert row.matched_words == len(found)
         if found:
-            np.testing.assert_allclose([row.mean_vector, row.max_vector], [np.mean(found, 0), np.max(found, 0)], 0, 1e-9)
+            np.testing.assert_allclose(row.mean_vector, np.mean(found, 0), 0, 1e-9)
+            np.testing.assert_allclose(row.max_vector, np.max(found, 0), 0, 1e-9)
         else:
             assert row.mean_vector is None and row.max_vector is None
 

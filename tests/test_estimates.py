@@ -28,7 +28,8 @@ def test_active_users(spark, folder):
 
 def test_word_count_percentiles(spark, folder):
     lengths = defaultdict(list)
-    for source, gender, count in tuples(expected("all_posts", folder).select(["source", "gender", "word_count"]).drop_null()):
+    posts = expected("all_posts", folder).select(["source", "gender", "word_count"]).drop_null()
+    for source, gender, count in tuples(posts):
         lengths[source, gender].append(count)
     rows = tuples(estimates.approx_word_count_quantiles(spark, folder))
     assert len(rows) == 5 * len(lengths)

@@ -17,7 +17,8 @@ ALPHABET = ALL_WHITE_SPACE + string.punctuation + "abcXYZ019Éß’—寿🍕İ
 
 
 def evaluate(spark, expression, values, sql_type="string"):
-    return [row[0] for row in frame(spark, f"x {sql_type}", [(value,) for value in values]).select(expression).collect()]
+    inputs = frame(spark, f"x {sql_type}", [(value,) for value in values])
+    return [row[0] for row in inputs.select(expression).collect()]
 
 
 @settings(max_examples=8, deadline=None, database=None)

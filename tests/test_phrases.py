@@ -33,6 +33,12 @@ def test_merging_every_short_text(spark):
     assert_same_rows(merged, wanted)
 
 
+def test_a_very_long_text_is_merged_whole(spark):
+    documents = frame(spark, "review_id bigint, review string", [(1, " ".join(["a b c"] * 200_000))])
+    [row] = phrases.merge_phrases(documents, frame(spark, "first_word string, second_word string", ["ab"])).collect()
+    assert (row.merged, row.merges) == (" ".join(["a_b c"] * 200_000), 200_000)
+
+
 def test_threshold_is_exact_for_counts_whose_product_overflows(spark):
     large = 4 * 10**9
     pairs = [("a", "b", 4 * 10**9 + 5), ("b", "a", 4 * 10**9 + 6)]

@@ -41,8 +41,8 @@ def forget_last_batch(job):
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-def test_late_and_repeated_reviews_count_once(spark, tmp_path):
-    job = jobs.MonthlyReviews(spark, str(tmp_path))
+def test_late_and_repeated_reviews_count_once(dataset, tmp_path):
+    job = jobs.MonthlyReviews(dataset, str(tmp_path))
     deliver(job, reviews=[review(1), review(1), review(2, day="2016-02", text=None)])
     assert_same_rows(job.result(), [(JAN, 1, 2), (FEB, 1, 0)])
     forget_last_batch(job)
@@ -78,8 +78,8 @@ def test_a_plural_merges_with_a_singular_that_arrives_later(dataset, tmp_path):
     assert_same_rows(job.result(), [("taco", 4, 1, 1.0), ("fries", 1, 2, 0.25)])
 
 
-def test_ingest_finishes_a_batch_that_reached_only_some_tables(spark, tmp_path):
-    job = jobs.DumpIngest(spark, str(tmp_path))
+def test_ingest_finishes_a_batch_that_reached_only_some_tables(dataset, tmp_path):
+    job = jobs.DumpIngest(dataset, str(tmp_path))
     with stop_before_commit("/quarantine/"), pytest.raises(StreamingQueryException):
         deliver(job, dump_lines=[(1, "tip", "{}"), (2, "tip", "{}"), (3, "user", "{}")])
     job.catch_up()
@@ -88,9 +88,10 @@ def test_ingest_finishes_a_batch_that_reached_only_some_tables(spark, tmp_path):
 
 def test_a_running_job_picks_up_new_files(dataset, tmp_path):
     job = jobs.GrowingCorpus(dataset, str(tmp_path))
+    arrivals = [[review(9, text="First!")], [review(1, text="First!"), review(2, text="first")]]
     query = job.start()
     try:
-        for number, rows in enumerate([[review(9, text="First!")], [review(1, text="First!"), review(2, text="first")]]):
+        for number, rows in enumerate(arrivals):
             write_table(tmp_path / "staged.parquet", "reviews", rows)
             Path(job.inbox("reviews")).mkdir(parents=True, exist_ok=True)
             (tmp_path / "staged.parquet").rename(f"{job.inbox('reviews')}/{number}.parquet")

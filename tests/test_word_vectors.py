@@ -48,6 +48,6 @@ def test_phrase_vectors(spark, data_dir):
 
 def test_a_word_that_always_stands_alone_gets_a_vector(spark):
     documents = frame(spark, "review string", [("alone",)] * 5 + [("",), ("too rare",)])
-    [row] = train_word_vectors(documents, settings=SkipGram(dimensions=8, epochs=1)).collect()
+    [row] = train_word_vectors(documents, settings=SkipGram(dimensions=8)).collect()
     assert (row.word, row.occurrences, len(row.vector)) == ("alone", 5, 8)
     assert np.isfinite(row.vector).all() and any(row.vector)
