@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can read."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,15 @@ def require(spark: SparkSession, pattern: str, what: str) -> list[str]:
     return found
 
 
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new random name. That folder, and nothing else, is removed when the application ends."""
+    path = f"{parent}/plaudit-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file. Fails if the path exists."""
     file_system, location = _resolve(spark, path)

@@ -1,19 +1,13 @@
 """Intermediate results in shared storage, where they outlive any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
+from plaudit.sources import files
 
-@cache
-def _local_root() -> tempfile.TemporaryDirectory:
-    """A folder of this process's own that goes away with it."""
-    return tempfile.TemporaryDirectory(prefix="plaudit-", ignore_cleanup_errors=True)
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -24,12 +18,12 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return f"file://{_local_root().name}"
+    return f"file://{tempfile.gettempdir()}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside this application's part of the shared folder."""
-    return f"{shared_root(spark)}/plaudit-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in shared storage. What is written there lasts until the application ends."""
+    return f"{files.temporary_folder(spark, shared_root(spark))}/{purpose}"
 
 
 def materialise(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:

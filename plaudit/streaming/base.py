@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,13 +79,20 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        try:
-            if self.keeps_state:
-                # State is saved only by computing the batch, which `store` skips when it sees one again.
-                batch.persist().write.format("noop").mode("append").save()
-            self.store(batch, f"batch_{number}")
-        finally:
-            batch.unpersist()
+        with _computed(batch) if self.keeps_state else nullcontext(batch) as rows:
+            self.store(rows, f"batch_{number}")
+
+
+@contextmanager
+def _computed(batch: DataFrame) -> Iterator[DataFrame]:
+    """A batch computed exactly once. That is what saves its state, also where a table has seen it and skips it."""
+    # Spark fails to cache a batch that declares a sort order; `coalesce` drops the declaration and moves no row.
+    rows = batch.coalesce(max(1, batch.rdd.getNumPartitions())).persist()
+    try:
+        rows.write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 @contextmanager
