@@ -13,11 +13,12 @@ from plaudit.sources import dump, files
 from plaudit.sources.countries import default_country_states
 from plaudit.sources.names import read_name_files
 from plaudit.sources.scratch import materialise
-from plaudit.sources.tables import read_table, table_path
+from plaudit.sources.tables import lines_path, read_table, table_path
 
 SOURCES = ("reviews", "tips")
 PERIODS = {"day": "day", "month": "month_end"}
 HOME_COUNTRY = "USA"
+MAX_STOP_WORDS = 50_000
 # View names, and the attribute of a data set that each shows.
 VIEWS = {
     "users": "users",
@@ -31,8 +32,8 @@ VIEWS = {
 class Dataset:
     """Enriched tables and the main analyses over them. Tables are opened when first used.
 
-    `raw` returns an input by name: `reviews`, `tips`, `users`, `businesses`, `births`, `country_states` or
-    `stop_words`. Use `open_tables` or `open_dump` rather than building one.
+    `raw` returns an input by name: `reviews`, `tips`, `users`, `businesses`, `births`, `country_states`,
+    `stop_words` or `dump_lines`. Use `open_tables` or `open_dump` rather than building one.
     """
 
     def __init__(self, spark: SparkSession, raw: Callable[[str], DataFrame]):
@@ -73,7 +74,10 @@ class Dataset:
 
     @cached_property
     def stop_words(self) -> list[str]:
-        return [row.word for row in self.raw("stop_words").collect()]
+        words = [row.word for row in self.raw("stop_words").take(MAX_STOP_WORDS + 1)]
+        if len(words) > MAX_STOP_WORDS:
+            raise ValueError(f"a list of stop words may have at most {MAX_STOP_WORDS} entries")
+        return words
 
     @property
     def authors(self) -> DataFrame:
@@ -155,7 +159,9 @@ def open_tables(spark: SparkSession, data_dir: str) -> Dataset:
 
     def raw(name: str) -> DataFrame:
         if name == "births":
-            return read_name_files(spark, table_path(data_dir, "name_lines"))
+            return read_name_files(spark, lines_path(spark, data_dir, "name_lines"))
+        if name == "dump_lines":
+            return dump.read_dump(spark, lines_path(spark, data_dir, name))
         if name in DEFAULT_TABLES and not files.matching(spark, table_path(data_dir, name)):
             return DEFAULT_TABLES[name](spark)
         return read_table(spark, data_dir, name)
@@ -172,7 +178,7 @@ def open_dump(
     Either folder may also be a Parquet table of its lines.
     """
     births = read_name_files(spark, names_folder)
-    validated = dump.validate(dump.read_dump(spark, data_folder, numbered=False), json_names)
+    validated = dump.validate(spread(dump.read_dump(spark, data_folder, numbered=False)), json_names)
     stored = materialise(validated.drop("line"), "dump", ["kind"])
     tables = {name: dump.records(stored, kind) for kind, name in dump.TABLE_NAMES.items()}
     dataset = Dataset(spark, lambda name: DEFAULT_TABLES[name](spark)).replacing(births=births, **tables)

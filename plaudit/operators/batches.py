@@ -1,4 +1,4 @@
-"""Conversions between Arrow list columns and NumPy, for code that runs inside tasks."""
+"""Conversions between DataFrames, Arrow batches and NumPy, mostly for code that runs inside tasks."""
 
 import math
 from collections.abc import Iterator
@@ -6,6 +6,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 Lists = pa.ListArray | pa.ChunkedArray
 PORTION_BYTES = 2 * 2**20
@@ -31,3 +33,14 @@ def to_matrix(lists: Lists, width: int | None = None) -> np.ndarray:
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1) * width, matrix.ravel())
+
+
+def distribute(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """A model-sized table as a DataFrame. `createDataFrame` would embed every number in the plan, one by one."""
+    shared = spark.sparkContext.broadcast(table.combine_chunks())
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from shared.value.take(batch["id"]).to_batches()
+
+    return spark.range(table.num_rows).mapInArrow(take, from_arrow_schema(table.schema))

@@ -29,10 +29,14 @@ def lookup(facts: DataFrame, how: str = "inner", key_source: DataFrame | None =
     return joined
 
 
+def key_sample(rows: DataFrame) -> DataFrame:
+    """Enough of the rows to tell which keys are hot."""
+    return rows.sample(min(1.0, max(MIN_SAMPLE_RATE, SAMPLE_BYTES / max(1, estimated_bytes(rows)))), seed=0)
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The commonest keys, as far as each would fill half a shuffle partition by itself."""
-    rate = min(1.0, max(MIN_SAMPLE_RATE, SAMPLE_BYTES / max(1, estimated_bytes(rows))))
-    counts = rows.select(key).sample(rate, seed=0).rollup(key).count()
+    counts = key_sample(rows.select(key)).rollup(key).count()
     commonest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
     total = max((count for _, count in commonest), default=0)
     least = total / (2 * shuffle_partitions(rows.sparkSession))

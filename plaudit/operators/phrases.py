@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.arrays import computed_once
 from plaudit.functions.text import adjacent_pairs, tokens
-from plaudit.operators.joins import lookup
+from plaudit.operators.joins import key_sample, lookup
 from plaudit.sources.scratch import materialise
 
 MIN_COUNT = 5
@@ -57,13 +57,12 @@ def merge_phrases(documents: DataFrame, phrases: DataFrame, text: str = "review"
     Only the positions at which a phrase starts are regrouped by document, not every word.
     """
     phrase = F.concat("first_word", F.lit(" "), "second_word").alias("phrase")
-    pairs = (
-        documents.select(key, tokens(text).alias("words"))
-        .select(key, F.posexplode(adjacent_pairs("words")))
-        .select(key, "pos", "col.*")
-        .select(key, "pos", phrase)
-    )
-    found = lookup(pairs, "left_semi", phrase=phrases.select(phrase))
+
+    def pairs(rows: DataFrame) -> DataFrame:
+        placed = rows.select(key, tokens(text).alias("words")).select(key, F.posexplode(adjacent_pairs("words")))
+        return placed.select(key, "pos", "col.*").select(key, "pos", phrase)
+
+    found = lookup(pairs(documents), "left_semi", pairs(key_sample(documents)), phrase=phrases.select(phrase))
     starts = found.groupBy(key).agg(F.sort_array(F.collect_list("pos")).alias("starts"))
     merged = F.when(F.isnull("starts"), F.col(text)).otherwise(_join_at("words", "starts"))
     return (

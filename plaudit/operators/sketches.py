@@ -1,8 +1,8 @@
-"""Estimates from mergeable sketches. Tasks shuffle a few kilobytes per group instead of their values."""
+"""Estimates from mergeable summaries. Tasks shuffle a few kilobytes per group instead of their values."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.functions.text import adjacent_pairs, normalise, tokens
@@ -10,7 +10,6 @@ from plaudit.operators.joins import lookup
 
 # 2^14 registers give a standard error of 0.8%.
 REGISTER_BITS = 14
-QUANTILE_ACCURACY = 10_000
 # The sketches of a large scan are merged by this many tasks before one task merges theirs.
 MERGE_FANOUT = 256
 
@@ -47,11 +46,21 @@ def active_users(posts: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def percentiles(rows: DataFrame, by: Sequence[str], value: str, wanted: Sequence[int]) -> DataFrame:
-    """(by..., percentile, count, value): a value that occurs in the group, within 0.01% of the wanted rank."""
-    estimates = F.percentile_approx(value, [percentile / 100 for percentile in wanted], QUANTILE_ACCURACY)
-    groups = rows.groupBy(*by).agg(F.count("*").alias("count"), estimates.alias("estimates"))
-    by_percentile = F.explode(F.map_from_arrays(F.lit(list(wanted)), "estimates")).alias("percentile", value)
-    return groups.select(*by, "count", by_percentile).select(*by, "percentile", "count", value)
+    """(by..., percentile, count, value): the least value that so many percent of the group do not exceed.
+
+    Meant for values such as lengths, of which few are distinct. Their histogram is smaller than a quantile
+    sketch, is merged by many tasks rather than one per group, and has no error.
+    """
+    group = Window.partitionBy(*by)
+    histogram = rows.groupBy(*by, value).agg(F.count(value).alias("rows")).where(F.col("rows") > 0)
+    return (
+        histogram.withColumn("count", F.sum("rows").over(group))
+        .withColumn("up_to", F.sum("rows").over(group.orderBy(value)))
+        .withColumn("percentile", F.explode(F.lit(list(wanted))))
+        .where(F.col("up_to") * 100 >= F.col("count") * F.col("percentile"))
+        .groupBy(*by, "percentile", "count")
+        .agg(F.min(value).alias(value))
+    )
 
 
 def frequent_words(rows: DataFrame, by: Sequence[str], text: str = "text", support: float = 0.001) -> DataFrame:

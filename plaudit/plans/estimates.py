@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plaudit.dataset import open_tables
 from plaudit.operators import sketches
@@ -21,7 +20,7 @@ def approx_word_count_quantiles(
 ) -> DataFrame:
     """Estimate percentiles of review and tip length by the author's gender."""
     dataset = open_tables(spark, data_dir).for_text_work()
-    lengths = dataset.posts().where(F.isnotnull("text")).select("source", "user_id", "word_count")
+    lengths = dataset.posts().select("source", "user_id", "word_count")
     by_gender = lookup(lengths, user_id=dataset.users.select("user_id", "gender"))
     estimates = sketches.percentiles(by_gender, ["source", "gender"], "word_count", percentiles)
     return estimates.withColumnRenamed("count", "posts")

@@ -9,15 +9,15 @@ from plaudit.dataset import open_dump, open_tables
 from plaudit.functions.names import MALE
 from plaudit.operators.quality import infer_fields
 from plaudit.operators.sizing import spread
-from plaudit.sources.dump import LoadedDump, content_label, validate, with_json_fields
+from plaudit.sources.dump import LoadedDump, content_label, read_dump, validate, with_json_fields
 from plaudit.sources.names import read_name_files
 from plaudit.sources.scratch import new_folder
-from plaudit.sources.tables import read_table, table_path
+from plaudit.sources.tables import lines_path
 
 
 def load_dump(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sort a dump's JSON lines into typed tables and a quarantine, and account for every line."""
-    lines = read_table(spark, data_dir, "dump_lines")
+    lines = read_dump(spark, lines_path(spark, data_dir, "dump_lines"))
     loaded = LoadedDump(spark, output or new_folder(spark, "dump"))
     loaded.load(validate(spread(lines)), content_label(lines))
     return loaded.ledger()
@@ -25,12 +25,12 @@ def load_dump(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def infer_dump_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the fields and types of each kind of record from all of its lines."""
-    return infer_fields(with_json_fields(spread(read_table(spark, data_dir, "dump_lines"))))
+    return infer_fields(with_json_fields(spread(read_dump(spark, lines_path(spark, data_dir, "dump_lines")))))
 
 
 def open_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn a raw dump and name files into five enriched views, and summarise what each view holds."""
-    open_dump(spark, table_path(data_dir, "dump_lines"), table_path(data_dir, "name_lines"))
+    open_dump(spark, lines_path(spark, data_dir, "dump_lines"), lines_path(spark, data_dir, "name_lines"))
 
     def span(month: str) -> list[Column]:
         return [F.min(month).alias("first_month"), F.max(month).alias("last_month")]
@@ -47,7 +47,7 @@ def open_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_name_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concatenate the valid records of all text files, and of all CSV files, in the folder of names."""
-    folder = table_path(data_dir, "name_lines")
+    folder = lines_path(spark, data_dir, "name_lines")
     return read_name_files(spark, folder, "txt").unionByName(read_name_files(spark, folder, ".csv"))
 
 

@@ -7,9 +7,10 @@ from plaudit.dataset import open_tables
 from plaudit.operators.activity import monthly_counts
 from plaudit.operators.enrich import enrich_posts, stack_posts
 from plaudit.operators.sizing import spread
+from plaudit.sources.dump import read_dump
 from plaudit.sources.scratch import new_folder
 from plaudit.sources.stored import StoredTable
-from plaudit.sources.tables import read_table
+from plaudit.sources.tables import lines_path, read_table
 
 
 def upsert_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -50,4 +51,4 @@ def _stored(starting_rows: DataFrame, output: str | None, *key: str) -> StoredTa
 
 
 def _delivery(spark: SparkSession, data_dir: str) -> deliveries.Delivery:
-    return deliveries.Delivery.of(spread(read_table(spark, data_dir, "dump_lines")))
+    return deliveries.Delivery.of(spread(read_dump(spark, lines_path(spark, data_dir, "dump_lines"))))

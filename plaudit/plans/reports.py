@@ -6,7 +6,8 @@ from plaudit.dataset import open_tables
 from plaudit.operators import profiles
 from plaudit.operators.quality import quality_report
 
-# Posts are summed before each join, which leaves a busy author only one row per state.
+# Posts are summed before each join, which leaves a busy author only one row per state. A busy business
+# still has a row per author; adaptive execution splits that partition.
 STATE_REPORT = """
 WITH posts AS (
     SELECT user_id, business_id, TRUE AS is_review, word_count FROM reviews

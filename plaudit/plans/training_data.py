@@ -14,7 +14,7 @@ from plaudit.operators import sampling, training_sets
 from plaudit.operators.encoding import encode, fit_vocabulary
 from plaudit.operators.sampling import TEST, TRAIN, VALIDATION
 from plaudit.operators.sizing import spread
-from plaudit.operators.training_sets import split_examples
+from plaudit.operators.training_sets import TrainingSet, split_examples
 from plaudit.sources.scratch import materialise
 from plaudit.sources.tables import read_table
 
@@ -56,22 +56,33 @@ def encode_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("user_id", "business_id", "text", "ids", dropped.alias("dropped_words"))
 
 
-def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode and split the whole corpus, and publish its vocabulary as the view `training_vocabulary`."""
-    encoded = training_sets.training_set(split_examples(open_tables(spark, data_dir).stored_corpus()))
-    encoded.vocabulary.createOrReplaceTempView("training_vocabulary")
-    return encoded.rows
+def training_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Turn the whole corpus into padded id sequences and one-hot labels in three splits.
+
+    The vocabulary is published as the view `training_vocabulary`, and stored with the rows in `output`.
+    """
+    examples = split_examples(open_tables(spark, data_dir).stored_corpus())
+    return _deliver(training_sets.training_set(examples), output)
 
 
 def sampled_training_set(
-    spark: SparkSession, data_dir: str, presets: Mapping[str, Mapping[str, int]] = PRESETS
+    spark: SparkSession, data_dir: str, presets: Mapping[str, Mapping[str, int]] = PRESETS, output: str | None = None
 ) -> DataFrame:
-    """Draw a training set of each preset's sizes, and publish their vocabularies as `sampled_vocabularies`."""
+    """Draw a training set of each preset's sizes: sample, split, fit a vocabulary, encode and cap each split.
+
+    The vocabularies are published as the view `training_vocabulary`, and stored with the rows in `output`.
+    """
     corpus = open_tables(spark, data_dir).stored_corpus()
     drawn = {name: training_sets.training_set(split_examples(corpus, sizes)) for name, sizes in presets.items()}
+    rows = _stack("preset", "string", {name: encoded.rows for name, encoded in drawn.items()})
     vocabularies = _stack("preset", "string", {name: encoded.vocabulary for name, encoded in drawn.items()})
-    vocabularies.createOrReplaceTempView("sampled_vocabularies")
-    return _stack("preset", "string", {name: encoded.rows for name, encoded in drawn.items()})
+    return _deliver(TrainingSet(rows, vocabularies), output)
+
+
+def _deliver(encoded: TrainingSet, output: str | None) -> DataFrame:
+    delivered = encoded.stored_in(output) if output else encoded
+    delivered.vocabulary.createOrReplaceTempView("training_vocabulary")
+    return delivered.rows
 
 
 def _stored_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,13 @@ from plaudit.operators.phrases import JOINER
 from plaudit.plans import phrases, training_data
 from plaudit.sources import vectors as vector_files
 from plaudit.sources.scratch import materialise, new_folder
-from plaudit.sources.tables import table_path
+from plaudit.sources.tables import lines_path
 from plaudit.sources.vectors import DIMENSIONS
 
 
 def load_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a text file of pretrained vectors into a table with one vector per word."""
-    return vector_files.read_word_vectors(spark, table_path(data_dir, "vector_lines"))
+    return vector_files.read_word_vectors(spark, lines_path(spark, data_dir, "vector_lines"))
 
 
 def embedding_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
-"""The Parquet tables of a data folder."""
+"""The layout of a data folder: Parquet tables, and inputs that may also be raw text files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plaudit.sources import files
+
 SCHEMAS = {
     "reviews": "review_id bigint, user_id string, business_id string, date string, stars bigint, text string",
     "tips": "user_id string, business_id string, date string, text string",
@@ -13,12 +15,20 @@ SCHEMAS = {
     "name_lines": "line_id bigint, file_name string, line string",
     "vector_lines": "line_id bigint, line string",
 }
+# The raw files that can stand in a data folder in place of a table of their lines.
+RAW_FILES = {"dump_lines": "dump", "name_lines": "names", "vector_lines": "vectors.txt"}
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def lines_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a data folder has one of the `RAW_FILES`: as the files themselves, or else as a table."""
+    raw = f"{data_dir}/{RAW_FILES[name]}"
+    return raw if files.matching(spark, raw) else table_path(data_dir, name)
+
+
 def is_table(path: str) -> bool:
     """Whether a path names a Parquet table rather than raw text files."""
     return path.rstrip("/").endswith(".parquet")

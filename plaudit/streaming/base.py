@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plaudit.dataset import Dataset
+from plaudit.operators.sizing import spread
 from plaudit.sources.stored import StoredTable
 from plaudit.sources.tables import SCHEMAS
 
@@ -74,7 +75,7 @@ class StreamJob(ABC):
             for name in self.inputs:
                 rows = self.dataset.raw(name)
                 in_slice = F.pmod(F.xxhash64(*rows.columns), F.lit(slices)) == number
-                rows.where(in_slice).write.parquet(f"{self.inbox(name)}/backfill-{number}")
+                spread(rows.where(in_slice)).write.parquet(f"{self.inbox(name)}/backfill-{number}")
             self.catch_up()
         return self.result()
 

@@ -40,11 +40,12 @@ def test_unknown_words_and_high_ids_are_dropped(spark, either_way):
     assert ("Exchange" in physical_plan(encoded)) == (either_way == "joined")
 
 
-def test_training_set(spark, odd_dir, odd_corpus):
-    rows = training_data.training_set(spark, odd_dir).collect()
+def test_training_set(spark, odd_dir, odd_corpus, tmp_path):
+    rows = training_data.training_set(spark, odd_dir, str(tmp_path)).collect()
     assert sorted(row.review_id for row in rows) == sorted(row[0] for row in odd_corpus if row[3] in range(1, 6))
     ids = assert_encoded(rows, odd_corpus)
-    assert dict(tuples(spark.table("training_vocabulary").select("word", "word_id"))) == ids
+    for vocabulary in (spark.table("training_vocabulary"), spark.read.parquet(str(tmp_path / "vocabulary"))):
+        assert dict(tuples(vocabulary.select("word", "word_id"))) == ids
 
 
 def test_sampled_training_set_has_a_vocabulary_of_its_own(spark, odd_dir, odd_corpus):

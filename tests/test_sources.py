@@ -5,6 +5,8 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
+from plaudit.plans import ingest
+from plaudit.plans.vectors import load_word_vectors
 from plaudit.sources import dump, scratch
 from plaudit.sources.lines import read_lines
 from plaudit.sources.names import read_name_files
@@ -82,6 +84,16 @@ def test_a_dump_loads_once_into_typed_tables(spark, tmp_path):
     assert tuples(loaded.quarantine.read()) == [(2, "review", "malformed", "not json")]
 
 
+def test_jobs_take_raw_files_in_place_of_tables_of_lines(spark, tmp_path):
+    raw = {"dump/user.json": '{"user_id": "u", "name": "Bo"}', "names/a.txt": "Bo,M,1", "vectors.txt": "a" + " 1" * 100}
+    for name, content in raw.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(content)
+    assert ("users", 1, None, None, None, 1) in tuples(ingest.open_dataset(spark, str(tmp_path)))
+    assert ingest.load_dump(spark, str(tmp_path)).first()[:3] == (1, "user", "ok")
+    assert load_word_vectors(spark, str(tmp_path)).first()[:2] == ("a", 1)
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     stored = scratch.materialise(spark.range(3), "test")
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())

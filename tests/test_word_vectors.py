@@ -51,3 +51,9 @@ def test_a_word_that_always_stands_alone_gets_a_vector(spark):
     [row] = train_word_vectors(documents, settings=SkipGram(dimensions=8)).collect()
     assert (row.word, row.occurrences, len(row.vector)) == ("alone", 5, 8)
     assert np.isfinite(row.vector).all() and any(row.vector)
+
+
+def test_praise_lies_nearer_to_praise_than_to_complaint(spark, data_dir):
+    similar = vectors.learned_similar_words(spark, data_dir).where("word = 'superb'")
+    nearest = {row.neighbour for row in similar.collect()}
+    assert nearest & {"excellent", "incredible"} and not nearest & {"awful", "dreadful"}
