@@ -13,8 +13,13 @@ from plaudit.operators.sizing import spread
 from plaudit.sources.stored import StoredTable
 from plaudit.sources.tables import SCHEMAS
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk rather than on the heap, saved as each batch's changes rather than as whole snapshots.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
@@ -62,7 +67,7 @@ class StreamJob(ABC):
         writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self._on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _state_on_disk(self.spark):
+        with _with_defaults(self.spark, STATE_DEFAULTS):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> None:
@@ -97,12 +102,13 @@ def _computed(batch: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of queries started here in RocksDB rather than on the heap, unless the session has chosen."""
-    chosen = spark.conf.get(STATE_STORE_SETTING, None)
-    spark.conf.set(STATE_STORE_SETTING, chosen or ROCKSDB)
+def _with_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Apply the settings that the session has not chosen itself, just for the queries started here."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        if not chosen:
-            spark.conf.unset(STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,4 +1,10 @@
-"""Every job whose result SQL can state must give exactly that result."""
+"""Every job whose result SQL can state must give exactly that result.
+
+Each job runs on ordinary tables, and on the odd tables with broadcasts switched off, which takes it down the
+paths meant for large data. Small jobs mostly wait for planning, so several run at once.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,19 +15,28 @@ from tests.support import assert_same_rows, expected, physical_plan
 JOBS = {name: job for name, job in all_jobs().items() if has_expected_sql(name)}
 
 
-def check(spark, name, folder):
-    actual, wanted = JOBS[name](spark, folder), expected(name, folder)
-    assert actual.columns == wanted.column_names
-    assert_same_rows(actual, wanted)
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in physical_plan(actual)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir, odd_dir):
+    """A future (result, plan, expected result) for each of the selected cases."""
 
+    def run(name, tables):
+        session, folder = spark.newSession(), data_dir if tables == "ordinary" else odd_dir
+        if tables == "odd":
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        result = JOBS[name](session, folder)
+        return result.toArrow(), physical_plan(result), expected(name, folder)
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_ordinary_tables(spark, data_dir, name):
-    check(spark, name, data_dir)
+    pool = ThreadPoolExecutor(4)
+    selected = [item for item in request.session.items if item.module is request.module]
+    yield {item.name: pool.submit(run, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_odd_tables_without_broadcasts(spark, odd_dir, no_broadcasts, name):
-    check(spark, name, odd_dir)
+@pytest.mark.parametrize("tables", ["ordinary", "odd"])
+def test_job_equals_its_sql(request, outcomes, name, tables):
+    actual, plan, wanted = outcomes[request.node.name].result()
+    assert actual.column_names == wanted.column_names
+    assert_same_rows(actual, wanted)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
