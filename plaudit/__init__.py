@@ -6,8 +6,9 @@ from pyspark import cloudpickle
 
 from plaudit.dataset import Dataset, open_dump, open_tables
 from plaudit.session import build_session
+from plaudit.sources.dump import Dialect
 
-__all__ = ["Dataset", "build_session", "open_dump", "open_tables"]
+__all__ = ["Dataset", "Dialect", "build_session", "open_dump", "open_tables"]
 
 # The few helpers that run inside tasks travel with those tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -14,6 +14,7 @@ from plaudit.learning.training import CONVOLUTIONAL, Settings
 from plaudit.operators.sampling import TEST, TRAIN, VALIDATION
 from plaudit.plans.catalogue import all_jobs
 from plaudit.session import build_session
+from plaudit.sources.dump import Dialect
 from plaudit.sources.vectors import DIMENSIONS, read_word_vectors
 from plaudit.streaming.jobs import BY_NAME as STREAMS
 
@@ -39,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _open(spark: SparkSession, args: argparse.Namespace) -> Dataset:
     if args.names:
-        return open_dump(spark, args.data, args.names, dict(args.field))
+        return open_dump(spark, args.data, args.names, Dialect(dict(args.field), args.hash_review_ids))
     return open_tables(spark, args.data)
 
 
@@ -85,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument(
         "--field", nargs=2, action="append", default=[], metavar=("COLUMN", "FIELD"), help="a JSON field's other name"
     )
+    source.add_argument("--hash-review-ids", action="store_true", help="for JSON reviews without an integer id")
 
     parser = argparse.ArgumentParser(prog="plaudit", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

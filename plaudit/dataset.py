@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.operators import activity, cohorts, corpus, enrich, terms
-from plaudit.operators.sizing import spread
-from plaudit.sources import dump, files
+from plaudit.runtime import files
+from plaudit.runtime.scratch import materialise
+from plaudit.runtime.sizing import spread
+from plaudit.sources import dump
 from plaudit.sources.countries import default_country_states
+from plaudit.sources.dump import Dialect
 from plaudit.sources.names import read_name_files
-from plaudit.sources.scratch import materialise
 from plaudit.sources.tables import lines_path, read_table, table_path
 
 SOURCES = ("reviews", "tips")
@@ -169,16 +171,14 @@ def open_tables(spark: SparkSession, data_dir: str) -> Dataset:
     return Dataset(spark, raw)
 
 
-def open_dump(
-    spark: SparkSession, data_folder: str, names_folder: str, json_names: dict[str, str] | None = None
-) -> Dataset:
+def open_dump(spark: SparkSession, data_folder: str, names_folder: str, dialect: Dialect = Dialect()) -> Dataset:
     """The data set in four JSON-lines files and a folder of name files, with all views published.
 
     The JSON is parsed once, here, and its good records are kept in scratch space for later queries.
     Either folder may also be a Parquet table of its lines.
     """
     births = read_name_files(spark, names_folder)
-    validated = dump.validate(spread(dump.read_dump(spark, data_folder, numbered=False)), json_names)
+    validated = dump.validate(spread(dump.read_dump(spark, data_folder, numbered=False)), dialect)
     stored = materialise(validated.drop("line"), "dump", ["kind"])
     tables = {name: dump.records(stored, kind) for kind, name in dump.TABLE_NAMES.items()}
     dataset = Dataset(spark, lambda name: DEFAULT_TABLES[name](spark)).replacing(births=births, **tables)

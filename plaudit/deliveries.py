@@ -15,8 +15,8 @@ from plaudit.functions.text import digest
 from plaudit.operators import changes, enrich
 from plaudit.operators.joins import lookup
 from plaudit.operators.ranking import latest_per_key
+from plaudit.runtime.scratch import materialise
 from plaudit.sources import dump
-from plaudit.sources.scratch import materialise
 from plaudit.sources.stored import DELETED, StoredTable
 
 

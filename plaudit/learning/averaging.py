@@ -12,7 +12,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.operators.batches import from_matrix, to_matrix
+from plaudit.runtime.batches import from_matrix, to_matrix
 
 MATRIX_ROWS = "parameter string, row bigint, weight double, values array<float>"
 

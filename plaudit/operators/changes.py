@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from plaudit.functions.dates import month_end
 from plaudit.functions.text import digest
 from plaudit.operators.joins import lookup
-from plaudit.operators.sizing import fits_broadcast
+from plaudit.runtime.sizing import fits_broadcast
 
 
 def upserted(rows: DataFrame, delivered: DataFrame, key: str) -> DataFrame:

@@ -11,7 +11,7 @@ from plaudit.functions.names import UNKNOWN
 from plaudit.functions.ratings import is_rated
 from plaudit.functions.text import digest, normalise
 from plaudit.operators.joins import lookup
-from plaudit.operators.sizing import fits_broadcast
+from plaudit.runtime.sizing import fits_broadcast
 
 REVIEW_COLUMNS = ("review_id", "user_id", "business_id", "stars", "text")
 

@@ -10,7 +10,7 @@ from plaudit.functions.draws import DEFAULT_SEED, random_vector
 from plaudit.functions.text import tokens
 from plaudit.operators.lexicon import join_words, word_positions
 from plaudit.operators.ranking import number_rows
-from plaudit.operators.sizing import shuffle_partitions
+from plaudit.runtime.sizing import shuffle_partitions
 
 MAX_WORDS = 100_000
 MAX_LENGTH = 1000

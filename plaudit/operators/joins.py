@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
+from plaudit.runtime.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 
 MAX_HOT_KEYS = 256
 SAMPLE_BYTES = 16 * 2**20

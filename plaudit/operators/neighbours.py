@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.draws import DEFAULT_SEED, uniform
-from plaudit.operators.batches import from_matrix, to_matrix
 from plaudit.operators.ranking import top_per_group
-from plaudit.sources.scratch import materialise
+from plaudit.runtime.batches import from_matrix, to_matrix
+from plaudit.runtime.scratch import materialise
 
 NEIGHBOURS = 10
 MIN_TILE_SIDE, MAX_TILE_SIDE = 256, 16_384

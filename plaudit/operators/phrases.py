@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from plaudit.functions.arrays import computed_once
 from plaudit.functions.text import adjacent_pairs, tokens
 from plaudit.operators.joins import key_sample, lookup
-from plaudit.sources.scratch import materialise
+from plaudit.runtime.scratch import materialise
 
 MIN_COUNT = 5
 THRESHOLD = 10

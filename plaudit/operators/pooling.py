@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from plaudit.operators.batches import to_matrix, to_sequences
 from plaudit.operators.encoding import MAX_LENGTH
 from plaudit.operators.lexicon import join_words, word_positions
+from plaudit.runtime.batches import to_matrix, to_sequences
 
 WINDOW = 5
 # 200 MB of floats: half a million words of 100 dimensions.

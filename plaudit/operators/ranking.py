@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plaudit.sources.scratch import materialise
+from plaudit.runtime.scratch import materialise
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from plaudit.functions.text import adjacent_pairs
 from plaudit.operators.phrases import score_pairs
 from plaudit.operators.ranking import top_per_group
-from plaudit.sources.scratch import materialise
+from plaudit.runtime.scratch import materialise
 
 CLOUD_SIZE = 200
 TOKEN = r"[\p{L}\p{N}_][\p{L}\p{N}_']+"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.dataset import HOME_COUNTRY, open_tables
 from plaudit.operators import corpus
-from plaudit.sources.scratch import new_folder
+from plaudit.runtime.scratch import new_folder
 from plaudit.sources.stored import StoredTable
 from plaudit.sources.tables import read_table
 

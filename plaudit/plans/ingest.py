@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from plaudit.dataset import open_dump, open_tables
 from plaudit.functions.names import MALE
 from plaudit.operators.quality import infer_fields
-from plaudit.operators.sizing import spread
+from plaudit.runtime.scratch import new_folder
+from plaudit.runtime.sizing import spread
 from plaudit.sources.dump import LoadedDump, content_label, read_dump, validate, with_json_fields
 from plaudit.sources.names import read_name_files
-from plaudit.sources.scratch import new_folder
 from plaudit.sources.tables import lines_path
 
 

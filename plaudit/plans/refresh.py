@@ -1,4 +1,7 @@
-"""Jobs that apply the data folder's dump to a stored result, which they first create if it isn't there."""
+"""Jobs that apply the data folder's dump to a stored result, which they first create if it isn't there.
+
+The folder's tables must be as they were just before that dump.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,9 +9,9 @@ from plaudit import deliveries
 from plaudit.dataset import open_tables
 from plaudit.operators.activity import monthly_counts
 from plaudit.operators.enrich import enrich_posts, stack_posts
-from plaudit.operators.sizing import spread
+from plaudit.runtime.scratch import new_folder
+from plaudit.runtime.sizing import spread
 from plaudit.sources.dump import read_dump
-from plaudit.sources.scratch import new_folder
 from plaudit.sources.stored import StoredTable
 from plaudit.sources.tables import lines_path, read_table
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.dataset import open_tables
 from plaudit.plans import models
-from plaudit.sources.scratch import new_folder
+from plaudit.runtime.scratch import new_folder
 from plaudit.streaming import jobs
 from plaudit.streaming.base import StreamJob
 

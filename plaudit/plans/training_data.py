@@ -13,9 +13,9 @@ from plaudit.functions.text import normalise, tokens
 from plaudit.operators import sampling, training_sets
 from plaudit.operators.encoding import encode, fit_vocabulary
 from plaudit.operators.sampling import TEST, TRAIN, VALIDATION
-from plaudit.operators.sizing import spread
 from plaudit.operators.training_sets import TrainingSet, split_examples
-from plaudit.sources.scratch import materialise
+from plaudit.runtime.scratch import materialise
+from plaudit.runtime.sizing import spread
 from plaudit.sources.tables import read_table
 
 # Requested rows per split, for a full run and for a quick trial.

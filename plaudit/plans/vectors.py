@@ -11,8 +11,8 @@ from plaudit.learning import skipgram
 from plaudit.operators import encoding, neighbours, pooling
 from plaudit.operators.phrases import JOINER
 from plaudit.plans import phrases, training_data
+from plaudit.runtime.scratch import materialise, new_folder
 from plaudit.sources import vectors as vector_files
-from plaudit.sources.scratch import materialise, new_folder
 from plaudit.sources.tables import lines_path
 from plaudit.sources.vectors import DIMENSIONS
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plaudit.sources import files
+from plaudit.runtime import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

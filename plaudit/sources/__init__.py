@@ -1 +1 @@
-"""Reading and writing: tables, raw files, stored results and shared scratch space."""
+"""Reading and writing: tables, raw files and stored results."""

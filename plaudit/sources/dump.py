@@ -1,5 +1,7 @@
 """Dumps: the four JSON-lines files in which the platform delivers its records."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.arrays import computed_once
 from plaudit.functions.json_values import as_integer, as_string, as_whole_number, only_object, sealed_objects
-from plaudit.sources import files
+from plaudit.runtime import files
 from plaudit.sources.lines import read_lines
 from plaudit.sources.stored import StoredTable
 from plaudit.sources.tables import SCHEMAS, is_table
@@ -35,6 +37,24 @@ TABLE_NAMES = {"review": "reviews", "tip": "tips", "user": "users", "business":
 OK = "ok"
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """How a dump departs from the declared schemas.
+
+    `json_names` maps a column to its field where the dump names that otherwise. `hash_review_ids` is for
+    reviews without an integer id: each gets a 64-bit hash of its line instead.
+    """
+
+    json_names: Mapping[str, str] | None = None
+    hash_review_ids: bool = False
+
+    def value_of(self, column: str) -> Column:
+        """A column's JSON value, for rows that have `json_fields`."""
+        if column == "review_id" and self.hash_review_ids:
+            return F.xxhash64("line").cast("variant")
+        return F.try_element_at("json_fields", F.lit((self.json_names or {}).get(column, column)))
+
+
 def read_dump(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """(line_id, kind, line) from a dump's folder or from a Parquet table of its lines.
 
@@ -61,18 +81,18 @@ def with_json_fields(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("json_fields", only_object("json_fields", "line"))
 
 
-def validate(lines: DataFrame, json_names: dict[str, str] | None = None) -> DataFrame:
+def validate(lines: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     """Add a `status` and the declared fields to (kind, line) rows, batch or streaming.
 
     The status is the first that applies of `blank`, `unknown_kind`, `malformed` (not exactly one JSON
     object), `wrong_type`, `no_id` and `ok`. Good lines get their kind's fields and bad lines keep
-    `line`; everything else is null. `json_names` maps a column to its field where a dump names it otherwise.
+    `line`; everything else is null.
     """
     kind = F.col("kind")
 
     def value_of(field: str) -> Column:
         declared = kind.isin([name for name, fields in FIELDS.items() if field in fields])
-        return F.when(declared, F.try_element_at("json_fields", F.lit((json_names or {}).get(field, field))))
+        return F.when(declared, dialect.value_of(field))
 
     raw = {field: f"_raw_{field}" for field in FIELD_READERS}
     typed = (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.sources import files
+from plaudit.runtime import files
 from plaudit.sources.lines import read_lines
 from plaudit.sources.tables import SCHEMAS, is_table
 

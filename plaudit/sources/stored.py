@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plaudit.operators.ranking import latest_per_key
-from plaudit.sources import files
+from plaudit.runtime import files
 
 MARKER = "_COMMITTED"
 SCHEMA_FILE = "_schema.json"

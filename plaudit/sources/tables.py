@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plaudit.sources import files
+from plaudit.runtime import files
 
 SCHEMAS = {
     "reviews": "review_id bigint, user_id string, business_id string, date string, stars bigint, text string",

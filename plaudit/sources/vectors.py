@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.arrays import computed_once
 from plaudit.functions.text import words
-from plaudit.operators.sizing import spread
-from plaudit.sources import files
+from plaudit.runtime import files
+from plaudit.runtime.sizing import spread
 from plaudit.sources.lines import read_lines
 from plaudit.sources.tables import SCHEMAS, is_table
 

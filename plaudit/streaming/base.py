@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plaudit.dataset import Dataset
-from plaudit.operators.sizing import spread
+from plaudit.runtime.sizing import spread
 from plaudit.sources.stored import StoredTable
 from plaudit.sources.tables import SCHEMAS
 

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plaudit.plans.sql import expected_sql
-from plaudit.sources import files
+from plaudit.runtime import files
 from plaudit.sources.stored import MARKER
 from plaudit.sources.tables import SCHEMAS, table_path
 

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from plaudit import open_dump
+from plaudit import Dialect, open_dump
 from plaudit.operators.series import align
 from tests.support import assert_same_rows, tuples
 
@@ -52,7 +52,7 @@ def dataset(spark, tmp_path_factory):
         (data / f"export_{kind}.json").write_text("\n".join([*lines, '{"cut off']))
     for name, content in NAME_FILES.items():
         (names / name).write_bytes(content.encode())
-    return open_dump(spark, str(data), str(names), json_names={"member_since": "joined"})
+    return open_dump(spark, str(data), str(names), Dialect(json_names={"member_since": "joined"}))
 
 
 def test_name_dictionary_sums_over_files_and_gives_ties_to_female(dataset):

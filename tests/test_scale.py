@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from plaudit import open_tables
 from plaudit.operators.joins import hot_keys, lookup
 from plaudit.operators.ranking import number_rows, top_per_group
-from plaudit.operators.sizing import spread
 from plaudit.plans.catalogue import all_jobs
+from plaudit.runtime.sizing import spread
 from tests.support import assert_same_rows, physical_plan, settings
 
 

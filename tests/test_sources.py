@@ -7,7 +7,8 @@ import pytest
 
 from plaudit.plans import ingest
 from plaudit.plans.vectors import load_word_vectors
-from plaudit.sources import dump, scratch
+from plaudit.runtime import scratch
+from plaudit.sources import dump
 from plaudit.sources.lines import read_lines
 from plaudit.sources.names import read_name_files
 from plaudit.sources.tables import SCHEMAS
@@ -71,6 +72,13 @@ def test_the_first_status_that_applies_is_given(spark):
     assert [row.status for row in dump.validate(lines).collect()] == [case[2] for case in cases]
 
 
+def test_reviews_without_an_integer_id_can_be_given_one(spark):
+    texts = ['{"review_id": "abc"}', '{"review_id": "abc"}', '{"stars": 5}']
+    lines = frame(spark, "kind string, line string", [("review", text) for text in texts])
+    first, copy, other = dump.records(dump.validate(lines, dump.Dialect(hash_review_ids=True)), "review").collect()
+    assert first.review_id == copy.review_id != other.review_id
+
+
 def test_a_dump_loads_once_into_typed_tables(spark, tmp_path):
     (tmp_path / "review.json").write_text('{"review_id": 1, "stars": 4.0, "extra": []}\nnot json\n')
     lines = dump.read_dump(spark, str(tmp_path))

@@ -1,12 +1,17 @@
 """Stored tables and the deliveries that change them."""
 
+import json
+from datetime import date
+
 import pytest
 
 from plaudit import deliveries, open_tables
+from plaudit.operators.activity import monthly_counts
+from plaudit.operators.enrich import enrich_posts, stack_posts
 from plaudit.plans import corpus, refresh
 from plaudit.sources import stored
 from plaudit.sources.stored import DELETED, StoredTable
-from plaudit.sources.tables import read_table
+from plaudit.sources.tables import SCHEMAS, read_table
 from tests.support import assert_same_rows, expected, frame, physical_plan, stop_before_commit, tuples
 
 
@@ -88,3 +93,21 @@ def test_a_refreshed_corpus_equals_one_built_afresh(spark, odd_dir, tmp_path):
 
     after = deliveries.Delivery.of(read_table(spark, odd_dir, "dump_lines")).applied_to(open_tables(spark, odd_dir))
     assert_same_rows(StoredTable(spark, str(tmp_path), ["review_id"]).read(), after.labelled_corpus())
+
+
+def test_deliveries_in_sequence_with_the_first_sent_again(spark, tmp_path):
+    def delivery(*dates):
+        lines = [(number, "review", json.dumps({"review_id": number, "date": day})) for number, day in enumerate(dates)]
+        return deliveries.Delivery.of(frame(spark, SCHEMAS["dump_lines"], lines))
+
+    reviews = StoredTable(spark, str(tmp_path / "reviews"), ["review_id"])
+    counts = StoredTable(spark, str(tmp_path / "counts"), ["source", "month_end"])
+    reviews.replace(enrich_posts(frame(spark, SCHEMAS["reviews"], [(0, None, None, "2016-01", None, None)])))
+    counts.replace(monthly_counts(stack_posts(reviews=reviews.read())))
+
+    first, second = delivery("2016-02", "2016-02"), delivery("0001-01-01")
+    for sent in (first, second, first):
+        deliveries.upsert_reviews(reviews, sent)
+        deliveries.refresh_monthly_counts(counts, sent, reviews.read(before=sent.label))
+    assert_same_rows(reviews.read().select("review_id", "date"), [(0, "0001-01-01"), (1, "2016-02")])
+    assert_same_rows(counts.read().drop("source"), [(date(1, 1, 31), 1), (date(2016, 2, 29), 1)])
