@@ -7,7 +7,8 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.operators import activity, cohorts, corpus, enrich, terms
+from plaudit.functions.ratings import is_rated
+from plaudit.operators import activity, cohorts, corpus, counting, enrich, terms
 from plaudit.runtime import files
 from plaudit.runtime.scratch import materialise
 from plaudit.runtime.sizing import spread
@@ -140,6 +141,11 @@ class Dataset:
         """`labelled_corpus` without its texts, which is much cheaper to build."""
         return corpus.corpus_labels(self.raw("reviews"), self.authors, self.places(country)).drop("country")
 
+    def corpus_word_counts(self, country: str = HOME_COUNTRY) -> DataFrame:
+        """(word, occurrences) over the rated rows of `labelled_corpus`, without normalising every text."""
+        reviews = corpus.surviving_reviews(self.raw("reviews"), self.authors, self.places(country))
+        return counting.count_raw_words(reviews.where(is_rated()))
+
     def stored_corpus(self, country: str = HOME_COUNTRY) -> DataFrame:
         """`labelled_corpus`, built once in scratch space for work that reads it several times."""
         return materialise(self.labelled_corpus(country), "corpus")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.draws import DEFAULT_SEED, random_vector
-from plaudit.functions.text import tokens
+from plaudit.operators.counting import count_words
 from plaudit.operators.lexicon import join_words, word_positions
 from plaudit.operators.ranking import number_rows
 from plaudit.runtime.sizing import shuffle_partitions
@@ -19,15 +19,14 @@ RANDOM_BOUND = 0.25
 BROADCAST_WORDS = 2_000_000
 
 
-def count_words(documents: DataFrame, text: str = "review") -> DataFrame:
-    """(word, occurrences) over normalised texts."""
-    uses = documents.select(F.explode(tokens(text)).alias("word"))
-    return uses.groupBy("word").agg(F.count("*").alias("occurrences"))
+def rank_words(counts: DataFrame) -> DataFrame:
+    """A vocabulary: (word, occurrences) with a `word_id` that runs from 1 by falling frequency, ties by word."""
+    return number_rows(counts, [F.desc("occurrences"), "word"], "word_id")
 
 
 def fit_vocabulary(documents: DataFrame, text: str = "review") -> DataFrame:
-    """(word, occurrences, word_id) for every word. Ids run from 1 by falling frequency, ties by word."""
-    return number_rows(count_words(documents, text), [F.desc("occurrences"), "word"], "word_id")
+    """The vocabulary of normalised texts, with no cap and no minimum count."""
+    return rank_words(count_words(documents, text))
 
 
 def encode(documents: DataFrame, vocabulary: DataFrame, text: str = "review", max_words: int = MAX_WORDS) -> DataFrame:

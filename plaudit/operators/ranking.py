@@ -10,9 +10,10 @@ from plaudit.runtime.scratch import materialise
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
-    """The first `k` rows of each group, numbered from 1. Spark trims each group before the shuffle."""
-    if not by:
-        rows = rows.orderBy(*order).limit(k)
+    """The first `k` rows of each group, numbered from 1.
+
+    Spark trims each group before the shuffle as long as `k` is within `spark.sql.optimizer.windowGroupLimitThreshold`.
+    """
     return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col(rank) <= k)
 
 

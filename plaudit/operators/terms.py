@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.functions.text import adjacent_pairs
+from plaudit.operators.counting import count_pieces
 from plaudit.operators.phrases import score_pairs
 from plaudit.operators.ranking import top_per_group
 from plaudit.runtime.scratch import materialise
@@ -51,29 +52,51 @@ def _term(stem: str, only_plurals: Column) -> Column:
     return F.when(only_plurals, F.concat(stem, F.lit("s"))).otherwise(F.col(stem)).alias("term")
 
 
-def count_terms(rows: DataFrame, text: str, stop_words: Collection[str], by: Sequence[str] = ()) -> DataFrame:
-    """(by..., stem, term, occurrences) for any text column, batch or streaming."""
+def count_terms(
+    rows: DataFrame, text: str, stop_words: Collection[str], by: Sequence[str] = (), copies: str | None = None
+) -> DataFrame:
+    """(by..., stem, term, occurrences) for any text column, batch or streaming. A row may stand for `copies` texts."""
     return (
-        rows.select(*by, F.explode(_tokens(text)).alias("token"))
-        .select(*by, _without_possessive("token"))
+        rows.select(*by, (F.col(copies) if copies else F.lit(1)).alias("uses"), F.explode(_tokens(text)).alias("token"))
+        .select(*by, "uses", _without_possessive("token"))
         .where(_is_kept("token", stop_words))
-        .select(*by, _stem("token").alias("stem"), _is_plural("token").alias("plural"))
+        .select(*by, "uses", _stem("token").alias("stem"), _is_plural("token").alias("plural"))
         .groupBy(*by, "stem")
-        .agg(_term("stem", F.bool_and("plural")), F.count("*").alias("occurrences"))
+        .agg(_term("stem", F.bool_and("plural")), F.sum("uses").alias("occurrences"))
     )
 
 
 def top_terms(counts: DataFrame, by: Sequence[str] = (), size: int = CLOUD_SIZE) -> DataFrame:
     """Each group's commonest terms, with `term_rank` and a `weight` that is 1 for the first."""
-    top = top_per_group(counts, by, [F.desc("occurrences"), "term"], size, "term_rank")
-    return top.withColumn("weight", F.col("occurrences") / F.max("occurrences").over(Window.partitionBy(*by)))
+    order = [F.desc("occurrences"), "term"]
+    if by:
+        top = top_per_group(counts, by, order, size, "term_rank")
+        return top.withColumn("weight", F.col("occurrences") / F.max("occurrences").over(Window.partitionBy(*by)))
+
+    entry = F.struct(-F.col("occurrences"), "term", F.struct(*counts.columns).alias("row"))
+    cloud = counts.orderBy(*order).limit(size).agg(F.sort_array(F.collect_list(entry))["row"].alias("rows"))
+    weight = F.col("col.occurrences") / F.get("rows", 0)["occurrences"]
+    ranked = cloud.select("rows", F.posexplode("rows"))
+    return ranked.select("col.*", (F.col("pos") + 1).alias("term_rank"), weight.alias("weight"))
 
 
 def word_cloud(
-    rows: DataFrame, text: str, stop_words: Collection[str], by: Sequence[str] = (), size: int = CLOUD_SIZE
+    rows: DataFrame,
+    text: str,
+    stop_words: Collection[str],
+    by: Sequence[str] = (),
+    size: int = CLOUD_SIZE,
+    small_groups: bool = False,
 ) -> DataFrame:
-    """(by..., term, occurrences, term_rank, weight): one cloud per group, or one for all rows."""
-    return top_terms(count_terms(rows, text, stop_words, by).drop("stem"), by, size)
+    """(by..., term, occurrences, term_rank, weight): one cloud per group, or one for all rows.
+
+    `small_groups` only affects speed: such groups repeat too little for `count_pieces` to pay for its shuffle.
+    """
+    if small_groups:
+        counts = count_terms(rows, text, stop_words, by)
+    else:
+        counts = count_terms(count_pieces(rows, text, by), "piece", stop_words, by, copies="occurrences")
+    return top_terms(counts.drop("stem"), by, size)
 
 
 def word_cloud_with_collocations(

@@ -28,7 +28,7 @@ def word_cloud_by_country_gender(spark: SparkSession, data_dir: str) -> DataFram
 def word_cloud_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute a word cloud for every listed business from its reviews and tips together."""
     dataset = open_tables(spark, data_dir).for_text_work()
-    clouds = dataset.word_cloud(dataset.posts(), by=("business_id",))
+    clouds = terms.word_cloud(dataset.posts(), "text", dataset.stop_words, ["business_id"], small_groups=True)
     # Joining the finished clouds rather than the posts moves no text and meets no hot business.
     return clouds.join(dataset.raw("businesses"), "business_id", "left_semi")
 

@@ -19,14 +19,14 @@ from plaudit.sources.tables import lines_path, read_table
 def upsert_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge delivered reviews into the stored, enriched reviews: insert new ones and replace edited ones."""
     table = _stored(enrich_posts(read_table(spark, data_dir, "reviews").distinct()), output, "review_id")
-    return deliveries.upsert_reviews(table, _delivery(spark, data_dir)).drop("day")
+    return deliveries.upsert_reviews(table, _delivery(spark, data_dir, "review")).drop("day")
 
 
 def upsert_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge new and renamed users into the stored, enriched users, guessing their gender again."""
     dataset = open_tables(spark, data_dir)
     table = _stored(dataset.users, output, "user_id")
-    merged = deliveries.upsert_users(table, _delivery(spark, data_dir), dataset.name_dictionary)
+    merged = deliveries.upsert_users(table, _delivery(spark, data_dir, "user"), dataset.name_dictionary)
     return merged.drop("member_since", "name_key")
 
 
@@ -35,14 +35,14 @@ def refresh_monthly_activity(spark: SparkSession, data_dir: str, output: str | N
     dataset = open_tables(spark, data_dir)
     reviews = dataset.reviews.select("review_id", "month_end").distinct()
     table = _stored(monthly_counts(stack_posts(reviews=reviews, tips=dataset.tips)), output, "source", "month_end")
-    return deliveries.refresh_monthly_counts(table, _delivery(spark, data_dir), dataset.raw("reviews"))
+    return deliveries.refresh_monthly_counts(table, _delivery(spark, data_dir, "review", "tip"), dataset.raw("reviews"))
 
 
 def refresh_labelled_corpus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Update the stored corpus after a delivery changes reviews, users and businesses, and report the changes."""
     dataset = open_tables(spark, data_dir)
     table = _stored(dataset.labelled_corpus(), output, "review_id")
-    return deliveries.refresh_corpus(table, _delivery(spark, data_dir), dataset)
+    return deliveries.refresh_corpus(table, _delivery(spark, data_dir, "review", "user", "business"), dataset)
 
 
 def _stored(starting_rows: DataFrame, output: str | None, *key: str) -> StoredTable:
@@ -53,5 +53,7 @@ def _stored(starting_rows: DataFrame, output: str | None, *key: str) -> StoredTa
     return table
 
 
-def _delivery(spark: SparkSession, data_dir: str) -> deliveries.Delivery:
-    return deliveries.Delivery.of(spread(read_dump(spark, lines_path(spark, data_dir, "dump_lines"))))
+def _delivery(spark: SparkSession, data_dir: str, *kinds: str) -> deliveries.Delivery:
+    """The dump's lines of the kinds that can affect a result. The others are not even parsed."""
+    lines = read_dump(spark, lines_path(spark, data_dir, "dump_lines"))
+    return deliveries.Delivery.of(spread(lines.where(lines["kind"].isin(*kinds))))

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from plaudit.dataset import open_tables
 from plaudit.functions.arrays import computed_once
-from plaudit.functions.ratings import is_rated
 from plaudit.functions.text import normalise, tokens
 from plaudit.operators import sampling, training_sets
-from plaudit.operators.encoding import encode, fit_vocabulary
+from plaudit.operators.encoding import encode, rank_words
 from plaudit.operators.sampling import TEST, TRAIN, VALIDATION
 from plaudit.operators.training_sets import TrainingSet, split_examples
 from plaudit.runtime.scratch import materialise
@@ -44,7 +43,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every word of the rated corpus by frequency and give it an id."""
-    return fit_vocabulary(open_tables(spark, data_dir).labelled_corpus().where(is_rated()))
+    return rank_words(open_tables(spark, data_dir).corpus_word_counts())
 
 
 def encode_tips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.dataset import open_tables
-from plaudit.functions.ratings import is_rated
 from plaudit.learning import skipgram
 from plaudit.operators import encoding, neighbours, pooling
 from plaudit.operators.phrases import JOINER
@@ -85,5 +84,5 @@ def learned_similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _corpus_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """(word, occurrences, vector) for the words of the rated corpus that have a pretrained vector."""
-    rated = open_tables(spark, data_dir).labelled_corpus().where(is_rated())
-    return encoding.count_words(rated).join(load_word_vectors(spark, data_dir).drop("line_id"), "word")
+    counts = open_tables(spark, data_dir).corpus_word_counts()
+    return counts.join(load_word_vectors(spark, data_dir).drop("line_id"), "word")

@@ -61,13 +61,14 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job, with the arguments of `DataStreamWriter.trigger`."""
-        limit = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=limit)
+        cores = self.spark.sparkContext.defaultParallelism
+        batch_bytes = BATCH_BYTES_PER_CORE * cores
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
         streams = [reader.schema(SCHEMAS[name]).parquet(f"{self.inbox(name)}/*") for name in self.inputs]
         writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self._on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _with_defaults(self.spark, STATE_DEFAULTS):
+        with _with_defaults(self.spark, {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(cores)}):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> None:

@@ -79,3 +79,18 @@ def test_corpus_joins_carry_digests_when_nothing_is_broadcast(spark, data_dir, n
 
 def test_corpus_needs_one_scan_of_reviews_when_users_and_businesses_are_small(spark, data_dir):
     assert physical_plan(open_tables(spark, data_dir).labelled_corpus()).count("FileScan parquet [review_id") == 1
+
+
+def test_adaptive_execution_can_split_a_busy_business_in_the_state_report(spark, data_dir, no_broadcasts):
+    tiny_partitions = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, tiny_partitions):
+        report = all_jobs()["sql_state_report"](spark, data_dir)
+        report.collect()
+    assert "SortMergeJoin(skew=true) [business_id" in physical_plan(report)
