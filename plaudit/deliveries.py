@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.dataset import Dataset
+from plaudit.functions.arrays import computed_once
 from plaudit.functions.text import digest
 from plaudit.operators import changes, enrich
 from plaudit.operators.joins import lookup
@@ -80,25 +81,19 @@ def refresh_monthly_counts(table: StoredTable, delivery: Delivery, reviews_befor
 def refresh_corpus(table: StoredTable, delivery: Delivery, before: Dataset) -> DataFrame:
     """Bring a stored labelled corpus up to date, and return the rows added, changed and removed.
 
-    Reviews compete for a place only with copies of their own text. The corpus rules are therefore applied
-    again just to the texts of delivered reviews, old and new, and of reviews by delivered users and businesses.
+    Reviews compete for a place only with copies of their own text, so the corpus rules are applied again
+    just to the texts that the delivery reaches.
     """
     if not table.has(delivery.label):
-        reviews, after = before.raw("reviews"), delivery.applied_to(before)
-        text_digest = digest("text").alias("digest")
-        digested = reviews.select(*dump.ID_FIELDS.values(), text_digest)
-        flags = {key: delivery.ids(kind).withColumn(kind, F.lit(True)) for kind, key in dump.ID_FIELDS.items()}
-        reached = lookup(digested, "left", **flags).where(F.coalesce(*dump.ID_FIELDS))
-        texts = reached.select("digest").unionByName(dump.records(delivery.validated, "review").select(text_digest))
-
-        copies = after.raw("reviews").select("*", text_digest)
-        rivals = lookup(copies, "left_semi", digest=materialise(texts.distinct(), "texts"))
-        rivals = materialise(rivals.drop("digest"), "rivals")
-        ids = rivals.select("review_id").unionByName(delivery.ids("review")).distinct()
+        after = delivery.applied_to(before)
+        digested = after.raw("reviews").withColumn("digest", computed_once(digest("text")))
+        affected = lookup(digested, "left_semi", digest=_texts_reached(delivery, before.raw("reviews")))
+        affected = materialise(affected.drop("digest"), "affected")
+
+        ids = affected.select("review_id").unionByName(delivery.ids("review")).distinct()
         old = table.read().join(ids, "review_id", "left_semi")
-        new = after.replacing(reviews=rivals).labelled_corpus()
-        different = changes.differences(old, new, "review_id")
-        table.add(different.withColumn(DELETED, F.col("outcome") == "removed").drop("outcome"), delivery.label)
+        new = after.replacing(reviews=affected).labelled_corpus()
+        table.add(changes.differences(old, new, "review_id", DELETED), delivery.label)
 
     written = table.read_added(delivery.label, with_deleted=True)
     existed = table.read(before=delivery.label).select("review_id", F.lit(True).alias("existed"))
@@ -106,3 +101,13 @@ def refresh_corpus(table: StoredTable, delivery: Delivery, before: Dataset) -> D
     return written.join(existed, "review_id", "left").select(
         "review_id", outcome.alias("outcome"), "review", "gender", "stars"
     )
+
+
+def _texts_reached(delivery: Delivery, stored_reviews: DataFrame) -> DataFrame:
+    """The `digest` of every delivered text, and of each stored one whose review, author or business was delivered."""
+    text_digest = digest("text").alias("digest")
+    flags = {key: delivery.ids(kind).withColumn(kind, F.lit(True)) for kind, key in dump.ID_FIELDS.items()}
+    flagged = lookup(stored_reviews.select(*flags, text_digest), "left", **flags)
+    stored = flagged.where(F.col("review") | F.col("user") | F.col("business")).select("digest")
+    delivered = dump.records(delivery.validated, "review").select(text_digest)
+    return materialise(stored.unionByName(delivered).distinct(), "texts")

@@ -17,7 +17,7 @@ from plaudit.operators.series import fill_gaps, with_share
 
 def monthly_counts(posts: DataFrame, by: Sequence[str] = ("source",)) -> DataFrame:
     """The number of `posts` per group and month. Empty months have no row."""
-    return posts.where(F.isnotnull("month_end")).groupBy(*by, "month_end").agg(F.count("*").alias("posts"))
+    return posts.groupBy(*by, "month_end").agg(F.count("month_end").alias("posts")).where(F.col("posts") > 0)
 
 
 def count_genders(rows: DataFrame, by: Sequence[str]) -> DataFrame:

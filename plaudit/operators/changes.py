@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plaudit.functions.arrays import computed_once
 from plaudit.functions.dates import month_end
 from plaudit.functions.text import digest
-from plaudit.operators.joins import lookup
-from plaudit.runtime.sizing import fits_broadcast
+from plaudit.operators.joins import lookup, narrowed_to
 
 
 def upserted(rows: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
@@ -22,19 +22,16 @@ def upserted(rows: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
 
 def new_or_edited(stored: DataFrame, delivered: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
     """The delivered rows that are not already stored with the same `compared` values."""
-    keys = delivered.select(key)
-    if fits_broadcast(keys):
-        stored = stored.join(F.broadcast(keys), key, "left_semi")
-    version = digest(F.to_json(F.struct(*compared))).alias("_version")
-    changed = delivered.select("*", version).join(stored.select(key, version), [key, "_version"], "left_anti")
-    return changed.select(delivered.columns)
+    version = computed_once(digest(F.to_json(F.struct(*compared)))).alias("_version")
+    versions = narrowed_to(stored, delivered, key).select(key, version)
+    return delivered.select("*", version).join(versions, [key, "_version"], "left_anti").select(delivered.columns)
 
 
 def upsert_outcomes(before: DataFrame, written: DataFrame, key: str, previous: Sequence[str] = ()) -> DataFrame:
     """Every row after an upsert with its `outcome`, and the earlier value of each column in `previous`."""
     earlier = [F.col(column).alias(f"previous_{column}") for column in previous]
     untouched = before.join(written.select(key), key, "left_anti")
-    replaced = before.select(key, *earlier, F.lit("updated").alias("outcome"))
+    replaced = narrowed_to(before, written, key).select(key, *earlier, F.lit("updated").alias("outcome"))
     touched = written.join(replaced, key, "left").fillna("inserted", ["outcome"])
     return untouched.select("*", *earlier, F.lit("unchanged").alias("outcome")).unionByName(touched)
 
@@ -57,13 +54,12 @@ def monthly_count_changes(stored_reviews: DataFrame, reviews: DataFrame, tips: D
     )
 
 
-def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """(key, outcome, values...) for rows `added`, `changed` or `removed`. Removed rows show their old values."""
+def differences(old: DataFrame, new: DataFrame, key: str, removed: str) -> DataFrame:
+    """The rows that are new or changed, and the old rows that are gone, told apart by the flag `removed`."""
     values = F.struct(*(column for column in old.columns if column != key))
     both = old.select(key, values.alias("_old")).join(new.select(key, values.alias("_new")), key, "full")
-    outcome = F.when(F.isnull("_old"), "added").when(F.isnull("_new"), "removed").otherwise("changed")
     return (
         both.where(~F.col("_old").eqNullSafe(F.col("_new")))
-        .select(key, outcome.alias("outcome"), F.coalesce("_new", "_old").alias("_row"))
-        .select(key, "outcome", "_row.*")
+        .withColumn("_row", F.coalesce("_new", "_old"))
+        .select(key, "_row.*", F.isnull("_new").alias(removed))
     )

@@ -29,6 +29,17 @@ def lookup(facts: DataFrame, how: str = "inner", key_source: DataFrame | None =
     return joined
 
 
+def narrowed_to(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
+    """At least the stored rows whose key has arrived.
+
+    Ahead of a join that keeps the arrivals, this spares a large table the shuffle when they are few.
+    """
+    keys = arrivals.select(key)
+    if fits_broadcast(stored) or not fits_broadcast(keys):
+        return stored
+    return stored.join(F.broadcast(keys), key, "left_semi")
+
+
 def key_sample(rows: DataFrame) -> DataFrame:
     """Enough of the rows to tell which keys are hot."""
     return rows.sample(min(1.0, max(MIN_SAMPLE_RATE, SAMPLE_BYTES / max(1, estimated_bytes(rows)))), seed=0)

@@ -9,6 +9,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -51,36 +52,48 @@ def approximate_nearest_words(
         return words.where(uniform(seed, purpose, "word") < size / count)
 
     cells = min(MAX_CELLS, math.isqrt(count))
-    points = sample("centres", cells * WORDS_PER_CENTRE).select(array_to_vector("vector").alias("features"))
-    model = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=5, seed=seed).fit(points)
-    centres = vectors.sparkSession.sparkContext.broadcast(_unit(np.array(model.clusterCenters())))
-
-    def closest_cells(vector: str, how_many: int) -> Column:
-        @F.arrow_udf("array<int>")
-        def closest(batch: pa.Array) -> pa.Array:
-            parts = np.array_split(to_matrix(batch), math.ceil(len(batch) / ROWS_PER_PRODUCT))
-            ranked = [np.argsort(-part @ centres.value.T)[:, :how_many].astype(np.int32) for part in parts]
-            return from_matrix(np.vstack(ranked))
+    centres = _fit_centres(sample("centres", cells * WORDS_PER_CENTRE), cells, seed)
+    homes = words.withColumn("cell", F.get(_closest_cells(centres, 1), 0))
 
-        return closest(vector)
-
-    homes = words.withColumn("cell", F.get(closest_cells("vector", 1), 0))
     probes = sample("calibration", CALIBRATION_WORDS)
     cells_needed = (
         _exact_search(probes, words, count, k, CALIBRATION_WORDS)
-        .join(probes.select("word", closest_cells("vector", cells).alias("cells")), "word")
+        .join(probes.select("word", _closest_cells(centres, cells).alias("cells")), "word")
         .join(homes.select(F.col("word").alias("neighbour"), "cell"), "neighbour")
         .agg(F.percentile_approx(F.array_position("cells", F.col("cell")), recall))
         .first()[0]
     )
-    queries = words.withColumn("cell", F.explode(closest_cells("vector", cells_needed)))
-    sizes = queries.groupBy("cell").agg(F.count("*").alias("queries"))
-    sizes = sizes.join(homes.groupBy("cell").agg(F.count("*").alias("candidates")), "cell")
-    # One row per cell, so at most MAX_CELLS.
-    sizes = F.broadcast(vectors.sparkSession.createDataFrame(sizes.toArrow()))
+
+    queries = words.withColumn("cell", F.explode(_closest_cells(centres, cells_needed)))
+    sizes = _cell_sizes(queries, homes)
     return _search(queries.join(sizes, "cell"), homes.join(sizes, "cell"), count, k)
 
 
+def _fit_centres(words: DataFrame, cells: int, seed: int) -> Broadcast:
+    points = words.select(array_to_vector("vector").alias("features"))
+    model = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=5, seed=seed).fit(points)
+    return words.sparkSession.sparkContext.broadcast(_unit(np.array(model.clusterCenters())))
+
+
+def _closest_cells(centres: Broadcast, how_many: int) -> Column:
+    """The cells whose centres are nearest to a row's `vector`, nearest first."""
+
+    @F.arrow_udf("array<int>")
+    def closest(vectors: pa.Array) -> pa.Array:
+        parts = np.array_split(to_matrix(vectors), math.ceil(len(vectors) / ROWS_PER_PRODUCT))
+        ranked = [np.argsort(-part @ centres.value.T)[:, :how_many].astype(np.int32) for part in parts]
+        return from_matrix(np.vstack(ranked))
+
+    return closest("vector")
+
+
+def _cell_sizes(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """(cell, queries, candidates), computed once and marked for broadcast: there are at most `MAX_CELLS` rows."""
+    sizes = queries.groupBy("cell").agg(F.count("*").alias("queries"))
+    sizes = sizes.join(candidates.groupBy("cell").agg(F.count("*").alias("candidates")), "cell")
+    return F.broadcast(queries.sparkSession.createDataFrame(sizes.toArrow()))
+
+
 def _with_direction(vectors: DataFrame) -> DataFrame:
     return materialise(vectors.select("word", "vector").where(F.exists("vector", lambda value: value != 0)), "vectors")
 

@@ -13,11 +13,12 @@ from plaudit.functions.text import digest
 
 def quality_report(reviews: DataFrame, tips: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
     """(table_name, check_name, failing_rows, total_rows) for raw posts and users, and businesses with a `country`."""
+    user_checks = {"bad_date": _if(parse_day("member_since").isNull()), "null_name": _if(F.isnull("name"))}
     report = [
-        *_post_checks("reviews", reviews, users, businesses, bad_stars=F.isnull("stars") | ~is_rated()),
+        *_post_checks("reviews", reviews, users, businesses, bad_stars=_if(F.isnull("stars") | ~is_rated())),
         *_post_checks("tips", tips, users, businesses),
-        _tally("users", users, F.lit(1), bad_date=parse_day("member_since").isNull(), null_name=F.isnull("name")),
-        _tally("businesses", businesses, F.lit(1), no_country=F.isnull("country")),
+        _tally("users", users.withColumn("count", F.lit(1)), **user_checks),
+        _tally("businesses", businesses.withColumn("count", F.lit(1)), no_country=_if(F.isnull("country"))),
     ]
     return reduce(DataFrame.unionByName, report)
 
@@ -25,32 +26,32 @@ def quality_report(reviews: DataFrame, tips: DataFrame, users: DataFrame, busine
 def _post_checks(
     table: str, posts: DataFrame, users: DataFrame, businesses: DataFrame, **more: Column
 ) -> list[DataFrame]:
-    copies = F.col("count")
-
-    def unlisted(key: str, listed: DataFrame, check: str) -> DataFrame:
-        keys = posts.groupBy(key).count().join(listed.select(key, F.lit(True).alias("listed")), key, "left")
-        return _tally(table, keys, copies, **{check: F.isnull("listed")})
-
-    distinct = posts.withColumn("text", digest("text")).groupBy(*posts.columns).count()
-    first_and_repeats = F.create_map(F.lit(False), F.lit(1), F.lit(True), copies - 1)
-    rows = distinct.select(*posts.columns, F.explode(first_and_repeats).alias("is_repeat", "count"))
-    checks = {"repeated_row": F.col("is_repeat"), "bad_date": parse_day("date").isNull(), "null_text": F.isnull("text")}
+    def keys(key: str, listed: DataFrame) -> DataFrame:
+        return posts.groupBy(key).count().join(listed.select(key, F.lit(True).alias("listed")), key, "left")
+
+    distinct_rows = posts.withColumn("text", digest("text")).groupBy(*posts.columns).count()
+    row_checks = {
+        "repeated_row": F.col("count") - 1,
+        "bad_date": _if(parse_day("date").isNull()),
+        "null_text": _if(F.isnull("text")),
+    }
     return [
-        _tally(table, rows, copies, **checks, **more),
-        unlisted("user_id", users, "unknown_user"),
-        unlisted("business_id", businesses, "unknown_business"),
+        _tally(table, distinct_rows, **row_checks, **more),
+        _tally(table, keys("user_id", users), unknown_user=_if(F.isnull("listed"))),
+        _tally(table, keys("business_id", businesses), unknown_business=_if(F.isnull("listed"))),
     ]
 
 
-def _tally(table: str, rows: DataFrame, weight: Column, **checks: Column) -> DataFrame:
-    """One row per check, where each of `rows` stands for `weight` rows of the table."""
+def _if(fails: Column) -> Column:
+    return F.when(fails, F.col("count"))
 
-    def total(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, weight)))
 
-    failures = F.array(*(total(failed) for failed in checks.values()))
-    totals = rows.agg(
-        F.map_from_arrays(F.lit(list(checks)), failures).alias("failures"), total(F.lit(True)).alias("total_rows")
+def _tally(table: str, groups: DataFrame, **failing: Column) -> DataFrame:
+    """One row per check, from groups of `count` rows and the number of each group's rows that fail it."""
+    failures = F.array(*(F.zeroifnull(F.sum(rows)) for rows in failing.values()))
+    totals = groups.agg(
+        F.map_from_arrays(F.lit(list(failing)), failures).alias("failures"),
+        F.zeroifnull(F.sum("count")).alias("total_rows"),
     )
     return totals.select(
         F.lit(table).alias("table_name"), F.explode("failures").alias("check_name", "failing_rows"), "total_rows"

@@ -11,6 +11,7 @@ from plaudit.dataset import HOME_COUNTRY, Dataset
 from plaudit.functions.text import digest, normalise
 from plaudit.learning.classifier import RatingModel
 from plaudit.operators import activity, cohorts, corpus, enrich, terms
+from plaudit.operators.joins import narrowed_to
 from plaudit.operators.series import with_share
 from plaudit.sources import dump
 from plaudit.streaming.base import StreamJob
@@ -119,7 +120,9 @@ class GrowingCorpus(StreamJob):
     def store(self, batch: DataFrame, label: str) -> None:
         rows = corpus.surviving_reviews(batch, self.authors, self.places).withColumn("digest", digest("text"))
         if self.corpus.exists():
-            rows = rows.join(self.corpus.read().select("digest"), "digest", "left_anti")
+            arrivals = batch.select(digest("text").alias("digest"))
+            known = narrowed_to(self.corpus.read().select("digest"), arrivals, "digest")
+            rows = rows.join(known, "digest", "left_anti")
         review = normalise("text").alias("review")
         self.corpus.add(rows.select("digest", "text", review, "review_id", "gender", "stars"), label)
 
