@@ -54,7 +54,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     network = CONVOLUTIONAL if args.convolutional else Settings()
-    settings = replace(network, dimensions=args.dimensions, epochs=args.epochs)
+    settings = replace(network, dimensions=args.dimensions, epochs=args.epochs, score_training=True)
     vectors = read_word_vectors(spark, args.vectors, args.dimensions) if args.vectors else None
     sizes = dict(zip((TRAIN, VALIDATION, TEST), args.sample))
     run = train_rating_classifier(_open(spark, args).stored_corpus(args.country), vectors, settings, sizes)

@@ -116,6 +116,8 @@ class Dataset:
         self, country: str | None = None, source: str | None = None, by_gender: bool = False
     ) -> DataFrame:
         """Monthly shares of all that a country's cohort posts anywhere, in date order."""
+        if country is not None and self.raw("country_states").where(F.col("country") == country).isEmpty():
+            raise ValueError(f"no state belongs to the country {country!r}")
         series = cohorts.cohort_activity(self.posts(source), self.places(country), self.authors if by_gender else None)
         return series.orderBy(series.drop("posts", "share").columns)
 
@@ -186,7 +188,13 @@ def open_dump(spark: SparkSession, data_folder: str, names_folder: str, dialect:
     births = read_name_files(spark, names_folder)
     validated = dump.validate(spread(dump.read_dump(spark, data_folder, numbered=False)), dialect)
     stored = materialise(validated.drop("line"), "dump", ["kind"])
-    tables = {name: dump.records(stored, kind) for kind, name in dump.TABLE_NAMES.items()}
-    dataset = Dataset(spark, lambda name: DEFAULT_TABLES[name](spark)).replacing(births=births, **tables)
+    tables = {"births": births, **{name: dump.records(stored, kind) for kind, name in dump.TABLE_NAMES.items()}}
+
+    def raw(name: str) -> DataFrame:
+        if name == "dump_lines":
+            return dump.read_dump(spark, data_folder)
+        return DEFAULT_TABLES[name](spark) if name in DEFAULT_TABLES else tables[name]
+
+    dataset = Dataset(spark, raw)
     dataset.publish()
     return dataset

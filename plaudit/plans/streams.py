@@ -7,6 +7,7 @@ same `output` folder can follow live files with `StreamJob.start`.
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.dataset import open_tables
+from plaudit.learning.classifier import RatingModel
 from plaudit.plans import models
 from plaudit.runtime.scratch import new_folder
 from plaudit.streaming import jobs
@@ -47,7 +48,8 @@ def stream_word_cloud(spark: SparkSession, data_dir: str, output: str | None = N
 def stream_score_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save the rating classifier once, then predict the stars of every arriving review."""
     folder = output or new_folder(spark, "stream")
-    models.train_on_tables(spark, data_dir).model.save(spark, f"{folder}/model")
+    if not RatingModel.is_saved(spark, f"{folder}/model"):
+        models.train_on_tables(spark, data_dir).model.save(spark, f"{folder}/model")
     return _backfill(jobs.ReviewScores, spark, data_dir, folder)
 
 

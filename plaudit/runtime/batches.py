@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 Lists = pa.ListArray | pa.ChunkedArray
-PORTION_BYTES = 2 * 2**20
+PORTION_BYTES = 4 * 2**20
 
 
 def portions(batch: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:

@@ -33,6 +33,14 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished folder its final name, which must be free."""
+    file_system, target = _resolve(spark, path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_resolve(spark, draft)[1], target):
+        raise OSError(f"could not move {draft} to {path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file. Fails if the path exists."""
     file_system, location = _resolve(spark, path)

@@ -16,7 +16,7 @@ from plaudit.operators.ranking import latest_per_key
 from plaudit.runtime import files
 
 MARKER = "_COMMITTED"
-SCHEMA_FILE = "_schema.json"
+LAYOUT_FILE = "_layout.json"
 DELETED = "_deleted"
 COMPACT_AFTER = 16
 
@@ -120,14 +120,18 @@ class StoredTable:
         return rows.where(~F.col(DELETED)).drop(DELETED) if self.key and not with_deleted else rows
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(files.read_text(self.spark, f"{commits[0].path}/{SCHEMA_FILE}")))
+        layout = json.loads(files.read_text(self.spark, f"{commits[0].path}/{LAYOUT_FILE}"))
+        if layout["key"] != self.key:
+            raise ValueError(f"{self.path} was written with the key {layout['key']}, not {self.key}")
+        schema = StructType.fromJson(layout["schema"])
         return self.spark.read.schema(schema).parquet(*(commit.path for commit in commits))
 
     def _commit(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> None:
         number = max((commit.number for commit in self.commits()), default=0) + 1
         folder = f"{self.path}/{number:010d}-{kind}-{label}-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(*partition_by).parquet(folder)
-        files.write_text(self.spark, f"{folder}/{SCHEMA_FILE}", rows.schema.json())
+        layout = {"key": self.key, "schema": rows.schema.jsonValue()}
+        files.write_text(self.spark, f"{folder}/{LAYOUT_FILE}", json.dumps(layout))
         files.write_text(self.spark, f"{folder}/{MARKER}", "")
 
 

@@ -1,5 +1,6 @@
 """What all streaming jobs share: an inbox, a checkpoint and writes that are safe to repeat."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plaudit.dataset import Dataset
+from plaudit.runtime import files
 from plaudit.runtime.sizing import spread
 from plaudit.sources.stored import StoredTable
 from plaudit.sources.tables import SCHEMAS
@@ -21,6 +23,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 BATCH_BYTES_PER_CORE = 256 * 2**20
+BACKFILL_SLICES = 3
 
 
 class StreamJob(ABC):
@@ -75,13 +78,19 @@ class StreamJob(ABC):
         """Resume, work through everything that has arrived, and stop."""
         self.start(availableNow=True).awaitTermination()
 
-    def backfill(self, slices: int = 3) -> DataFrame:
-        """Feed a new job the history in its data set, a slice at a time, and return its result."""
-        for number in range(slices):
+    def backfill(self) -> DataFrame:
+        """Feed the job the history in its data set, a slice at a time, and return its result.
+
+        A slice enters the inbox whole and only once, so a backfill that stopped can simply be run again.
+        """
+        for number in range(BACKFILL_SLICES):
             for name in self.inputs:
-                rows = self.dataset.raw(name)
-                in_slice = F.pmod(F.xxhash64(*rows.columns), F.lit(slices)) == number
-                spread(rows.where(in_slice)).write.parquet(f"{self.inbox(name)}/backfill-{number}")
+                arrival = f"{self.inbox(name)}/backfill-{number}"
+                if not files.matching(self.spark, arrival):
+                    rows, draft = self.dataset.raw(name), f"{self.folder}/drafts/{uuid.uuid4().hex}"
+                    in_slice = F.pmod(F.xxhash64(*rows.columns), F.lit(BACKFILL_SLICES)) == number
+                    spread(rows.where(in_slice)).write.parquet(draft)
+                    files.move_into_place(self.spark, draft, arrival)
             self.catch_up()
         return self.result()
 

@@ -118,5 +118,7 @@ def test_unknown_arguments_are_refused(dataset):
         dataset.gender_counts("photos")
     with pytest.raises(ValueError, match="source"):
         dataset.monthly_activity("users")
+    with pytest.raises(ValueError, match="country"):
+        dataset.cohort_activity("Atlantis")
     with pytest.raises(ValueError, match="per"):
         dataset.gender_counts("tips", per="week")

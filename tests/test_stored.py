@@ -64,6 +64,9 @@ def test_misuse_fails_clearly(table, rows):
         table.read()
     with pytest.raises(ValueError, match="label"):
         table.add(rows(a=1), "../elsewhere")
+    table.add(rows(a=1), "first")
+    with pytest.raises(ValueError, match="key"):
+        StoredTable(table.spark, table.path).read()
 
 
 def test_a_rerun_replaces_the_corpora_and_removes_nothing(spark, odd_dir, tmp_path):

@@ -101,6 +101,13 @@ def test_a_running_job_picks_up_new_files(dataset, tmp_path):
     assert_same_rows(job.result(), [("First!", "first", 9, 0, 5), ("first", "first", 2, 0, 5)])
 
 
+def test_a_backfill_that_stopped_can_be_run_again(spark, odd_dir, tmp_path):
+    with stop_before_commit("batch_1"), pytest.raises(StreamingQueryException):
+        streams.stream_monthly_activity(spark, odd_dir, str(tmp_path))
+    counts = streams.stream_monthly_activity(spark, odd_dir, str(tmp_path))
+    assert_same_rows(counts, expected("stream_monthly_activity", odd_dir))
+
+
 def test_the_backfilled_corpus_has_every_text_once(spark, odd_dir, odd_corpus):
     reviews = {row.review_id: row for row in read_table(spark, odd_dir, "reviews").collect()}
     genders = dict(tuples(expected("enrich_users", odd_dir).select(["user_id", "gender"])))
