@@ -188,7 +188,8 @@ def open_dump(spark: SparkSession, data_folder: str, names_folder: str, dialect:
     births = read_name_files(spark, names_folder)
     validated = dump.validate(spread(dump.read_dump(spark, data_folder, numbered=False)), dialect)
     stored = materialise(validated.drop("line"), "dump", ["kind"])
-    tables = {"births": births, **{name: dump.records(stored, kind) for kind, name in dump.TABLE_NAMES.items()}}
+    tables = {name: dump.records(stored, kind, *dialect.extra_columns()) for kind, name in dump.TABLE_NAMES.items()}
+    tables["births"] = births
 
     def raw(name: str) -> DataFrame:
         if name == "dump_lines":

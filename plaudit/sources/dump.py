@@ -42,11 +42,13 @@ class Dialect:
     """How a dump departs from the declared schemas.
 
     `json_names` maps a column to its field where the dump names that otherwise. `hash_review_ids` is for
-    reviews without an integer id: each gets a 64-bit hash of its line instead.
+    reviews without an integer id: each gets a 64-bit hash of its line instead. `extra_fields` maps undeclared
+    fields to SQL types; they are kept in a struct `extra`, as null where a record lacks them or they don't fit.
     """
 
     json_names: Mapping[str, str] | None = None
     hash_review_ids: bool = False
+    extra_fields: Mapping[str, str] | None = None
 
     def value_of(self, column: str) -> Column:
         """A column's JSON value, for rows that have `json_fields`."""
@@ -54,6 +56,10 @@ class Dialect:
             return F.xxhash64("line").cast("variant")
         return F.try_element_at("json_fields", F.lit((self.json_names or {}).get(column, column)))
 
+    def extra_columns(self) -> dict[str, Column]:
+        fields = [self.value_of(name).try_cast(type_).alias(name) for name, type_ in (self.extra_fields or {}).items()]
+        return {"extra": F.struct(*fields)} if fields else {}
+
 
 def read_dump(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """(line_id, kind, line) from a dump's folder or from a Parquet table of its lines.
@@ -115,6 +121,7 @@ def validate(lines: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
         *(column for column in lines.columns if column != "line"),
         "status",
         *(F.when(ok, F.col(field)).alias(field) for field in FIELD_READERS),
+        *(F.when(ok, value).alias(name) for name, value in dialect.extra_columns().items()),
         F.when(~ok, F.col("line")).alias("line"),
     )
 

@@ -78,19 +78,20 @@ class StreamJob(ABC):
         """Resume, work through everything that has arrived, and stop."""
         self.start(availableNow=True).awaitTermination()
 
-    def backfill(self) -> DataFrame:
-        """Feed the job the history in its data set, a slice at a time, and return its result.
+    def deliver(self, name: str, rows: DataFrame, label: str) -> None:
+        """Put rows into an inbox, all at once, unless that label is already there."""
+        arrival, draft = f"{self.inbox(name)}/{label}", f"{self.folder}/drafts/{uuid.uuid4().hex}"
+        if not files.matching(self.spark, arrival):
+            spread(rows).write.parquet(draft)
+            files.move_into_place(self.spark, draft, arrival)
 
-        A slice enters the inbox whole and only once, so a backfill that stopped can simply be run again.
-        """
+    def backfill(self) -> DataFrame:
+        """Feed the job the history in its data set, a slice at a time, and return its result. Safe to run again."""
+        history = {name: self.dataset.raw(name) for name in self.inputs}
         for number in range(BACKFILL_SLICES):
-            for name in self.inputs:
-                arrival = f"{self.inbox(name)}/backfill-{number}"
-                if not files.matching(self.spark, arrival):
-                    rows, draft = self.dataset.raw(name), f"{self.folder}/drafts/{uuid.uuid4().hex}"
-                    in_slice = F.pmod(F.xxhash64(*rows.columns), F.lit(BACKFILL_SLICES)) == number
-                    spread(rows.where(in_slice)).write.parquet(draft)
-                    files.move_into_place(self.spark, draft, arrival)
+            for name, rows in history.items():
+                in_slice = F.pmod(F.xxhash64(*rows.columns), F.lit(BACKFILL_SLICES)) == number
+                self.deliver(name, rows.where(in_slice), f"backfill-{number}")
             self.catch_up()
         return self.result()
 

@@ -27,6 +27,11 @@ class DumpIngest(StreamJob):
         super().__init__(dataset, folder)
         self.loaded = dump.LoadedDump(self.spark, folder)
 
+    def deliver_dump(self, path: str) -> None:
+        """Put a folder of JSON-lines files into the inbox, unless the same dump is already there."""
+        lines = dump.read_dump(self.spark, path)
+        self.deliver("dump_lines", lines, dump.content_label(lines))
+
     def prepare(self, lines: DataFrame) -> DataFrame:
         return dump.validate(lines)
 

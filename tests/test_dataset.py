@@ -23,7 +23,7 @@ FILES = {
             ("u5", "...", "2015-03"),
         ],
     ),
-    "business": ("business_id state", [("b1", "AZ"), ("b2", "ON"), ("b3", "NY"), ("b4", "EDH")]),
+    "business": ("business_id state tags", [("b1", "AZ", ["bar"]), ("b2", "ON", "cafe"), ("b3", "NY"), ("b4", "EDH")]),
     "review": (
         "review_id user_id business_id date stars text",
         [
@@ -52,7 +52,8 @@ def dataset(spark, tmp_path_factory):
         (data / f"export_{kind}.json").write_text("\n".join([*lines, '{"cut off']))
     for name, content in NAME_FILES.items():
         (names / name).write_bytes(content.encode())
-    return open_dump(spark, str(data), str(names), Dialect(json_names={"member_since": "joined"}))
+    dialect = Dialect(json_names={"member_since": "joined"}, extra_fields={"tags": "array<string>"})
+    return open_dump(spark, str(data), str(names), dialect)
 
 
 def test_name_dictionary_sums_over_files_and_gives_ties_to_female(dataset):
@@ -70,6 +71,11 @@ def test_sql_sees_the_enriched_views(dataset):
     assert dataset.sql(statement, gender=0).first()[0] == 8
 
 
+def test_sql_sees_undeclared_fields_that_were_asked_for(dataset):
+    tagged = dataset.sql("SELECT business_id, extra.tags FROM business WHERE extra.tags IS NOT NULL")
+    assert tuples(tagged) == [("b1", ["bar"])]
+
+
 def test_monthly_activity_is_in_date_order_without_empty_months(dataset):
     assert tuples(dataset.monthly_activity("reviews").drop("source")) == [(JAN, 2), (FEB, 1), (APR, 3)]
 

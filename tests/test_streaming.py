@@ -10,9 +10,9 @@ from pyspark.errors import StreamingQueryException
 from plaudit import open_tables
 from plaudit.learning.classifier import RatingModel
 from plaudit.plans import streams
-from plaudit.sources.tables import read_table
+from plaudit.sources.tables import SCHEMAS, read_table
 from plaudit.streaming import jobs
-from tests.support import assert_same_rows, expected, stop_before_commit, tuples, write_table
+from tests.support import assert_same_rows, expected, frame, stop_before_commit, tuples, write_table
 
 JAN, FEB = date(2016, 1, 31), date(2016, 2, 29)
 
@@ -86,15 +86,22 @@ def test_ingest_finishes_a_batch_that_reached_only_some_tables(dataset, tmp_path
     assert_same_rows(job.result().select("line_id", "status"), [(1, "ok"), (2, "ok"), (3, "no_id")])
 
 
+def test_raw_files_sent_twice_are_ingested_once(dataset, tmp_path):
+    (tmp_path / "tip.json").write_text('{"text": "new"}\n\n')
+    job = jobs.DumpIngest(dataset, str(tmp_path / "job"))
+    for _ in range(2):
+        job.deliver_dump(str(tmp_path))
+    job.catch_up()
+    assert_same_rows(job.result().select("line_id", "status", "text"), [(1, "ok", "new"), (2, "blank", None)])
+
+
 def test_a_running_job_picks_up_new_files(dataset, tmp_path):
     job = jobs.GrowingCorpus(dataset, str(tmp_path))
     arrivals = [[review(9, text="First!")], [review(1, text="First!"), review(2, text="first")]]
     query = job.start()
     try:
         for number, rows in enumerate(arrivals):
-            write_table(tmp_path / "staged.parquet", "reviews", rows)
-            Path(job.inbox("reviews")).mkdir(parents=True, exist_ok=True)
-            (tmp_path / "staged.parquet").rename(f"{job.inbox('reviews')}/{number}.parquet")
+            job.deliver("reviews", frame(job.spark, SCHEMAS["reviews"], rows), f"part-{number}")
             query.processAllAvailable()
     finally:
         query.stop()
