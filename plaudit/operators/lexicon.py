@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.text import digest, tokens
-from plaudit.operators.joins import lookup
+from plaudit.operators.joins import key_sample, lookup
 
 
 @dataclass(frozen=True)
@@ -51,8 +51,9 @@ def join_words(documents: DataFrame, text: str, table: DataFrame, value: str, ou
     keyed = documents.withColumn("_digest", digest(text))
     distinct = keyed.select("_digest", text).dropDuplicates(["_digest"])
     uses = distinct.select("_digest", F.posexplode(tokens(text)).alias("pos", "word"))
+    sampled_uses = key_sample(documents).select(F.explode(tokens(text)).alias("word"))
     in_order = (
-        lookup(uses, word=table.select("word", value))
+        lookup(uses, key_source=sampled_uses, word=table.select("word", value))
         .groupBy("_digest")
         .agg(F.sort_array(F.collect_list(F.struct("pos", value)))[value].alias(output))
     )

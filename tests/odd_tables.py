@@ -21,8 +21,8 @@ DATES = [
 TEXTS = [
     "Great food!",
     "great  food",
-    "Won't go.\r\nBad food really\x1cbad\x85now",
-    "zero​width café—ok ’quoted’ ÉCLAIR 寿司 🍕🍕",
+    "Won't go.\r\nBad\u00a0food\u2028really\x1cbad\x85now",
+    "zero\u200bwidth café—ok ’quoted’ ÉCLAIR 寿司 🍕🍕",
     "the cat's cats cat glass glasss bus ''tis it's's a's 42 4x4 __ _x null NULL",
     "ha ha ha ha ha",
     "?!...",
@@ -127,7 +127,7 @@ def _vector_lines(rng):
         "6000 100",
         "",
         *(" ".join([word, *numbers()]) for word in words),
-        "  soda\t" + "  ".join(numbers(96)) + " +1e-2 .5 5. -3 ",
+        "  soda\t" + "\u00a0 ".join(numbers(96)) + " +1e-2 .5 5. -3 ",
         "taco" + " 0.0" * 100,
         *(" ".join(["great", bad, *numbers(99)]) for bad in ("NaN", "Infinity", "1e39", "1f", "0x1p3", "1,5", "-")),
         *(" ".join(["cream", *numbers(count)]) for count in (99, 101)),

@@ -13,7 +13,7 @@ from plaudit.functions import arrays, dates, draws, names, text
 from tests.support import frame
 
 ALL_WHITE_SPACE = "".join(chr(code) for code in range(sys.maxunicode + 1) if chr(code).isspace())
-ALPHABET = ALL_WHITE_SPACE + string.punctuation + "abcXYZ019Éß’—寿🍕İΣ​᠎﻿"
+ALPHABET = ALL_WHITE_SPACE + string.punctuation + "abcXYZ019Éß’—寿🍕İΣ\u200b\u180e\ufeff"
 
 
 def evaluate(spark, expression, values, sql_type="string"):
