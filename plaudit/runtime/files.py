@@ -16,6 +16,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def to_uri(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, which means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def require(spark: SparkSession, pattern: str, what: str) -> list[str]:
     """Like `matching`, but raises FileNotFoundError where nothing matches."""
     found = matching(spark, pattern)
