@@ -6,8 +6,8 @@ import numpy as np
 
 # Lengths up to this part of a bin are small.
 SMALL_SHARE = 1 / 16
-# The search for configurations ends this near to the optimum, or after so many exchanges per size.
-TOLERANCE, EXCHANGES_PER_SIZE = 1e-3, 8
+# The search for configurations ends this near to the optimum, or once so many exchanges have gained next to nothing.
+TOLERANCE, PATIENCE = 1e-4, 200
 
 
 def pack(lengths: np.ndarray, capacity: int, groups: int) -> np.ndarray:
@@ -49,7 +49,8 @@ def best_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) ->
     configurations = _greedy_configurations(sizes, demand, capacity)
     inverse = np.linalg.inv(configurations)
     uses, least = np.maximum(inverse @ demand, 0), sizes @ demand / capacity
-    for _ in range(EXCHANGES_PER_SIZE * len(sizes)):
+    totals = [uses.sum()]
+    while len(totals) <= PATIENCE or totals[-1] * (1 + TOLERANCE) < totals[-PATIENCE]:
         prices = inverse.sum(axis=0)
         entering = _richest_configuration(sizes, prices, capacity)
         least = max(least, uses.sum() / (prices @ entering))
@@ -62,6 +63,7 @@ def best_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) ->
         pivot = inverse[leaving] / direction[leaving]
         inverse -= np.outer(direction, pivot)
         configurations[:, leaving], uses[leaving], inverse[leaving] = entering, room[leaving], pivot
+        totals.append(uses.sum())
     return configurations, uses
 
 
