@@ -58,10 +58,10 @@ class RuleSettings:
     """A group with fewer than `min_group` documents takes its language's limits, or else those of the corpus."""
 
     rules: Sequence[Rule] = (
-        Rule("word_length", "word_chars", spreads=4, least_spread=0.35, two_sided=True),
-        Rule("symbols", "n_symbols", spreads=4, least_spread=0.025),
-        Rule("duplicate_lines", "n_dup_lines", spreads=4, least_spread=0.02),
-        Rule("repetition", "n_repeat_words", spreads=4, least_spread=0.1),
+        Rule("word_length", "word_chars", spreads=6, least_spread=0.2, two_sided=True),
+        Rule("symbols", "n_symbols", spreads=6, least_spread=0.015),
+        Rule("duplicate_lines", "n_dup_lines", spreads=6, least_spread=0.01),
+        Rule("repetition", "n_repeat_words", spreads=6, least_spread=0.07),
     )
     min_words: int = 50
     max_repeat_percent: int = 50
