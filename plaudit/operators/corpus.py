@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from plaudit.functions.names import UNKNOWN
 from plaudit.functions.ratings import is_rated
 from plaudit.functions.text import digest, normalise
-from plaudit.operators.joins import lookup
+from plaudit.operators.joins import lookup, probably_among
+from plaudit.runtime.scratch import materialise
 from plaudit.runtime.sizing import fits_broadcast
 
 REVIEW_COLUMNS = ("review_id", "user_id", "business_id", "stars", "text")
@@ -22,7 +23,7 @@ def _of_lowest_id(*columns: str) -> list[Column]:
 
 def _survivors(reviews: DataFrame, authors: DataFrame, places: DataFrame, identity: Column) -> DataFrame:
     written = reviews.select(*REVIEW_COLUMNS).where(F.isnotnull("text")).withColumn("text", identity)
-    eligible = lookup(written, business_id=places, user_id=authors)
+    eligible = lookup(written, key_source=reviews, business_id=places, user_id=authors)
     return eligible.groupBy("text", "country").agg(*_of_lowest_id("gender", "stars"))
 
 
@@ -35,12 +36,17 @@ def surviving_reviews(reviews: DataFrame, authors: DataFrame, places: DataFrame)
     """`corpus_labels` with each raw `text`.
 
     Texts are shuffled exactly once. Where authors or places are too many to broadcast, the joins and
-    the deduplication go without them, and the survivors fetch their texts at the end.
+    the deduplication go without them, and the survivors fetch their texts at the end. Most other texts are
+    dropped where they are read, ahead of that shuffle.
     """
     if fits_broadcast(authors) and fits_broadcast(places):
         return _survivors(reviews, authors, places, F.col("text"))
-    texts = reviews.select("review_id", "text").where(F.isnotnull("text")).dropDuplicates(["review_id"])
-    return corpus_labels(reviews, authors, places).join(texts, "review_id")
+    labels = materialise(corpus_labels(reviews, authors, places), "labels")
+    wanted = probably_among(reviews, labels, "review_id")
+    if wanted is None:
+        wanted = probably_among(reviews, places, "business_id")
+    texts = (reviews if wanted is None else wanted).select("review_id", "text").where(F.isnotnull("text"))
+    return labels.join(texts.dropDuplicates(["review_id"]), "review_id")
 
 
 def labelled_corpus(reviews: DataFrame, authors: DataFrame, places: DataFrame) -> DataFrame:
@@ -80,7 +86,7 @@ def corpus_funnel(reviews: DataFrame, users: DataFrame, places: DataFrame, place
 
     digested = reviews.select(*REVIEW_COLUMNS).withColumn("text", digest("text"))
     per_text = (
-        lookup(digested, "left", business_id=places, user_id=users.select("user_id", "gender"))
+        lookup(digested, "left", key_source=reviews, business_id=places, user_id=users.select("user_id", "gender"))
         .groupBy(F.when(passed, F.col("text")).alias("kept_text"))
         .agg(*_of_lowest_id("stars"), *(F.count_if(rows).alias(step) for step, rows in passed_by_step.items()))
     )

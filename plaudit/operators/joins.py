@@ -1,20 +1,26 @@
 """Joins of many facts to one row per key, where a single key may hold much of the data."""
 
-from pyspark.sql import DataFrame
+import math
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.runtime.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 
-MAX_HOT_KEYS = 256
 SAMPLE_BYTES = 16 * 2**20
 MIN_SAMPLE_RATE = 0.01
+# A key seen fewer times than this in the sample is not hot, however small the sample is.
+MIN_HOT_ROWS = 8
+# A Bloom filter has at most this many 64-bit words. With these keys to a word it passes about one stranger in twenty.
+MAX_FILTER_WORDS, KEYS_PER_WORD, BITS_PER_KEY = 2**23, 8, 4
 
 
 def lookup(facts: DataFrame, how: str = "inner", key_source: DataFrame | None = None, **by_key: DataFrame) -> DataFrame:
     """Join facts to dimensions, each named by its key: `lookup(posts, user_id=users)`.
 
     A dimension is broadcast if it is small enough. Otherwise the join is shuffled, and the facts of
-    hot keys are spread over all partitions. Hot keys are found in a sample of the facts, or of
+    hot keys are spread over many partitions. Hot keys are found in a sample of the facts, or of
     `key_source` where that has the same keys and is cheaper to compute.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -40,28 +46,62 @@ def narrowed_to(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
     return stored.join(F.broadcast(keys), key, "left_semi")
 
 
+def probably_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame | None:
+    """The rows whose key is in `keys` and a few others, without a shuffle; None if there are too many keys for that."""
+    keys = keys.select(key)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    words = max(1, math.ceil(keys.count() / KEYS_PER_WORD))
+    if words > MAX_FILTER_WORDS:
+        return None
+    hashed, mask = F.xxhash64(key), F.lit(0).cast("long")
+    for number in range(BITS_PER_KEY):
+        place = F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    word = F.shiftrightunsigned(hashed, 6 * BITS_PER_KEY) % words
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    matches = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(bloom), matches, "left_semi")
+
+
 def key_sample(rows: DataFrame) -> DataFrame:
     """Enough of the rows to tell which keys are hot."""
     return rows.sample(min(1.0, max(MIN_SAMPLE_RATE, SAMPLE_BYTES / max(1, estimated_bytes(rows)))), seed=0)
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The commonest keys, as far as each would fill half a shuffle partition by itself."""
+def hot_keys(rows: DataFrame, key: str) -> dict:
+    """The keys that would each fill half a shuffle partition, with their shares of the rows.
+
+    There cannot be more of them than twice the partitions.
+    """
+    most = 2 * shuffle_partitions(rows.sparkSession)
     counts = key_sample(rows.select(key)).rollup(key).count()
-    commonest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    # Two more rows make room for the total and for the null key.
+    commonest = counts.orderBy(F.desc("count")).limit(most + 2).collect()
     total = max((count for _, count in commonest), default=0)
-    least = total / (2 * shuffle_partitions(rows.sparkSession))
-    return [value for value, count in commonest if value is not None and count >= least]
+    least = max(MIN_HOT_ROWS, total / most)
+    hot = ((value, count) for value, count in commonest if value is not None and count >= least)
+    return {bytes(value) if isinstance(value, bytearray) else value: count / total for value, count in hot}
+
+
+def _ways(key: str, hot: dict, partitions: int) -> Column:
+    """Into how many parts each key is split: a power of four, enough for each to be well under a partition."""
+    by_ways = defaultdict(list)
+    for value, share in hot.items():
+        by_ways[min(partitions, 4 ** math.ceil(math.log(8 * share * partitions, 4)))].append(value)
+    ways = F.lit(1)
+    for count, values in by_ways.items():
+        ways = F.when(F.col(key).isin(values), count).otherwise(ways)
+    return ways
 
 
-def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, hot: list, how: str) -> DataFrame:
-    ways = shuffle_partitions(facts.sparkSession)
-    is_hot = F.col(key).isin(hot)
+def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, hot: dict, how: str) -> DataFrame:
+    partitions = shuffle_partitions(facts.sparkSession)
+    ways = _ways(key, hot, partitions)
     # A fact's partition separates even identical rows, and stays the same when a task is run again.
-    salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % ways).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
+    salt = F.spark_partition_id() % F.when(F.isnull(key), partitions).otherwise(ways)
     return (
         facts.withColumn("_salt", salt)
-        .join(dimension.withColumn("_salt", F.explode(every_salt)), [key, "_salt"], how)
+        .join(dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))), [key, "_salt"], how)
         .drop("_salt")
     )

@@ -92,3 +92,35 @@ def stop_before_commit(folder_part=""):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def _shuffle_metric(node, name):
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+        return _shuffle_metric(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan(), name)
+    own = node.metrics().apply(name).value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(_shuffle_metric(node.children().apply(place), name) for place in range(node.children().size()))
+
+
+def shuffled_rows(collected):
+    """The rows that a DataFrame shuffled when it was collected."""
+    return _shuffle_metric(collected._jdf.queryExecution().executedPlan(), "shuffleRecordsWritten")
+
+
+def shuffled_bytes(collected):
+    return _shuffle_metric(collected._jdf.queryExecution().executedPlan(), "shuffleBytesWritten")
+
+
+@contextmanager
+def recorded_plans(spark):
+    """Fills a list with the plans of all queries that run inside, eager ones included."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    first = latest() + 1
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+    plans += [store.execution(number).get().physicalPlanDescription() for number in range(first, latest() + 1)]

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from plaudit import open_tables
-from plaudit.operators.joins import hot_keys, lookup
+from plaudit.operators.joins import hot_keys, lookup, probably_among
 from plaudit.operators.ranking import number_rows, top_per_group
 from plaudit.plans.catalogue import all_jobs
 from plaudit.runtime.sizing import spread
-from tests.support import assert_same_rows, physical_plan, settings
+from tests.support import assert_same_rows, physical_plan, recorded_plans, settings, shuffled_rows
 
 
 @pytest.fixture
@@ -34,11 +34,21 @@ def test_a_salted_lookup_equals_a_plain_join(facts, dimension, no_broadcasts, ho
 
 def test_hot_and_null_keys_are_spread_over_all_partitions(spark, facts, dimension, no_broadcasts):
     with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
-        assert hot_keys(facts, "key") == [0]
+        assert hot_keys(facts, "key") == {0: 1 / 3}
         sizes = lookup(facts, "left", key=dimension).groupBy(F.spark_partition_id()).count().collect()
     assert max(size for _, size in sizes) < 6000 / 6
 
 
+def test_there_are_as_many_hot_keys_as_the_partitions_call_for(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "400"}):
+        assert len(hot_keys(spark.range(6000).select((F.col("id") % 600).alias("key")), "key")) == 600
+
+
+def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark, no_broadcasts):
+    kept = {row.id for row in probably_among(spark.range(50_000), spark.range(0, 50_000, 10), "id").collect()}
+    assert kept >= set(range(0, 50_000, 10)) and len(kept) < 5000 + 0.06 * 45_000
+
+
 def test_only_a_small_dimension_is_broadcast(spark, facts, dimension):
     assert "BroadcastHashJoin" in physical_plan(lookup(facts, "left", key=dimension))
     assert "BroadcastHashJoin" not in physical_plan(lookup(facts, "left", key=spark.range(10**9).toDF("key")))
@@ -72,9 +82,15 @@ def test_series_scan_posts_once_and_never_read_text(spark, data_dir, name):
 
 
 def test_corpus_joins_carry_digests_when_nothing_is_broadcast(spark, data_dir, no_broadcasts):
-    joins, fetch = physical_plan(open_tables(spark, data_dir).labelled_corpus()).split("SortAggregate", 1)
+    dataset = open_tables(spark, data_dir)
+    joins = physical_plan(dataset.corpus_labels())
     assert "Exchange" not in joins[joins.index("sha2") : joins.index("FileScan")]
-    assert fetch.count("Exchange") == 1
+
+    with recorded_plans(spark) as plans:
+        fetch = dataset.labelled_corpus()
+        survivors = len(fetch.collect())
+    assert sum(bool(re.search("ReadSchema: .*text:string", plan)) for plan in plans) == 2
+    assert shuffled_rows(fetch) < 2.3 * survivors < survivors + dataset.raw("reviews").count()
 
 
 def test_corpus_needs_one_scan_of_reviews_when_users_and_businesses_are_small(spark, data_dir):
