@@ -4,8 +4,7 @@ A table of bounded size is broadcast and searched with Arrow inside the tasks, w
 A table of any size is joined.
 """
 
-import zlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +18,12 @@ from plaudit.operators.joins import key_sample, lookup
 
 @dataclass(frozen=True)
 class WordUses:
-    """Every use of a word in some texts, in order: its place among the distinct `words` and its text's number."""
+    """Every use of a word in `count` texts, in order: its place among the distinct `words` and its text's number."""
 
     words: pa.Array
     codes: np.ndarray
     texts: np.ndarray
+    count: int
 
     @classmethod
     def of(cls, texts: pa.Array) -> "WordUses":
@@ -31,11 +31,18 @@ class WordUses:
         is_word = pc.not_equal(pieces.values, "")
         encoded = pieces.values.filter(is_word).dictionary_encode()
         numbers = pc.list_parent_indices(pieces).filter(is_word)
-        return cls(encoded.dictionary, np.asarray(encoded.indices, np.int64), np.asarray(numbers, np.int64))
+        return cls(encoded.dictionary, np.asarray(encoded.indices, np.int64), np.asarray(numbers, np.int64), len(texts))
 
-    def hashes(self) -> np.ndarray:
-        """For each of `words`, the same number as Spark's `crc32`."""
-        return np.array([zlib.crc32(word) for word in self.words.cast(pa.binary()).to_pylist()], np.int64)
+    def distinct(self) -> "WordUses":
+        """Only the first use of each word in each text."""
+        firsts = np.sort(np.unique(self.texts * len(self.words) + self.codes, return_index=True)[1])
+        return replace(self, codes=self.codes[firsts], texts=self.texts[firsts])
+
+    def by_text(self, kept: np.ndarray) -> pa.ListArray:
+        """The codes of each text, less those of the `words` that are not `kept`."""
+        chosen = kept[self.codes]
+        offsets = np.searchsorted(self.texts[chosen], np.arange(self.count + 1))
+        return pa.ListArray.from_arrays(offsets, self.codes[chosen])
 
 
 def word_positions(texts: pa.Array, words: pa.Array) -> pa.ListArray:

@@ -6,17 +6,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from plaudit.operators.encoding import MAX_LENGTH
-from plaudit.operators.lexicon import join_words, word_positions
-from plaudit.runtime.batches import to_matrix, to_sequences
+from plaudit.operators.lexicon import WordUses
+from plaudit.operators.word_vectors import WordVectors
+from plaudit.runtime.batches import to_sequences
 
 WINDOW = 5
-# 200 MB of floats: half a million words of 100 dimensions.
-BROADCAST_VALUES = 50_000_000
 
 # Takes a matrix of vectors and the rows of one text's words in it.
 Pool = Callable[[np.ndarray, np.ndarray], tuple]
@@ -25,7 +21,7 @@ Pool = Callable[[np.ndarray, np.ndarray], tuple]
 def document_vectors(documents: DataFrame, vectors: DataFrame, dimensions: int, text: str = "review") -> DataFrame:
     """Add `matched_words` and the `mean_vector` and `max_vector` over them; null where no word matches."""
     schema = "matched_words int, mean_vector array<double>, max_vector array<double>"
-    return _pool(documents, text, vectors, dimensions, _mean_and_max, schema)
+    return WordVectors.of(vectors, dimensions).apply(documents, text, partial(_each_text, _mean_and_max), schema)
 
 
 def window_features(
@@ -40,8 +36,13 @@ def window_features(
 
     As in a training set, a sequence is its last `max_length` words, after zeros if it is too short.
     """
-    pool = partial(_strongest_window, window=window, max_length=max_length)
-    return _pool(documents, text, vectors, dimensions, pool, "window_count int, features array<double>")
+    pool = partial(_each_text, partial(_strongest_window, window=window, max_length=max_length))
+    return WordVectors.of(vectors, dimensions).apply(documents, text, pool, "window_count int, features array<double>")
+
+
+def _each_text(pool: Pool, uses: WordUses, known: np.ndarray, matrix: np.ndarray) -> list[pa.Array]:
+    pooled = (pool(matrix, rows) for rows in to_sequences(uses.by_text(known)))
+    return [pa.array(column) for column in zip(*pooled, strict=True)]
 
 
 def _mean_and_max(matrix: np.ndarray, rows: np.ndarray) -> tuple:
@@ -58,30 +59,3 @@ def _strongest_window(matrix: np.ndarray, rows: np.ndarray, window: int, max_len
     sequence[len(sequence) - len(rows) :] = matrix[rows]
     count = len(sequence) - window + 1
     return count, sum(sequence[offset : offset + count] for offset in range(window)).max(axis=0) / window
-
-
-def _pool(documents: DataFrame, text: str, vectors: DataFrame, dimensions: int, pool: Pool, ddl: str) -> DataFrame:
-    schema = StructType.fromDDL(ddl)
-    arrow_type = to_arrow_type(schema)
-    most_words = BROADCAST_VALUES // dimensions
-    table = vectors.select("word", "vector").limit(most_words + 1).toArrow()
-
-    if table.num_rows > most_words:
-
-        @F.arrow_udf(schema)
-        def pool_vectors(sequences: pa.Array) -> pa.Array:
-            matrices = (to_matrix(sequence.values, dimensions) for sequence in sequences)
-            return pa.array([pool(matrix, np.arange(len(matrix))) for matrix in matrices], arrow_type)
-
-        joined = join_words(documents, text, vectors, "vector", "_vectors")
-        return joined.withColumn("_pooled", pool_vectors("_vectors")).select(*documents.columns, "_pooled.*")
-
-    context = documents.sparkSession.sparkContext
-    shared = context.broadcast((table["word"].combine_chunks(), to_matrix(table["vector"], dimensions)))
-
-    @F.arrow_udf(schema)
-    def pool_texts(texts: pa.Array) -> pa.Array:
-        words, matrix = shared.value
-        return pa.array([pool(matrix, rows) for rows in to_sequences(word_positions(texts, words))], arrow_type)
-
-    return documents.withColumn("_pooled", pool_texts(text)).select(*documents.columns, "_pooled.*")

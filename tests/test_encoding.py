@@ -5,9 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from plaudit.operators import encoding, pooling
+from plaudit.operators import encoding, pooling, word_vectors
 from plaudit.plans import training_data, vectors
-from tests.support import assert_same_rows, frame, physical_plan, tuples
+from tests.support import assert_same_rows, frame, physical_plan, shuffled_bytes, tuples
 
 
 def word_ids(reviews):
@@ -28,7 +28,7 @@ def assert_encoded(rows, corpus):
 def either_way(request, monkeypatch):
     if request.param == "joined":
         monkeypatch.setattr(encoding, "BROADCAST_WORDS", 1)
-        monkeypatch.setattr(pooling, "BROADCAST_VALUES", 1000)
+        monkeypatch.setattr(word_vectors, "BROADCAST_VALUES", 1000)
     return request.param
 
 
@@ -83,6 +83,17 @@ def test_document_vectors(spark, odd_dir, odd_corpus, odd_vectors, either_way):
             assert row.mean_vector is None and row.max_vector is None
 
 
+def test_only_the_vectors_of_rare_words_are_shuffled(spark, monkeypatch, no_broadcasts):
+    random = np.random.default_rng(0)
+    table = [(f"w{number}", vector) for number, vector in enumerate(random.normal(size=(400, 100)).tolist())]
+    uses = random.zipf(1.6, (500, 40)) % 400
+    documents = frame(spark, "review string", [(" ".join(f"w{number}" for number in text),) for text in uses])
+    monkeypatch.setattr(word_vectors, "BROADCAST_VALUES", 200 * 100)
+    pooled = pooling.document_vectors(documents, frame(spark, "word string, vector array<float>", table), 100)
+    assert [row.matched_words for row in pooled.collect()] == [40] * 500
+    assert 0 < shuffled_bytes(pooled) < 0.1 * uses.size * 400
+
+
 def test_window_features(spark, odd_dir, odd_corpus, odd_vectors, either_way):
     rows = {row.review_id: row for row in vectors.window_features(spark, odd_dir).collect()}
     assert len(rows) == len(odd_corpus)
