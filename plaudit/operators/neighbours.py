@@ -10,8 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ MIN_TILE_SIDE, MAX_TILE_SIDE = 256, 16_384
 ROWS_PER_PRODUCT = 512
 MAX_CELLS = 16_384
 WORDS_PER_CENTRE = 128
+CENTRE_STEPS = 3
 CALIBRATION_WORDS = 400
 MATCHES = pa.schema({"word": pa.string(), "neighbour": pa.string(), "cosine": pa.float64()})
 
@@ -45,34 +47,44 @@ def approximate_nearest_words(
     """
     words = _with_direction(vectors)
     count = words.count()
-    if count <= CALIBRATION_WORDS:
-        return _exact_search(words, words, count, k)
 
     def sample(purpose: str, size: int) -> DataFrame:
-        return words.where(uniform(seed, purpose, "word") < size / count)
+        return words.where(uniform(seed, purpose, "word") * count < size)
 
-    cells = min(MAX_CELLS, math.isqrt(count))
+    cells = min(MAX_CELLS, max(1, math.isqrt(count)))
     centres = _fit_centres(sample("centres", cells * WORDS_PER_CENTRE), cells, seed)
-    homes = words.withColumn("cell", F.get(_closest_cells(centres, 1), 0))
 
     probes = sample("calibration", CALIBRATION_WORDS)
+    truth = _exact_search(probes, words, count, k, CALIBRATION_WORDS).select("word", "neighbour")
     cells_needed = (
-        _exact_search(probes, words, count, k, CALIBRATION_WORDS)
+        truth.join(words.withColumnRenamed("word", "neighbour"), "neighbour")
+        .select("word", F.get(_closest_cells(centres, 1), 0).alias("cell"))
         .join(probes.select("word", _closest_cells(centres, cells).alias("cells")), "word")
-        .join(homes.select(F.col("word").alias("neighbour"), "cell"), "neighbour")
         .agg(F.percentile_approx(F.array_position("cells", F.col("cell")), recall))
         .first()[0]
     )
 
-    queries = words.withColumn("cell", F.explode(_closest_cells(centres, cells_needed)))
+    placed = materialise(words.withColumn("cells", _closest_cells(centres, cells_needed or 1)), "cells")
+    homes = placed.withColumn("cell", F.get("cells", 0))
+    queries = placed.withColumn("cell", F.explode("cells"))
     sizes = _cell_sizes(queries, homes)
     return _search(queries.join(sizes, "cell"), homes.join(sizes, "cell"), count, k)
 
 
 def _fit_centres(words: DataFrame, cells: int, seed: int) -> Broadcast:
-    points = words.select(array_to_vector("vector").alias("features"))
-    model = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=5, seed=seed).fit(points)
-    return words.sparkSession.sparkContext.broadcast(_unit(np.array(model.clusterCenters())))
+    """Spherical k-means from seeded words, so that the cells do not depend on how the words are partitioned."""
+    context = words.sparkSession.sparkContext
+    first = words.orderBy(uniform(seed, "first centres", "word")).limit(cells).toArrow()["vector"]
+    centres = _unit(np.array(first.to_pylist(), ndmin=2))
+    total = vector_to_array(Summarizer.sum(F.col("direction"))).alias("total")
+    points = words.withColumn("point", array_to_vector("vector"))
+    points = Normalizer(inputCol="point", outputCol="direction").transform(points)
+    for _ in range(CENTRE_STEPS):
+        cell = F.get(_closest_cells(context.broadcast(centres), 1), 0)
+        sums = points.withColumn("cell", cell).groupBy("cell").agg(total)
+        sums = sums.where(F.exists("total", lambda value: value != 0)).toArrow()
+        centres[sums["cell"].to_numpy()] = _unit(to_matrix(sums["total"], centres.shape[1]))
+    return context.broadcast(centres)
 
 
 def _closest_cells(centres: Broadcast, how_many: int) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plaudit.dataset import open_tables
 from plaudit.learning import skipgram
+from plaudit.learning.skipgram import SkipGram
 from plaudit.operators import encoding, neighbours, pooling
 from plaudit.operators.phrases import JOINER
 from plaudit.plans import phrases, training_data
@@ -47,15 +48,15 @@ def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooling.window_features(corpus, load_word_vectors(spark, data_dir), DIMENSIONS).drop("review")
 
 
-def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_word_vectors(spark: SparkSession, data_dir: str, settings: SkipGram = SkipGram()) -> DataFrame:
     """Learn skip-gram vectors for the words of the labelled corpus."""
-    return skipgram.train_word_vectors(open_tables(spark, data_dir).stored_corpus())
+    return skipgram.train_word_vectors(open_tables(spark, data_dir).stored_corpus(), settings=settings)
 
 
-def train_phrase_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_phrase_vectors(spark: SparkSession, data_dir: str, settings: SkipGram = SkipGram()) -> DataFrame:
     """Merge the corpus's two-word phrases, then learn vectors for words and phrases together."""
     merged = materialise(phrases.merge_phrases(spark, data_dir).select("merged"), "texts")
-    return skipgram.train_word_vectors(merged, "merged").select(
+    return skipgram.train_word_vectors(merged, "merged", settings).select(
         F.col("word").alias("token"), F.col("word").contains(JOINER).alias("is_phrase"), "occurrences", "vector"
     )
 
@@ -77,9 +78,9 @@ def approx_similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.approximate_nearest_words(_corpus_vectors(spark, data_dir))
 
 
-def learned_similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_similar_words(spark: SparkSession, data_dir: str, settings: SkipGram = SkipGram()) -> DataFrame:
     """List each word's ten nearest words by the vectors learned from the corpus, to see what they captured."""
-    return neighbours.approximate_nearest_words(train_word_vectors(spark, data_dir))
+    return neighbours.approximate_nearest_words(train_word_vectors(spark, data_dir, settings))
 
 
 def _corpus_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

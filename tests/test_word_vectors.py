@@ -1,12 +1,20 @@
 """Learned word vectors must put words with like contexts close together."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pytest
 
-from plaudit.learning.skipgram import SkipGram, train_word_vectors
+from plaudit.learning.skipgram import SkipGram, train_both_vectors, train_word_vectors
 from plaudit.plans import vectors
-from tests.support import expected, frame
+from tests.support import expected, frame, settings, tuples
+from tests.test_neighbours import assert_close, brute_force
+
+
+@pytest.fixture(scope="module")
+def learned(spark, data_dir):
+    return vectors.train_word_vectors(spark, data_dir).collect()
 
 
 def cosines(matrix):
@@ -35,9 +43,9 @@ def assert_learned(rows, texts):
     assert np.mean(closeness[np.arange(200), most_alike] > np.nanmedian(closeness, axis=1)) >= 0.85
 
 
-def test_word_vectors(spark, data_dir):
+def test_word_vectors(data_dir, learned):
     texts = [review.split() for review in expected("labelled_corpus", data_dir)["review"].to_pylist()]
-    assert_learned(vectors.train_word_vectors(spark, data_dir).collect(), texts)
+    assert_learned(learned, texts)
 
 
 def test_phrase_vectors(spark, data_dir):
@@ -53,7 +61,35 @@ def test_a_word_that_always_stands_alone_gets_a_vector(spark):
     assert np.isfinite(row.vector).all() and any(row.vector)
 
 
-def test_praise_lies_nearer_to_praise_than_to_complaint(spark, data_dir):
-    similar = vectors.learned_similar_words(spark, data_dir).where("word = 'superb'")
-    nearest = {row.neighbour for row in similar.collect()}
+def test_updates_lower_the_loss_tell_rare_contexts_apart_and_ignore_partitioning(spark):
+    # Each word of two families is seen only with that family's own 400 rare words.
+    pairs = [(f"{family}{n}", f"rare{family}{rare}") for family in "ab" for n in range(3) for rare in range(400)]
+    documents = frame(spark, "review string", [(" ".join(pair),) for pair in pairs])
+    options = SkipGram(dimensions=16, min_count=3, subsample=1, tile_pairs=1200)
+
+    def train(updates, partitions=3):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            rows = train_both_vectors(documents.repartition(partitions), settings=replace(options, updates=updates))
+            words, _, _, matrix = zip(*sorted(tuples(rows)), strict=True)
+        return {word: place for place, word in enumerate(words[::2])}, np.array(matrix[::2]), np.array(matrix[1::2])
+
+    def loss(ids, words, contexts):
+        counts = np.zeros((len(ids), len(ids)))
+        for one, other in pairs:
+            counts[ids[one], ids[other]] = counts[ids[other], ids[one]] = 1
+        noise, odds = counts.sum(axis=0) ** 0.75, words @ contexts.T - np.log(5)
+        negatives = 5 * np.outer(counts.sum(axis=1), noise / noise.sum())
+        return (counts * np.logaddexp(0, -odds) + negatives * np.logaddexp(0, odds)).sum()
+
+    untrained, once, (ids, words, contexts) = map(train, range(3))
+    assert 0.9 * loss(*untrained) > loss(*once) > loss(ids, words, contexts)
+    closeness = cosines(words)[ids["a0"]]
+    assert closeness[ids["a1"]] > closeness[ids["b0"]] + 0.3
+    np.testing.assert_allclose(train(2, partitions=1)[1], words, 0, 1e-5)
+
+
+def test_learned_neighbours_are_mostly_the_true_ones_and_praise_lies_near_praise(spark, data_dir, learned):
+    similar = vectors.learned_similar_words(spark, data_dir).collect()
+    assert_close(similar, brute_force((row.word, row.vector) for row in learned))
+    nearest = {row.neighbour for row in similar if row.word == "superb"}
     assert nearest & {"excellent", "incredible"} and not nearest & {"awful", "dreadful"}
