@@ -38,14 +38,21 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(args.rows, truncate=60)
 
 
+def _dialect(args: argparse.Namespace) -> Dialect:
+    return Dialect(dict(args.field), args.hash_review_ids, None, args.text_review_ids, args.date_format)
+
+
 def _open(spark: SparkSession, args: argparse.Namespace) -> Dataset:
     if args.names:
-        return open_dump(spark, args.data, args.names, Dialect(dict(args.field), args.hash_review_ids))
+        return open_dump(spark, args.data, args.names, _dialect(args))
     return open_tables(spark, args.data)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return all_jobs()[args.job](spark, args.data, **({"output": args.store} if args.store else {}))
+    job = all_jobs()[args.job]
+    options = {"output": args.store, "dialect": _dialect(args)}
+    taken = inspect.signature(job).parameters
+    return job(spark, args.data, **{name: value for name, value in options.items() if name in taken})
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -80,19 +87,23 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table instead of showing it")
     common.add_argument("--rows", type=int, default=20, help="rows to show")
 
-    source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("data", help="a folder of Parquet tables or, with --names, of JSON-lines files")
-    source.add_argument("--names", metavar="FOLDER", help="the birth-name files that go with JSON-lines files")
-    source.add_argument(
+    layout = argparse.ArgumentParser(add_help=False)
+    layout.add_argument(
         "--field", nargs=2, action="append", default=[], metavar=("COLUMN", "FIELD"), help="a JSON field's other name"
     )
-    source.add_argument("--hash-review-ids", action="store_true", help="for JSON reviews without an integer id")
+    layout.add_argument("--text-review-ids", action="store_true", help="for JSON reviews whose id is a string")
+    layout.add_argument("--hash-review-ids", action="store_true", help="for JSON reviews without any id")
+    layout.add_argument("--date-format", action="append", default=[], help="a format of JSON dates, like dd.MM.yyyy")
+
+    source = argparse.ArgumentParser(add_help=False, parents=[layout])
+    source.add_argument("data", help="a folder of Parquet tables or, with --names, of JSON-lines files")
+    source.add_argument("--names", metavar="FOLDER", help="the birth-name files that go with JSON-lines files")
 
     parser = argparse.ArgumentParser(prog="plaudit", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs")
 
-    run = commands.add_parser("run", parents=[common], help="run a job on a folder of Parquet tables")
+    run = commands.add_parser("run", parents=[common, layout], help="run a job on a folder of Parquet tables")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
     run.add_argument("data")
     run.add_argument("--store", metavar="FOLDER", help="where the job keeps its tables, model or checkpoint")

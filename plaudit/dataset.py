@@ -1,5 +1,6 @@
 """A review platform's tables, enriched and ready for analysis."""
 
+import logging
 from collections.abc import Callable
 from functools import cached_property
 
@@ -31,12 +32,15 @@ VIEWS = {
     "business": "businesses",
 }
 
+log = logging.getLogger(__name__)
+
 
 class Dataset:
     """Enriched tables and the main analyses over them. Tables are opened when first used.
 
     `raw` returns an input by name: `reviews`, `tips`, `users`, `businesses`, `births`, `country_states`,
-    `stop_words` or `dump_lines`. Use `open_tables` or `open_dump` rather than building one.
+    `stop_words` or `dump_lines`, and for a dump its `line_counts` by kind and status.
+    Use `open_tables` or `open_dump` rather than building one.
     """
 
     def __init__(self, spark: SparkSession, raw: Callable[[str], DataFrame]):
@@ -183,13 +187,15 @@ def open_dump(spark: SparkSession, data_folder: str, names_folder: str, dialect:
     """The data set in four JSON-lines files and a folder of name files, with all views published.
 
     The JSON is parsed once, here, and its good records are kept in scratch space for later queries.
-    Either folder may also be a Parquet table of its lines.
+    A missing file is an error, and rejected lines are logged. Either folder may also be a Parquet table of its lines.
     """
     births = read_name_files(spark, names_folder)
-    validated = dump.validate(spread(dump.read_dump(spark, data_folder, numbered=False)), dialect)
+    validated = dump.validate(spread(dump.read_dump(spark, data_folder, numbered=False, whole=True)), dialect)
     stored = materialise(validated.drop("line"), "dump", ["kind"])
-    tables = {name: dump.records(stored, kind, *dialect.extra_columns()) for kind, name in dump.TABLE_NAMES.items()}
-    tables["births"] = births
+    tables = {name: dump.records(stored, kind, *dialect.extra_columns(kind)) for kind, name in dump.TABLE_NAMES.items()}
+    tables |= {"births": births, "line_counts": dump.line_counts(stored)}
+    for kind, status, count in tables["line_counts"].where(F.col("status") != dump.OK).collect():
+        log.warning("%s: %d lines left out as %s", kind, count, status)
 
     def raw(name: str) -> DataFrame:
         if name == "dump_lines":

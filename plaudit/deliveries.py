@@ -29,8 +29,9 @@ class Delivery:
     label: str
 
     @classmethod
-    def of(cls, lines: DataFrame) -> "Delivery":
-        return cls(materialise(dump.validate(lines).drop("line"), "delivery", ["kind"]), dump.content_label(lines))
+    def of(cls, lines: DataFrame, dialect: dump.Dialect = dump.Dialect()) -> "Delivery":
+        validated = materialise(dump.validate(lines, dialect).drop("line"), "delivery", ["kind"])
+        return cls(validated, dump.content_label(lines))
 
     def latest(self, kind: str) -> DataFrame:
         """The last good record of each review, user or business."""
@@ -70,31 +71,42 @@ def _upsert(table: StoredTable, delivered: DataFrame, kind: str, label: str, pre
     return changes.upsert_outcomes(before, table.read_added(label), key, previous)
 
 
+def update_monthly_counts(table: StoredTable, delivery: Delivery, reviews_before: DataFrame) -> None:
+    """Update the months of (source, month_end, posts) that a delivery touches."""
+    if not table.has(delivery.label):
+        deltas = changes.monthly_count_changes(reviews_before, delivery.latest("review"), delivery.tips())
+        table.accumulate(deltas, delivery.label)
+
+
 def refresh_monthly_counts(table: StoredTable, delivery: Delivery, reviews_before: DataFrame) -> DataFrame:
-    """Update the months of (source, month_end, posts) that a delivery touches; returns all counts before and after."""
-    deltas = changes.monthly_count_changes(reviews_before, delivery.latest("review"), delivery.tips())
-    table.accumulate(deltas, delivery.label)
+    """`update_monthly_counts`, which returns all counts before and after."""
+    update_monthly_counts(table, delivery, reviews_before)
     before = table.read(before=delivery.label).withColumnRenamed("posts", "posts_before")
     return before.join(table.read().withColumnRenamed("posts", "posts_after"), table.key, "full").fillna(0)
 
 
-def refresh_corpus(table: StoredTable, delivery: Delivery, before: Dataset) -> DataFrame:
-    """Bring a stored labelled corpus up to date, and return the rows added, changed and removed.
+def update_corpus(table: StoredTable, delivery: Delivery, before: Dataset) -> None:
+    """Bring a stored labelled corpus up to date.
 
     Reviews compete for a place only with copies of their own text, so the corpus rules are applied again
     just to the texts that the delivery reaches.
     """
-    if not table.has(delivery.label):
-        after = delivery.applied_to(before)
-        digested = after.raw("reviews").withColumn("digest", computed_once(digest("text")))
-        affected = lookup(digested, "left_semi", digest=_texts_reached(delivery, before.raw("reviews")))
-        affected = materialise(affected.drop("digest"), "affected")
+    if table.has(delivery.label):
+        return
+    after = delivery.applied_to(before)
+    digested = after.raw("reviews").withColumn("digest", computed_once(digest("text")))
+    affected = lookup(digested, "left_semi", digest=_texts_reached(delivery, before.raw("reviews")))
+    affected = materialise(affected.drop("digest"), "affected")
+
+    ids = affected.select("review_id").unionByName(delivery.ids("review")).distinct()
+    old = table.read().join(ids, "review_id", "left_semi")
+    new = after.replacing(reviews=affected).labelled_corpus()
+    table.add(changes.differences(old, new, "review_id", DELETED), delivery.label)
 
-        ids = affected.select("review_id").unionByName(delivery.ids("review")).distinct()
-        old = table.read().join(ids, "review_id", "left_semi")
-        new = after.replacing(reviews=affected).labelled_corpus()
-        table.add(changes.differences(old, new, "review_id", DELETED), delivery.label)
 
+def refresh_corpus(table: StoredTable, delivery: Delivery, before: Dataset) -> DataFrame:
+    """`update_corpus`, which returns the rows added, changed and removed."""
+    update_corpus(table, delivery, before)
     written = table.read_added(delivery.label, with_deleted=True)
     existed = table.read(before=delivery.label).select("review_id", F.lit(True).alias("existed"))
     outcome = F.when(F.col(DELETED), "removed").when(F.col("existed"), "changed").otherwise("added")

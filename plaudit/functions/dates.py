@@ -1,17 +1,42 @@
 """Calendar days and months."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_DATE = r"\A(?!0000)\d{4}-\d\d(?:\z|-\d\d(?:\z|[ T]))"
-
-
-def parse_day(text: Column | str) -> Column:
-    """The day named by `yyyy-MM` (its first) or `yyyy-MM-dd`; null for anything else.
-
-    Whatever follows the day after a space or `T` is ignored, so no time zone can shift it.
+# The letters of a date format, and the digits that each stands for. Times are matched but not kept.
+FORMAT_FIELDS = {
+    "yyyy": r"(?<year>(?!0000)\d{4})",
+    "MM": r"(?<month>\d\d)",
+    "M": r"(?<month>\d\d?)",
+    "dd": r"(?<day>\d\d)",
+    "d": r"(?<day>\d\d?)",
+    **dict.fromkeys(("HH", "mm", "ss"), r"\d\d"),
+}
+
+
+def parse_day(text: Column | str, formats: Sequence[str] = ()) -> Column:
+    """The day named by `yyyy-MM` (its first) or `yyyy-MM-dd`, or else by one of `formats`; null for anything else.
+
+    Whatever follows `yyyy-MM-dd` after a space or `T` is ignored, so no time zone can shift it. Of `formats`, such as
+    `dd.MM.yyyy`, the first counts that matches the whole text and names a real day.
     """
-    return F.when(F.rlike(text, F.lit(ISO_DATE)), F.substring(text, 1, 10).try_cast("date"))
+    standard = F.when(F.rlike(text, F.lit(ISO_DATE)), F.substring(text, 1, 10).try_cast("date"))
+    return F.coalesce(standard, *(_formatted_day(text, layout) for layout in formats)) if formats else standard
+
+
+def _formatted_day(text: Column | str, layout: str) -> Column:
+    parts = [match[0] for match in re.finditer(r"([A-Za-z])\1*|.", layout)]
+    letters = [part for part in parts if part.isascii() and part.isalpha()]
+    named = sorted(part[0] for part in letters if part[0] in "Mdy")
+    if not set(letters) <= FORMAT_FIELDS.keys() or named not in (["M", "d", "y"], ["M", "y"]):
+        raise ValueError(f"a date format needs a year and a month, and has only {list(FORMAT_FIELDS)}: {layout!r}")
+    pattern = rf"\A{''.join(FORMAT_FIELDS.get(part) or re.escape(part) for part in parts)}\z"
+    standard = "${year}-${month}-" + ("${day}" if "d" in named else "1")
+    return F.when(F.rlike(text, F.lit(pattern)), F.regexp_replace(text, pattern, standard).try_cast("date"))
 
 
 def month_end(text: Column | str) -> Column:

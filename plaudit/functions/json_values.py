@@ -4,9 +4,15 @@ Spark's JSON reader coerces: it reads the number 7 into a string column and igno
 follows an object. These expressions use the VARIANT type instead, which keeps each value's own type.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plaudit.functions.json_members import members
+
+# A number with an exponent or with very many digits, which Spark's parser may round.
+ROUNDED_NUMBER = r"\d(?:[eE][+-]?\d++\s*+[,}]|\d{18})"
+
 
 def sealed_objects(line: Column | str) -> Column:
     """The line parsed as the start of an array of objects, each a map from field name to variant.
@@ -24,6 +30,25 @@ def only_object(sealed: Column | str, line: Column | str) -> Column:
     return F.when(complete, F.get(sealed, 0))
 
 
+def second_look(fields: Column, line: Column) -> Column:
+    """`fields`, but read again member by member where the line was refused or a number may have been rounded.
+
+    A nested value that is beyond Spark's parser is given as an empty one of its kind.
+    """
+
+    @F.arrow_udf("map<string, string>")
+    def split(lines: pa.Array) -> pa.Array:
+        found = [None if text is None else members(text) for text in lines.to_pylist()]
+        return pa.array(found, pa.map_(pa.string(), pa.string()))
+
+    def parsed(_: Column, text: Column) -> Column:
+        emptied = F.concat(F.substring(text, 1, 1), F.substring(text, -1, 1))
+        return F.coalesce(F.try_parse_json(text), F.try_parse_json(emptied))
+
+    doubtful = F.when(F.isnull(fields) | line.rlike(ROUNDED_NUMBER), F.make_valid_utf8(line))
+    return F.coalesce(F.transform_values(split(doubtful), parsed), fields)
+
+
 def _seal(line: Column | str) -> Column:
     return F.xxhash64(line).cast("string")
 
@@ -57,8 +82,9 @@ def as_integer(value: Column) -> Column:
 
 
 def as_whole_number(value: Column) -> Column:
-    """A JSON number within 64 bits whose fraction is zero, such as `5`, `5.0` or `5e0`; else null."""
+    """A JSON number within 64 bits whose fraction is zero, such as `5` or `5.0`; else null.
+
+    A `second_look` gives `5e0` that form too, so a double is never whole here.
+    """
     sql_type = F.schema_of_variant(value)
-    number = value.try_cast("double")
-    whole_double = (sql_type == "DOUBLE") & (number % 1 == 0) & (number < float(2**63))
-    return F.when((sql_type == "BIGINT") | sql_type.like("DECIMAL(%,0)") | whole_double, value.try_cast("bigint"))
+    return F.when((sql_type == "BIGINT") | sql_type.like("DECIMAL(%,0)"), value.try_cast("bigint"))

@@ -10,17 +10,15 @@ from plaudit.functions.names import MALE
 from plaudit.operators.quality import infer_fields
 from plaudit.runtime.scratch import new_folder
 from plaudit.runtime.sizing import spread
-from plaudit.sources.dump import LoadedDump, content_label, read_dump, validate, with_json_fields
+from plaudit.sources.dump import Dialect, import_dump, read_dump, with_json_fields
 from plaudit.sources.names import read_name_files
 from plaudit.sources.tables import lines_path
 
 
-def load_dump(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_dump(spark: SparkSession, data_dir: str, output: str | None = None, dialect: Dialect = Dialect()) -> DataFrame:
     """Sort a dump's JSON lines into typed tables and a quarantine, and account for every line."""
-    lines = read_dump(spark, lines_path(spark, data_dir, "dump_lines"))
-    loaded = LoadedDump(spark, output or new_folder(spark, "dump"))
-    loaded.load(validate(spread(lines)), content_label(lines))
-    return loaded.ledger()
+    path = lines_path(spark, data_dir, "dump_lines")
+    return import_dump(spark, path, output or new_folder(spark, "dump"), dialect).ledger()
 
 
 def infer_dump_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +26,9 @@ def infer_dump_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_fields(with_json_fields(spread(read_dump(spark, lines_path(spark, data_dir, "dump_lines")))))
 
 
-def open_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_dataset(spark: SparkSession, data_dir: str, dialect: Dialect = Dialect()) -> DataFrame:
     """Turn a raw dump and name files into five enriched views, and summarise what each view holds."""
-    open_dump(spark, lines_path(spark, data_dir, "dump_lines"), lines_path(spark, data_dir, "name_lines"))
+    open_dump(spark, lines_path(spark, data_dir, "dump_lines"), lines_path(spark, data_dir, "name_lines"), dialect)
 
     def span(month: str) -> list[Column]:
         return [F.min(month).alias("first_month"), F.max(month).alias("last_month")]

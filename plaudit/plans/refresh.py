@@ -1,59 +1,100 @@
 """Jobs that apply the data folder's dump to a stored result, which they first create if it isn't there.
 
-The folder's tables must be as they were just before that dump.
+The folder's tables are read only for that first build. What later deliveries need is stored beside the result, so
+one dump after another can be applied to the same `output`.
 """
 
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit import deliveries
-from plaudit.dataset import open_tables
+from plaudit.dataset import Dataset, open_tables
 from plaudit.operators.activity import monthly_counts
 from plaudit.operators.enrich import enrich_posts, stack_posts
 from plaudit.runtime.scratch import new_folder
 from plaudit.runtime.sizing import spread
-from plaudit.sources.dump import read_dump
+from plaudit.sources.dump import FIELDS, Dialect, read_dump
 from plaudit.sources.stored import StoredTable
 from plaudit.sources.tables import lines_path, read_table
+from plaudit.warehouse import StoredRecords, Warehouse
 
 
-def upsert_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upsert_reviews(
+    spark: SparkSession, data_dir: str, output: str | None = None, dialect: Dialect = Dialect()
+) -> DataFrame:
     """Merge delivered reviews into the stored, enriched reviews: insert new ones and replace edited ones."""
-    table = _stored(enrich_posts(read_table(spark, data_dir, "reviews").distinct()), output, "review_id")
-    return deliveries.upsert_reviews(table, _delivery(spark, data_dir, "review")).drop("day")
+    table = _stored(spark, output, lambda: enrich_posts(read_table(spark, data_dir, "reviews").distinct()), "review_id")
+    return deliveries.upsert_reviews(table, _delivery(spark, data_dir, dialect, "review")).drop("day")
 
 
-def upsert_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upsert_users(
+    spark: SparkSession, data_dir: str, output: str | None = None, dialect: Dialect = Dialect()
+) -> DataFrame:
     """Merge new and renamed users into the stored, enriched users, guessing their gender again."""
     dataset = open_tables(spark, data_dir)
-    table = _stored(dataset.users, output, "user_id")
-    merged = deliveries.upsert_users(table, _delivery(spark, data_dir, "user"), dataset.name_dictionary)
+    table = _stored(spark, output, lambda: dataset.users, "user_id")
+    merged = deliveries.upsert_users(table, _delivery(spark, data_dir, dialect, "user"), dataset.name_dictionary)
     return merged.drop("member_since", "name_key")
 
 
-def refresh_monthly_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def refresh_monthly_activity(
+    spark: SparkSession, data_dir: str, output: str | None = None, dialect: Dialect = Dialect()
+) -> DataFrame:
     """Bring stored monthly counts up to date with a delivery, late and re-dated posts included."""
     dataset = open_tables(spark, data_dir)
-    reviews = dataset.reviews.select("review_id", "month_end").distinct()
-    table = _stored(monthly_counts(stack_posts(reviews=reviews, tips=dataset.tips)), output, "source", "month_end")
-    return deliveries.refresh_monthly_counts(table, _delivery(spark, data_dir, "review", "tip"), dataset.raw("reviews"))
 
+    def starting_counts() -> DataFrame:
+        reviews = dataset.reviews.select("review_id", "month_end").distinct()
+        return monthly_counts(stack_posts(reviews=reviews, tips=dataset.tips))
+
+    table = _stored(spark, output, starting_counts, "source", "month_end")
+    delivery = _delivery(spark, data_dir, dialect, "review", "tip")
+    with _state_before(delivery, table, dataset, review=("review_id", "date")) as before:
+        return deliveries.refresh_monthly_counts(table, delivery, before.raw("reviews"))
 
-def refresh_labelled_corpus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+
+def refresh_labelled_corpus(
+    spark: SparkSession, data_dir: str, output: str | None = None, dialect: Dialect = Dialect()
+) -> DataFrame:
     """Update the stored corpus after a delivery changes reviews, users and businesses, and report the changes."""
-    dataset = open_tables(spark, data_dir)
-    table = _stored(dataset.labelled_corpus(), output, "review_id")
-    return deliveries.refresh_corpus(table, _delivery(spark, data_dir, "review", "user", "business"), dataset)
+    dataset, kinds = open_tables(spark, data_dir), ("review", "user", "business")
+    table = _stored(spark, output, dataset.labelled_corpus, "review_id")
+    delivery = _delivery(spark, data_dir, dialect, *kinds)
+    with _state_before(delivery, table, dataset, **{kind: FIELDS[kind] for kind in kinds}) as before:
+        return deliveries.refresh_corpus(table, delivery, before)
 
 
-def _stored(starting_rows: DataFrame, output: str | None, *key: str) -> StoredTable:
-    spark = starting_rows.sparkSession
+def refresh_warehouse(
+    spark: SparkSession, data_dir: str, output: str | None = None, dialect: Dialect = Dialect()
+) -> DataFrame:
+    """Apply a delivery to the stored tables, monthly counts and corpus together, and summarise them by month."""
+    warehouse = Warehouse(open_tables(spark, data_dir), output or new_folder(spark, "warehouse"))
+    warehouse.apply(_delivery(spark, data_dir, dialect, *FIELDS))
+    return warehouse.summary()
+
+
+def _stored(spark: SparkSession, output: str | None, starting_rows: Callable[[], DataFrame], *key: str) -> StoredTable:
     table = StoredTable(spark, output or new_folder(spark, "table"), key)
     if not table.exists():
-        table.replace(starting_rows)
+        table.replace(starting_rows())
     return table
 
 
-def _delivery(spark: SparkSession, data_dir: str, *kinds: str) -> deliveries.Delivery:
+@contextmanager
+def _state_before(
+    delivery: deliveries.Delivery, result: StoredTable, dataset: Dataset, **columns_by_kind: Sequence[str]
+) -> Iterator[Dataset]:
+    """The data set as the earlier deliveries to `result` left it. This one is recorded once `result` has it."""
+    records = StoredRecords(dataset.spark, f"{result.path}/state", **columns_by_kind)
+    records.start_from(dataset)
+    records.require_in_step(delivery, result)
+    yield records.within(dataset, delivery.label)
+    records.add(delivery)
+
+
+def _delivery(spark: SparkSession, data_dir: str, dialect: Dialect, *kinds: str) -> deliveries.Delivery:
     """The dump's lines of the kinds that can affect a result. The others are not even parsed."""
     lines = read_dump(spark, lines_path(spark, data_dir, "dump_lines"))
-    return deliveries.Delivery.of(spread(lines.where(lines["kind"].isin(*kinds))))
+    return deliveries.Delivery.of(spread(lines.where(lines["kind"].isin(*kinds))), dialect)

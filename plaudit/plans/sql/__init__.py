@@ -14,15 +14,20 @@ def has_expected_sql(name: str) -> bool:
 
 
 def expected_sql(name: str) -> str:
-    """One statement over the input tables, with the files that it draws on as common table expressions."""
+    """One statement over the input tables that gives a job's result."""
+    return with_named_parts(f"SELECT * FROM {name}")
+
+
+def with_named_parts(statement: str) -> str:
+    """A statement with the files that it draws on as common table expressions."""
     parts: dict[str, str] = {}
 
-    def include(part: str) -> None:
-        text = (files(__name__) / f"{part}.sql").read_text(encoding="utf-8")
+    def include(text: str) -> None:
         for used in SELECTED_FROM.findall(text):
             if used not in parts and has_expected_sql(used):
-                include(used)
-        parts[part] = text
+                include(definition := (files(__name__) / f"{used}.sql").read_text(encoding="utf-8"))
+                parts[used] = definition
 
-    include(name)
-    return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items()) + f"\nSELECT * FROM {name}"
+    include(statement)
+    definitions = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
+    return f"WITH {definitions}\nSELECT * FROM ({statement})"

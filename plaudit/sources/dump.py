@@ -1,6 +1,7 @@
 """Dumps: the four JSON-lines files in which the platform delivers its records."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -8,8 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.functions.arrays import computed_once
-from plaudit.functions.json_values import as_integer, as_string, as_whole_number, only_object, sealed_objects
+from plaudit.functions.dates import parse_day
+from plaudit.functions.json_values import (
+    as_integer,
+    as_string,
+    as_whole_number,
+    only_object,
+    sealed_objects,
+    second_look,
+)
 from plaudit.runtime import files
+from plaudit.runtime.sizing import spread
 from plaudit.sources.lines import read_lines
 from plaudit.sources.stored import StoredTable
 from plaudit.sources.tables import SCHEMAS, is_table
@@ -34,21 +44,28 @@ FIELDS = {
 }
 ID_FIELDS = {"review": "review_id", "user": "user_id", "business": "business_id"}
 TABLE_NAMES = {"review": "reviews", "tip": "tips", "user": "users", "business": "businesses"}
+DATE_FIELDS = ("date", "member_since")
 OK = "ok"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Dialect:
     """How a dump departs from the declared schemas.
 
-    `json_names` maps a column to its field where the dump names that otherwise. `hash_review_ids` is for
-    reviews without an integer id: each gets a 64-bit hash of its line instead. `extra_fields` maps undeclared
-    fields to SQL types; they are kept in a struct `extra`, as null where a record lacks them or they don't fit.
+    `json_names` maps a column to its field where the dump names that otherwise. With `text_review_ids`, a review's
+    id is a string, which is kept as `review_key`; with `hash_review_ids` it needs none at all. Its `review_id` is
+    then a 64-bit hash of that string or of its line. Dates in one of `date_formats` are rewritten as `yyyy-MM-dd`.
+    `extra_fields` maps undeclared fields to SQL types; they are kept in a struct `extra`, as null where a record
+    lacks them or they don't fit.
     """
 
     json_names: Mapping[str, str] | None = None
     hash_review_ids: bool = False
     extra_fields: Mapping[str, str] | None = None
+    text_review_ids: bool = False
+    date_formats: Sequence[str] = ()
 
     def value_of(self, column: str) -> Column:
         """A column's JSON value, for rows that have `json_fields`."""
@@ -56,23 +73,43 @@ class Dialect:
             return F.xxhash64("line").cast("variant")
         return F.try_element_at("json_fields", F.lit((self.json_names or {}).get(column, column)))
 
-    def extra_columns(self) -> dict[str, Column]:
+    def read(self, field: str, value: Column) -> Column:
+        """A declared field from its JSON value; null where that has the wrong type."""
+        if field == "review_id" and self.text_review_ids and not self.hash_review_ids:
+            return F.when(F.isnotnull(as_string(value)), F.xxhash64(as_string(value)))
+        return FIELD_READERS[field](value)
+
+    def in_standard_form(self, field: str) -> Column:
+        if field not in DATE_FIELDS or not self.date_formats:
+            return F.col(field)
+        foreign = F.when(F.isnull(parse_day(field)), parse_day(field, self.date_formats))
+        return F.coalesce(foreign.cast("string"), field)
+
+    def extra_columns(self, kind: str = "review") -> dict[str, Column]:
+        """What records of a kind have beyond their declared fields."""
         fields = [self.value_of(name).try_cast(type_).alias(name) for name, type_ in (self.extra_fields or {}).items()]
-        return {"extra": F.struct(*fields)} if fields else {}
+        columns = {"extra": F.struct(*fields)} if fields else {}
+        if self.text_review_ids and kind == "review":
+            columns["review_key"] = F.when(F.col("kind") == kind, as_string(self.value_of("review_id")))
+        return columns
 
 
-def read_dump(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+def read_dump(spark: SparkSession, path: str, numbered: bool = True, whole: bool = False) -> DataFrame:
     """(line_id, kind, line) from a dump's folder or from a Parquet table of its lines.
 
-    In a folder, a file's name ends in its kind and `.json`, as in `2018_review.json`. Callers with
-    no use for `line_id` can spare the work of numbering raw files.
+    In a folder, a file's name ends in its kind and `.json`, as in `2018_review.json`; it may also be a folder of
+    parts. A delivery may lack some kinds, but a `whole` data set must have a file of each. Callers with no use for
+    `line_id` can spare the work of numbering raw files.
     """
     if is_table(path):
         lines = spark.read.schema(SCHEMAS["dump_lines"]).parquet(path)
         return lines if numbered else lines.drop("line_id")
     found = files.require(spark, f"{path}/*{{{','.join(FIELDS)}}}.json", "JSON-lines files")
-    kind = F.regexp_extract("file_name", rf"({'|'.join(FIELDS)})\.json$", 1)
-    return read_lines(spark, found, numbered).withColumn("kind", kind).drop("file_name")
+    missing = [f"*{kind}.json" for kind in FIELDS if not any(name.endswith(f"{kind}.json") for name in found)]
+    if whole and missing:
+        raise FileNotFoundError(f"{path} has no file {', '.join(missing)}")
+    kind = F.regexp_extract("file_path", rf".*({'|'.join(FIELDS)})\.json(?:/|$)", 1)
+    return read_lines(spark, found, numbered).withColumn("kind", kind).drop("file_path", "file_name")
 
 
 def content_label(lines: DataFrame) -> str:
@@ -84,7 +121,8 @@ def content_label(lines: DataFrame) -> str:
 def with_json_fields(lines: DataFrame) -> DataFrame:
     """Add `json_fields`, a map from field name to variant; null unless the `line` is exactly one JSON object."""
     parsed = lines.withColumn("json_fields", computed_once(sealed_objects("line")))
-    return parsed.withColumn("json_fields", only_object("json_fields", "line"))
+    parsed = parsed.withColumn("json_fields", only_object("json_fields", "line"))
+    return parsed.withColumn("json_fields", computed_once(second_look(F.col("json_fields"), F.col("line"))))
 
 
 def validate(lines: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
@@ -104,7 +142,7 @@ def validate(lines: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     typed = (
         with_json_fields(lines)
         .withColumns({value: value_of(field) for field, value in raw.items()})
-        .withColumns({field: read(F.col(raw[field])) for field, read in FIELD_READERS.items()})
+        .withColumns({field: dialect.read(field, F.col(value)) for field, value in raw.items()})
     )
     unreadable = [F.isnull(field) & F.isnotnull(value) & ~F.is_variant_null(value) for field, value in raw.items()]
     without_id = [(kind == name) & F.isnull(field) for name, field in ID_FIELDS.items()]
@@ -120,7 +158,7 @@ def validate(lines: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     return typed.withColumn("status", status).select(
         *(column for column in lines.columns if column != "line"),
         "status",
-        *(F.when(ok, F.col(field)).alias(field) for field in FIELD_READERS),
+        *(F.when(ok, dialect.in_standard_form(field)).alias(field) for field in FIELD_READERS),
         *(F.when(ok, value).alias(name) for name, value in dialect.extra_columns().items()),
         F.when(~ok, F.col("line")).alias("line"),
     )
@@ -135,10 +173,17 @@ def records(validated: DataFrame, kind: str, *carried: str) -> DataFrame:
     return validated.where((F.col("kind") == kind) & (F.col("status") == OK)).select(*carried, *FIELDS[kind])
 
 
+def line_counts(validated: DataFrame) -> DataFrame:
+    """(kind, status, lines): how many lines of each file were accepted, and how many rejected for each reason."""
+    kind = F.when(F.col("kind").isin(*FIELDS), F.col("kind")).otherwise("other").alias("kind")
+    return validated.groupBy(kind, "status").agg(F.count("*").alias("lines")).orderBy("kind", "status")
+
+
 class LoadedDump:
     """A folder with one typed table per kind of record and a quarantine for bad lines."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, dialect: Dialect = Dialect()):
+        self.dialect = dialect
         self.tables = {kind: StoredTable(spark, f"{folder}/{name}") for kind, name in TABLE_NAMES.items()}
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
 
@@ -147,7 +192,7 @@ class LoadedDump:
         validated.persist()
         try:
             for kind, table in self.tables.items():
-                table.add(records(validated, kind, "line_id"), label)
+                table.add(records(validated, kind, "line_id", *self.dialect.extra_columns(kind)), label)
             bad_lines = validated.where(F.col("status") != OK).select("line_id", "kind", "status", "line")
             self.quarantine.add(bad_lines, label)
         finally:
@@ -159,4 +204,15 @@ class LoadedDump:
         for kind, table in self.tables.items():
             parts.append(table.read().withColumns({"kind": F.lit(kind), "status": F.lit(OK)}))
         lines = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        return lines.select("line_id", "kind", "status", *FIELD_READERS)
+        return lines.select("line_id", "kind", "status", *FIELD_READERS, *self.dialect.extra_columns())
+
+
+def import_dump(spark: SparkSession, path: str, folder: str, dialect: Dialect = Dialect()) -> LoadedDump:
+    """Load a whole data set's four files into typed tables in `folder`, and log what became of each file's lines."""
+    lines = read_dump(spark, path, whole=True)
+    loaded = LoadedDump(spark, folder, dialect)
+    loaded.load(validate(spread(lines), dialect), content_label(lines))
+    if log.isEnabledFor(logging.INFO):
+        for kind, status, count in line_counts(loaded.ledger()).collect():
+            log.info("%s: %d lines %s", kind, count, status)
+    return loaded

@@ -9,7 +9,7 @@ from plaudit.operators.ranking import number_runs
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], numbered: bool = False) -> DataFrame:
-    """(file_name, line) for every line of the files.
+    """(file_path, file_name, line) for every line of the files.
 
     `numbered` adds a `line_id` that follows the order of the files' paths and of the lines in each.
     That costs a copy of the lines in scratch space, but no shuffle.
@@ -19,4 +19,4 @@ def read_lines(spark: SparkSession, paths: Sequence[str], numbered: bool = False
     )
     if numbered:
         lines = number_runs(lines, ["file_path", "file_block_start"], "line_id")
-    return lines.drop("file_path", "file_block_start")
+    return lines.drop("file_block_start")

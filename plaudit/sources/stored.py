@@ -65,7 +65,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows, "full", "", partition_by)
+        self._commit(rows, "full", "", self.commits(), partition_by)
 
     def add(self, rows: DataFrame, label: str) -> None:
         """Store rows once per label. Only these rows are written, however large the table is.
@@ -74,12 +74,13 @@ class StoredTable:
         """
         if not re.fullmatch(r"\w+", label):
             raise ValueError(f"a label holds only letters, digits and underscores, not {label!r}")
-        if self.has(label):
+        commits = self.commits()
+        if any(commit.label == label for commit in commits):
             return
         if self.key and DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        self._commit(rows, "added", label)
-        if self.key and len(_in_force(self.commits())) > COMPACT_AFTER:
+        self._commit(rows, "added", label, commits)
+        if self.key and len(_in_force(commits)) >= COMPACT_AFTER:
             self.replace(self.read())
 
     def accumulate(self, deltas: DataFrame, label: str) -> None:
@@ -126,10 +127,10 @@ class StoredTable:
         schema = StructType.fromJson(layout["schema"])
         return self.spark.read.schema(schema).parquet(*(commit.path for commit in commits))
 
-    def _commit(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> None:
-        number = max((commit.number for commit in self.commits()), default=0) + 1
+    def _commit(self, rows: DataFrame, kind: str, label: str, earlier: list[Commit], by: Sequence[str] = ()) -> None:
+        number = max((commit.number for commit in earlier), default=0) + 1
         folder = f"{self.path}/{number:010d}-{kind}-{label}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*partition_by).parquet(folder)
+        rows.write.partitionBy(*by).parquet(folder)
         layout = {"key": self.key, "schema": rows.schema.jsonValue()}
         files.write_text(self.spark, f"{folder}/{LAYOUT_FILE}", json.dumps(layout))
         files.write_text(self.spark, f"{folder}/{MARKER}", "")

@@ -11,6 +11,7 @@ from plaudit.sources.lines import read_lines
 from plaudit.sources.tables import SCHEMAS, is_table
 
 DIMENSIONS = 100
+BYTE_ORDER_MARK = "\ufeff"
 DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
@@ -52,8 +53,16 @@ def export_word_vectors(vectors: DataFrame, folder: str) -> None:
 
     Floats are printed with enough digits to be read back exactly. An earlier export is never overwritten.
     """
-    vectors.select(F.concat_ws(" ", "word", F.col("vector").cast("array<string>"))).write.text(f"{folder}/vectors")
-    vectors.select(F.concat_ws(" ", "word", F.col("occurrences").cast("string"))).write.text(f"{folder}/vocabulary")
+    _write_lines(vectors, F.col("vector").cast("array<string>"), f"{folder}/vectors")
+    _write_lines(vectors, F.col("occurrences").cast("string"), f"{folder}/vocabulary")
+
+
+def _write_lines(rows: DataFrame, values: Column, path: str) -> None:
+    """One file per task. Readers drop a file's byte-order mark, so a first word that starts with one gets another."""
+    is_first = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    placed = rows.withColumn("_is_first", is_first)
+    mark = F.when(F.col("_is_first") & F.col("word").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
+    placed.select(F.concat(mark, F.concat_ws(" ", "word", values))).write.option("maxRecordsPerFile", 0).text(path)
 
 
 def read_export(spark: SparkSession, folder: str, dimensions: int = DIMENSIONS) -> DataFrame:

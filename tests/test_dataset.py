@@ -128,3 +128,8 @@ def test_unknown_arguments_are_refused(dataset):
         dataset.cohort_activity("Atlantis")
     with pytest.raises(ValueError, match="per"):
         dataset.gender_counts("tips", per="week")
+
+
+def test_rejected_lines_are_accounted_for(dataset):
+    accepted = [(kind, "ok", len(rows)) for kind, (_, rows) in FILES.items()]
+    assert_same_rows(dataset.raw("line_counts"), accepted + [(kind, "malformed", 1) for kind in FILES])

@@ -92,3 +92,18 @@ def test_draws_are_uniform_and_independent_between_purposes(spark):
     assert 0 <= low < 0.001 and 0.999 < high < 1
     assert mean == pytest.approx(0.5, abs=0.01)
     assert abs(correlation) < 0.03
+
+
+def test_listed_date_formats_are_tried_in_order_after_the_standard_ones(spark):
+    cases = {
+        "2016-02": date(2016, 2, 1),
+        "03/04/2016": date(2016, 3, 4),
+        "13/04/2016": date(2016, 4, 13),
+        "1.2.0001 23:59": date(1, 2, 1),
+        **dict.fromkeys(["30/02/2016", "01/01/0000", " 03/04/2016", "03/04/2016\n", "3/4/2016", "1x2x2016 00:00"]),
+        None: None,
+    }
+    days = dates.parse_day("text", ["MM/dd/yyyy", "dd/MM/yyyy", "d.M.yyyy HH:mm"])
+    assert dict(frame(spark, "text string", zip(cases)).select("text", days).collect()) == cases
+    with pytest.raises(ValueError, match="date format"):
+        dates.parse_day("text", ["dd MMM yyyy"])

@@ -1,10 +1,16 @@
 """Raw files, and where intermediate results go."""
 
+import json
+import logging
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from hypothesis import example, given
+from hypothesis import strategies as st
 
+from plaudit.functions.json_members import members
+from plaudit.operators.quality import infer_fields
 from plaudit.plans import ingest
 from plaudit.plans.vectors import load_word_vectors
 from plaudit.runtime import scratch
@@ -53,6 +59,64 @@ def test_exported_vectors_read_back_bit_for_bit(spark, tmp_path):
     assert sorted(tuples(read_export(spark, str(tmp_path), dimensions=50))) == sorted(rows)
 
 
+def test_a_word_may_start_with_a_byte_order_mark(spark, tmp_path):
+    rows = [("\ufeffgood", 1, [1.0]), ("good", 2, [2.0]), ("\ufeff", 3, [3.0])]
+    for number, partitions in enumerate((1, 3)):
+        vectors = frame(spark, "word string, occurrences bigint, vector array<float>", rows).coalesce(partitions)
+        export_word_vectors(vectors, f"{tmp_path}/{number}")
+        assert_same_rows(read_export(spark, f"{tmp_path}/{number}", dimensions=1), rows)
+
+
+def test_whole_numbers_are_told_by_their_digits(spark):
+    cases = {
+        "1e-400": None,
+        "4.0000000000000000001e0": None,
+        f"4.{'0' * 50}1": None,
+        "1e999999999999999999999": None,
+        "9007199254740993e0": 9007199254740993,
+        "-9.223372036854775808E+18": -(2**63),
+        f"4{'0' * 1200}e-1200": 4,
+        "0e99": 0,
+    }
+    lines = frame(spark, "kind string, line string", [("review", f'{{"review_id": 1, "stars": {n}}}') for n in cases])
+    wanted = [("wrong_type" if stars is None else "ok", stars) for stars in cases.values()]
+    assert tuples(dump.validate(lines).select("status", "stars")) == wanted
+
+
+def test_undeclared_fields_may_hold_any_json(spark):
+    values = {"double": "7" * 1200, "array": "[" * 1100 + "]" * 1100, "struct": '{"a": 1, "a": 2}', "cut": "[[1,]]"}
+    lines = [("tip", f'{{"{name}": {value}, "text": "kept"}}') for name, value in values.items()]
+    lines = frame(spark, "kind string, line string", lines)
+    assert tuples(dump.validate(lines).select("status", "text")) == [("ok", "kept")] * 3 + [("malformed", None)]
+    types = infer_fields(dump.with_json_fields(lines)).select("field_name", "field_type")
+    assert dict(tuples(types)) == {"double": "double", "array": "array", "struct": "struct", "text": "string"}
+
+
+@given(st.lists(st.sampled_from([*'{}[]:, ', '"a"', '"b":', '"c":1', "-1.5", "01", "null", '"\\x"']), max_size=8))
+@example(['"b":', "[", "{", '"c":1', "}", ",", "[", "]", "]", ",", '"c":1'])
+def test_the_second_look_accepts_what_another_parser_does(parts):
+    line = f"{{{''.join(parts)}}}"
+    try:
+        wanted = json.loads(line) if len(json.loads(line)) == len(json.loads(line, object_pairs_hook=list)) else None
+    except ValueError:
+        wanted = None
+    found = members(line)
+    assert (None if found is None else {name: json.loads(text) for name, text in found}) == wanted
+
+
+def test_a_whole_data_set_in_a_foreign_layout(spark, tmp_path, caplog):
+    (tmp_path / "review.json").write_text('{"review_id": "r1", "when": "13/04/2016"}\n{"review_id": 2}')
+    dialect = dump.Dialect({"date": "when"}, text_review_ids=True, date_formats=["MM/dd/yyyy", "dd/MM/yyyy"])
+    for kind in ("tip", "user", "business"):
+        with pytest.raises(FileNotFoundError, match=f"{kind}.json"):
+            dump.import_dump(spark, str(tmp_path), str(tmp_path / "tables"), dialect)
+        (tmp_path / f"{kind}.json").touch()
+    with caplog.at_level(logging.INFO, "plaudit"):
+        loaded = dump.import_dump(spark, str(tmp_path), str(tmp_path / "tables"), dialect)
+    assert tuples(loaded.tables["review"].read().select("review_key", "date")) == [("r1", "2016-04-13")]
+    assert caplog.messages == ["review: 1 lines ok", "review: 1 lines wrong_type"]
+
+
 def test_the_first_status_that_applies_is_given(spark):
     # Lines damaged on purpose for the test.
     cases = [
@@ -94,7 +158,7 @@ def test_a_dump_loads_once_into_typed_tables(spark, tmp_path):
 
 def test_jobs_take_raw_files_in_place_of_tables_of_lines(spark, tmp_path):
     raw = {"dump/user.json": '{"user_id": "u", "name": "Bo"}', "names/a.txt": "Bo,M,1", "vectors.txt": "a" + " 1" * 100}
-    for name, content in raw.items():
+    for name, content in (raw | {f"dump/{kind}.json": "" for kind in ("review", "tip", "business")}).items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(content)
     assert ("users", 1, None, None, None, 1) in tuples(ingest.open_dataset(spark, str(tmp_path)))

@@ -1,18 +1,20 @@
 """Stored tables and the deliveries that change them."""
 
 import json
+import shutil
 from datetime import date
 
 import pytest
 
-from plaudit import deliveries, open_tables
+from plaudit import Dialect, deliveries, open_tables
 from plaudit.operators.activity import monthly_counts
 from plaudit.operators.enrich import enrich_posts, stack_posts
 from plaudit.plans import corpus, refresh
 from plaudit.sources import stored
 from plaudit.sources.stored import DELETED, StoredTable
 from plaudit.sources.tables import SCHEMAS, read_table
-from tests.support import assert_same_rows, expected, frame, physical_plan, stop_before_commit, tuples
+from plaudit.warehouse import Warehouse
+from tests.support import assert_same_rows, expected, frame, physical_plan, stop_before_commit, tuples, write_table
 
 
 @pytest.fixture
@@ -114,3 +116,51 @@ def test_deliveries_in_sequence_with_the_first_sent_again(spark, tmp_path):
         deliveries.refresh_monthly_counts(counts, sent, reviews.read(before=sent.label))
     assert_same_rows(reviews.read().select("review_id", "date"), [(0, "0001-01-01"), (1, "2016-02")])
     assert_same_rows(counts.read().drop("source"), [(date(1, 1, 31), 1), (date(2016, 2, 29), 1)])
+
+
+@pytest.fixture
+def send(spark, odd_dir, tmp_path):
+    """Runs a job on one output with another dump each time. The tables hold one review, by a woman, in January."""
+    folder = shutil.copytree(odd_dir, tmp_path / "tables")
+    write_table(folder / "reviews.parquet", "reviews", [(1, "u0", "b0", "2016-01-05", 5, "Fine!")] * 2)
+    write_table(folder / "tips.parquet", "tips", [])
+
+    def run(job, *records):
+        lines = [(number, kind, json.dumps(record)) for number, (kind, record) in enumerate(records)]
+        write_table(folder / "dump_lines.parquet", "dump_lines", lines)
+        return job(spark, str(folder), str(tmp_path / "stored"), Dialect({"date": "when"}))
+
+    return run
+
+
+def review(review_id, when, user="u0"):
+    return "review", {"review_id": review_id, "user_id": user, "business_id": "b0", "when": when, "text": "Fine!"}
+
+
+def test_a_review_moved_twice_leaves_no_count_behind(spark, send, tmp_path):
+    with stop_before_commit("state/reviews/0000000002"), pytest.raises(InterruptedError):
+        send(refresh.refresh_monthly_activity, review(1, "2016-02"))
+    with pytest.raises(RuntimeError, match="unfinished"):
+        send(refresh.refresh_monthly_activity, review(1, "2016-03"))
+    for month in ("2016-02", "2016-03", "2016-02"):
+        send(refresh.refresh_monthly_activity, review(1, month))
+    counts = StoredTable(spark, str(tmp_path / "stored"), ["source", "month_end"])
+    assert tuples(counts.read()) == [("reviews", date(2016, 3, 31), 1)]
+
+
+def test_a_copy_from_one_delivery_takes_the_place_that_the_next_one_frees(send):
+    assert send(refresh.refresh_labelled_corpus, review(2, "2016-02", user="u2")).isEmpty()
+    changes = send(refresh.refresh_labelled_corpus, ("user", {"user_id": "u0", "name": "..."}))
+    assert_same_rows(changes, [(1, "removed", "fine", 0, 5), (2, "added", "fine", 1, None)])
+
+
+def test_a_warehouse_equals_a_fresh_build_after_deliveries_and_a_stop(spark, odd_dir, send, tmp_path):
+    first = review(2, "never", user="u2"), ("tip", {"when": "2016-01"})
+    with stop_before_commit("corpus/0000000002"), pytest.raises(InterruptedError):
+        send(refresh.refresh_warehouse, *first)
+    for records in (first, [review(1, "2016-03", user="nobody")], first):
+        summary = send(refresh.refresh_warehouse, *records)
+    assert_same_rows(summary, [("2016-01", 0, 1, 0, 0, 0), ("2016-03", 1, 0, 0, 0, 0), ("undated", 1, 0, 1, 1, 1)])
+    warehouse = Warehouse(open_tables(spark, odd_dir), str(tmp_path / "stored"))
+    assert_same_rows(warehouse.corpus.read(), warehouse.dataset().labelled_corpus())
+    assert_same_rows(warehouse.counts.read(), warehouse.dataset().monthly_activity())
