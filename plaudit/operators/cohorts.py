@@ -50,19 +50,6 @@ def cohort_activity(posts: DataFrame, places: DataFrame, authors: DataFrame | No
     return with_share(credited.groupBy(*by, "month_end").agg(F.sum("posts").alias("posts")), by)
 
 
-def cohort_gains(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The `posts` that each cohort's months gain when `arrivals` join `history`; both are monthly `user_counts`.
-
-    New posts count for all of their author's cohorts, and earlier posts for the cohorts just joined.
-    """
-    earlier = history.join(arrivals.select("user_id"), "user_id", "left_semi")
-    rows = earlier.withColumn("is_new", F.lit(False)).unionByName(arrivals.withColumn("is_new", F.lit(True)))
-    now = _per_user(F.collect_set("post_country"))
-    before = _per_user(F.collect_set(F.when(~F.col("is_new"), F.col("post_country"))))
-    credited = _credit(rows, F.when(F.col("is_new"), now).otherwise(F.array_except(now, before)))
-    return credited.groupBy("source", "country", "month_end").agg(F.sum("posts").alias("posts"))
-
-
 def cohort_members(posts: DataFrame, places: DataFrame) -> DataFrame:
     """(source, country, user_id) with the user's `local_posts` and `all_posts`."""
     members = user_counts(posts, places).select(

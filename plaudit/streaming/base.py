@@ -62,6 +62,12 @@ class StreamJob(ABC):
     def inbox(self, name: str) -> str:
         return f"{self.folder}/inbox/{name}"
 
+    def arrived(self, name: str) -> DataFrame:
+        """What an inbox holds so far, from which a job that is starting can tell the hot keys."""
+        if not files.matching(self.spark, f"{self.inbox(name)}/*"):
+            return self.spark.createDataFrame([], SCHEMAS[name])
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.inbox(name), recursiveFileLookup=True)
+
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job, with the arguments of `DataStreamWriter.trigger`."""
         cores = self.spark.sparkContext.defaultParallelism

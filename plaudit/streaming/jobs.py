@@ -1,7 +1,7 @@
 """The streaming jobs.
 
-Deduplication by id and running aggregates are kept in Spark's state store. Work that joins users or
-businesses is done batch by batch with the batch operators, which can split hot keys.
+What a job must remember of earlier rows is kept in Spark's state store, so a batch costs what it carries. The tables
+that do not stream are prepared once, when a job is created.
 """
 
 from pyspark.sql import DataFrame
@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from plaudit.dataset import HOME_COUNTRY, Dataset
 from plaudit.functions.text import digest, normalise
 from plaudit.learning.classifier import RatingModel
-from plaudit.operators import activity, cohorts, corpus, enrich, terms
-from plaudit.operators.joins import narrowed_to
+from plaudit.operators import activity, enrich, terms
+from plaudit.operators.joins import lookup
 from plaudit.operators.series import with_share
+from plaudit.runtime.scratch import materialise
 from plaudit.sources import dump
 from plaudit.streaming.base import StreamJob
-from plaudit.streaming.repeats import first_arrivals
+from plaudit.streaming.members import cohort_gains
+from plaudit.streaming.repeats import first_arrivals, first_bulky_arrivals
 
 
 class DumpIngest(StreamJob):
@@ -23,9 +25,9 @@ class DumpIngest(StreamJob):
 
     inputs = ("dump_lines",)
 
-    def __init__(self, dataset: Dataset, folder: str):
+    def __init__(self, dataset: Dataset, folder: str, dialect: dump.Dialect = dump.Dialect()):
         super().__init__(dataset, folder)
-        self.loaded = dump.LoadedDump(self.spark, folder)
+        self.loaded = dump.LoadedDump(self.spark, folder, dialect)
 
     def deliver_dump(self, path: str) -> None:
         """Put a folder of JSON-lines files into the inbox, unless the same dump is already there."""
@@ -33,7 +35,7 @@ class DumpIngest(StreamJob):
         self.deliver("dump_lines", lines, dump.content_label(lines))
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        return dump.validate(lines)
+        return dump.validate(lines, self.loaded.dialect)
 
     def store(self, batch: DataFrame, label: str) -> None:
         self.loaded.load(batch, label)
@@ -71,7 +73,7 @@ class DailyGenderCounts(StreamJob):
 
     def __init__(self, dataset: Dataset, folder: str):
         super().__init__(dataset, folder)
-        self.authors = dataset.authors
+        self.authors = materialise(dataset.authors, "authors")
         self.counts = self.table("counts", "source", "day")
 
     def prepare(self, reviews: DataFrame, tips: DataFrame) -> DataFrame:
@@ -86,26 +88,22 @@ class DailyGenderCounts(StreamJob):
 
 
 class CohortActivity(StreamJob):
-    """Keeps each country cohort's monthly reviews. Counts per user are kept too, for those who join later."""
+    """Keeps each country cohort's monthly reviews. Counts per user are state, for those who join later."""
 
     inputs = ("reviews",)
+    keeps_state = True
 
     def __init__(self, dataset: Dataset, folder: str):
         super().__init__(dataset, folder)
-        self.places = dataset.places()
-        self.user_months = self.table("user_months")
+        self.places = materialise(dataset.places(), "places")
         self.series = self.table("series", "country", "month_end")
 
     def prepare(self, reviews: DataFrame) -> DataFrame:
-        posts = enrich.enrich_posts(enrich.stack_posts(reviews=reviews))
-        return posts.select("source", "user_id", "business_id", "month_end")
+        posts = enrich.enrich_posts(reviews).select("user_id", "business_id", "month_end")
+        return cohort_gains(lookup(posts, "left", key_source=self.arrived("reviews"), business_id=self.places))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.user_months.add(cohorts.user_counts(batch, self.places, "month_end"), label)
-        arrivals = self.user_months.read_added(label)
-        has_history = self.user_months.exists(before=label)
-        history = self.user_months.read(before=label) if has_history else arrivals.limit(0)
-        self.series.accumulate(cohorts.cohort_gains(history, arrivals).drop("source"), label)
+        self.series.accumulate(batch.groupBy(self.series.key).agg(F.sum("posts").alias("posts")), label)
 
     def result(self) -> DataFrame:
         return with_share(self.series.read(), ["country"])
@@ -115,24 +113,25 @@ class GrowingCorpus(StreamJob):
     """Appends each raw text to a country's corpus the first time that an eligible review brings it."""
 
     inputs = ("reviews",)
+    keeps_state = True
 
     def __init__(self, dataset: Dataset, folder: str, country: str = HOME_COUNTRY):
         super().__init__(dataset, folder)
-        self.authors = dataset.authors
-        self.places = dataset.places(country)
+        self.authors = materialise(dataset.authors, "authors")
+        self.places = materialise(dataset.places(country), "places")
         self.corpus = self.table("corpus")
 
+    def prepare(self, reviews: DataFrame) -> DataFrame:
+        written = reviews.where(F.isnotnull("text"))
+        eligible = lookup(written, key_source=self.arrived("reviews"), business_id=self.places, user_id=self.authors)
+        rows = eligible.select(digest("text").alias("digest"), "text", "review_id", "gender", "stars")
+        return first_bulky_arrivals(rows, "digest")
+
     def store(self, batch: DataFrame, label: str) -> None:
-        rows = corpus.surviving_reviews(batch, self.authors, self.places).withColumn("digest", digest("text"))
-        if self.corpus.exists():
-            arrivals = batch.select(digest("text").alias("digest"))
-            known = narrowed_to(self.corpus.read().select("digest"), arrivals, "digest")
-            rows = rows.join(known, "digest", "left_anti")
-        review = normalise("text").alias("review")
-        self.corpus.add(rows.select("digest", "text", review, "review_id", "gender", "stars"), label)
+        self.corpus.add(batch.select("text", normalise("text").alias("review"), "review_id", "gender", "stars"), label)
 
     def result(self) -> DataFrame:
-        return self.corpus.read().drop("digest")
+        return self.corpus.read()
 
 
 class TipCloud(StreamJob):
@@ -177,11 +176,11 @@ class ReviewScores(StreamJob):
         self.predictions = self.table("predictions")
 
     def prepare(self, reviews: DataFrame) -> DataFrame:
-        scored = self.model.score(reviews).select("review_id", "stars", "probabilities", "predicted_stars")
-        return first_arrivals(scored, "review_id")
+        written = reviews.where(F.isnotnull("text")).select("review_id", "stars", "text")
+        return first_bulky_arrivals(written, "review_id")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.predictions.add(batch, label)
+        self.predictions.add(self.model.score(batch).drop("text"), label)
 
     def result(self) -> DataFrame:
         return self.predictions.read()

@@ -1,5 +1,9 @@
 """Dropping rows that a stream delivers more than once."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,3 +23,14 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
         .where("_is_new")
         .select(stream.columns)
     )
+
+
+def first_bulky_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """`first_arrivals` for rows with texts: only keys are kept as state, and tasks drop their own repeats first."""
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch[key].dictionary_encode(null_encoding="encode").indices
+            yield batch.take(np.unique(codes, return_index=True)[1])
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])

@@ -1,5 +1,6 @@
 """Streaming jobs across batches, restarts and stops in the middle of a batch."""
 
+import shutil
 import uuid
 from datetime import date
 from pathlib import Path
@@ -7,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from plaudit import open_tables
+from plaudit import Dialect, open_tables
 from plaudit.learning.classifier import RatingModel
 from plaudit.plans import streams
 from plaudit.sources.tables import SCHEMAS, read_table
@@ -87,8 +88,8 @@ def test_ingest_finishes_a_batch_that_reached_only_some_tables(dataset, tmp_path
 
 
 def test_raw_files_sent_twice_are_ingested_once(dataset, tmp_path):
-    (tmp_path / "tip.json").write_text('{"text": "new"}\n\n')
-    job = jobs.DumpIngest(dataset, str(tmp_path / "job"))
+    (tmp_path / "tip.json").write_text('{"body": "new"}\n\n')
+    job = jobs.DumpIngest(dataset, str(tmp_path / "job"), Dialect({"text": "body"}))
     for _ in range(2):
         job.deliver_dump(str(tmp_path))
     job.catch_up()
@@ -108,6 +109,24 @@ def test_a_running_job_picks_up_new_files(dataset, tmp_path):
     assert_same_rows(job.result(), [("First!", "first", 9, 0, 5), ("first", "first", 2, 0, 5)])
 
 
+@pytest.mark.parametrize("kind", [jobs.DailyGenderCounts, jobs.CohortActivity, jobs.GrowingCorpus])
+def test_a_later_batch_reads_neither_earlier_rows_nor_the_static_tables(spark, odd_dir, tmp_path, kind):
+    tables = shutil.copytree(odd_dir, tmp_path / "tables")
+    job = kind(open_tables(spark, str(tables)), str(tmp_path / "job"))
+    deliver(job, reviews=[review(1)])
+    first = tuples(job.result())
+
+    # Every Parquet file but the running totals is made unreadable on purpose while the second batch runs.
+    paths = [path for path in tmp_path.rglob("*.parquet") if not {"counts", "series"} & {*path.parts}]
+    contents = {path: path.read_bytes() for path in paths}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    deliver(job, reviews=[review(2, business="b3"), review(3, user="u2"), review(4, text="other")])
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert job.result().count() == len(first) + 1
+
+
 def test_a_backfill_that_stopped_can_be_run_again(spark, odd_dir, tmp_path):
     with stop_before_commit("batch_1"), pytest.raises(StreamingQueryException):
         streams.stream_monthly_activity(spark, odd_dir, str(tmp_path))
