@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from plaudit.functions.arrays import computed_once
 from plaudit.llm.components import connected_components
 from plaudit.llm.selection import keep_winners, text_hash
-from plaudit.llm.shingles import SHINGLES_PER_BUCKET, hot_shingles, shared_tokens, with_set_keys
+from plaudit.llm.shingles import ShingledCorpus
 from plaudit.operators.joins import lookup, narrowed_to
 from plaudit.runtime.scratch import materialise
 
@@ -23,12 +23,14 @@ from plaudit.runtime.scratch import materialise
 class JoinSettings:
     """Documents link if their sets of `width`-word shingles have a Jaccard similarity of at least `threshold`.
 
-    The other two settings bound the work of a task and change no result.
+    The other settings bound the work of a task and change no result. Shingles found in `hot_documents` are not
+    counted but broadcast; by default there can be four of them to a bucket at the most.
     """
 
     width: int = 5
     threshold: float = 0.8
-    shingles_per_bucket: int = SHINGLES_PER_BUCKET
+    shingles_per_bucket: int = 4_000_000
+    hot_documents: int = 1_000_000
     groups_per_tile: int = 512
 
     def __post_init__(self):
@@ -65,27 +67,17 @@ class PrefixIndex:
         A text with fewer words than a shingle is one shingle, and a null or wordless text links with nothing. Every
         row is a document, even if its `doc_id` is repeated or null. Other columns are ignored.
         """
-        width, per_bucket = settings.width, settings.shingles_per_bucket
-        hot = hot_shingles(docs, width, per_bucket)
-        described = with_set_keys(docs.select("doc_id", "text", text_hash()), width, hot)
-        documents = materialise(described.drop("text"), "sets")
-        shingles = documents.agg(F.sum("size")).first()[0] or 0
-
-        own = documents.groupBy("key").agg(*(F.first(name).alias(name) for name in ("size", "tokens")))
-        parts = own.unionByName(shared_tokens(docs, width, hot, shingles, per_bucket), allowMissingColumns=True)
-        whole = F.flatten(F.collect_list("tokens")).alias("tokens")
-        sets = parts.repartition("key").groupBy("key").agg(F.max("size").alias("size"), whole)
+        rows = docs.select("doc_id", "text", text_hash())
+        corpus = ShingledCorpus.of(rows, settings.width, settings.shingles_per_bucket, settings.hot_documents)
         # A set's own shingles are its rarest, so they use up the start of its prefix, and often all of it.
-        prefix_size = F.array_size("tokens") - settings.least_overlap(F.col("size")) + 1
-        prefix = F.slice("tokens", 1, prefix_size.cast("int"))
-        sets = sets.where((F.col("size") > 0) & (prefix_size > 0)).withColumn("tokens", F.sort_array("tokens"))
-        group = F.unhex(F.md5(F.concat_ws(",", "size", prefix.cast("array<string>"))))
-        members = sets.withColumns({"member": F.monotonically_increasing_id(), "prefix": prefix, "group": group})
-        members = materialise(members, "members")
-
-        alike = (F.first(name).alias(name) for name in ("size", "prefix"))
-        groups = materialise(members.groupBy("group").agg(F.min("member").alias("leader"), *alike), "groups")
-        return cls(documents, members, groups, settings)
+        least = settings.least_overlap(F.col("size"))
+        prefix = F.slice("tokens", 1, (F.array_size("tokens") - least + 1).cast("int"))
+        # Should two groups get the same number, their members are merely verified against each other's partners.
+        identity = {"member": F.monotonically_increasing_id(), "prefix": prefix, "group": F.xxhash64("size", prefix)}
+        members = materialise(corpus.sets_sharing(least).withColumns(identity), "members")
+        groups = members.groupBy("group", "size", "prefix").agg(F.min("member").alias("leader"))
+        documents = corpus.documents.select("doc_id", "text_hash", "key", "size")
+        return cls(documents, members, materialise(groups, "groups"), settings)
 
     def pairs(self) -> DataFrame:
         """Every link between different sets: `doc_id`, `other_id` and `similarity`.
@@ -135,13 +127,14 @@ class PrefixIndex:
     def _first_documents(self, linked: DataFrame | None = None) -> DataFrame:
         """The `first` document of each non-empty set, or an earlier one that `linked` names for its key."""
         ranks = self.documents.where("size > 0").select("key", _rank().alias("first"))
-        return (ranks if linked is None else ranks.unionByName(linked)).groupBy("key").agg(F.min("first").alias("first"))
+        ranks = ranks if linked is None else ranks.unionByName(linked)
+        return ranks.groupBy("key").agg(F.min("first").alias("first"))
 
     def _named_members(self) -> DataFrame:
         return self.members.select("key", "member").join(self._first_documents(), "key")
 
     def _placed(self, firsts: DataFrame) -> DataFrame:
-        placed = lookup(self.documents.drop("tokens"), "left", key=firsts)
+        placed = lookup(self.documents, "left", key=firsts)
         return placed.withColumns({"n_shingles": F.col("size"), "first": F.coalesce("first", _rank())})
 
     def _postings(self, groups: DataFrame) -> DataFrame:
@@ -157,23 +150,21 @@ class PrefixIndex:
         centrality = F.struct((F.col("size") - F.col("reach")).alias("rarer"), "leader", "size", "reach")
         pivots = postings.groupBy("token").agg(F.min(centrality).alias("pivot"))
         possible = self.settings.reached(F.least("reach", "pivot.reach"), F.col("size"), F.col("pivot.size"))
-        met = lookup(postings, token=pivots).where(possible).select("group", F.col("pivot.leader").alias("a")).distinct()
+        met = lookup(postings, token=pivots).where(possible).select("group", F.col("pivot.leader").alias("a"))
         members = self.members.select("group", F.col("member").alias("b"))
-        return lookup(members, group=met).where("a != b").select("a", "b")
+        return lookup(members, group=met.distinct()).where("a != b").select("a", "b")
 
     def _pairs_apart(self, roots: DataFrame) -> DataFrame:
         """All pairs of members that pass the filters and lie in different components."""
         cells = _with_components(self.members.select("member", "group"), roots)
-        cell = F.concat("group", F.col("component").cast("string").cast("binary"))
-        cells = materialise(cells.withColumn("cell", cell), "cells")
+        cells = materialise(cells.withColumn("cell", F.xxhash64("group", "component")), "cells")
         postings = self._postings(cells.drop("member").distinct().join(self.groups.drop("leader"), "group"))
         postings = postings.drop("group")
 
         # The groups of a token's largest component are settled: they need not meet each other.
         by_component = postings.groupBy("token", "component").count().groupBy("token")
-        lists = by_component.agg(
-            F.count("*").alias("components"), F.sum("count").alias("count"), F.max_by("component", "count").alias("main")
-        )
+        main = F.max_by("component", "count").alias("main")
+        lists = by_component.agg(F.count("*").alias("components"), F.sum("count").alias("count"), main)
         lists = materialise(lists.where("components > 1").drop("components"), "lists")
         postings = lookup(postings, key_source=self._postings(self.groups), token=lists)
         postings = postings.withColumn("settled", F.col("component") == F.col("main"))

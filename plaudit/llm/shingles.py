@@ -7,26 +7,29 @@ in all sets and that sort from rare to common. Shingles are known by their hashe
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from plaudit.llm.texts import annotate, offsets_of, owners_of, run_sums, split_words, to_binary, to_bytes
 from plaudit.runtime.batches import portions
+from plaudit.runtime.scratch import materialise
 
-SHINGLES_PER_BUCKET = 2_000_000
-# A shingle is hot if it would fill this part of a bucket; it then has about so many uses in the sample.
-HOT_SHARE, HOT_SAMPLE_USES = 0.25, 50
+# A shingle that is just hot has about so many uses in the sample.
+HOT_SAMPLE_USES = 50
 # A hash travels as its low bytes; its bucket stands for the high ones.
-SENT_BYTES, KEY_BYTES = 6, 16
-# A token is its frequency class, its bucket and its number there.
-CLASS_SHIFT, BUCKET_SHIFT, HOT_CLASS = 56, 28, 127
+SENT_BYTES = 6
+# A token is its frequency class, its number within its bucket, and that bucket. Only the first two travel.
+NUMBER_BITS, BUCKET_BITS, HOT_CLASS = 25, 32, 63
 # The odd multiplier of Fibonacci hashing.
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+PARCELS = "bucket int, tags binary, counts binary, items binary"
 
 
 class ShingleSets(NamedTuple):
@@ -36,8 +39,9 @@ class ShingleSets(NamedTuple):
     sizes: np.ndarray
 
     def keys(self) -> np.ndarray:
+        """Each set's digest as two numbers."""
         digests = b"".join(map(xxhash.xxh3_128_digest, np.split(self.hashes, offsets_of(self.sizes)[1:-1])))
-        return np.frombuffer(digests, np.uint8).reshape(-1, KEY_BYTES)
+        return np.frombuffer(digests, "<i8").reshape(-1, 2)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
@@ -68,13 +72,12 @@ def _sets_by_portion(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[
     return (shingle_sets(texts, width) for batch in batches for texts in portions(batch["text"]))
 
 
-def hot_shingles(docs: DataFrame, width: int, per_bucket: int) -> np.ndarray:
-    """The sorted hashes of shingles that would overload their bucket: a few for each bucket at the most.
+def hot_shingles(docs: DataFrame, width: int, least: int) -> np.ndarray:
+    """The sorted hashes of the shingles in at `least` so many documents, which would overload their bucket.
 
     They stay with their documents and count as the commonest. A sample is enough to find them, since calling a
     shingle hot changes no result.
     """
-    least = HOT_SHARE * per_bucket
     if docs.count() < least:
         return np.empty(0, np.uint64)
 
@@ -95,77 +98,130 @@ def _places_in(hot: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return (found := hot[places] == hashes), places[found]
 
 
-def with_set_keys(docs: DataFrame, width: int, hot: np.ndarray) -> DataFrame:
-    """Add the `key` and the `size` of each document's set, and the `tokens` of its hot shingles."""
-
-    def describe(texts: pa.Array) -> list:
-        sets = shingle_sets(texts, width)
-        is_hot, places = _places_in(hot, sets.hashes)
-        tokens = pa.ListArray.from_arrays(offsets_of(run_sums(is_hot, sets.sizes)), places | HOT_CLASS << CLASS_SHIFT)
-        return [to_binary(sets.keys(), np.ones(len(texts), int)), sets.sizes, tokens]
-
-    return annotate(docs, "text", describe, "key binary, size bigint, tokens array<bigint>")
-
-
-def shared_tokens(docs: DataFrame, width: int, hot: np.ndarray, shingles: int, per_bucket: int) -> DataFrame:
-    """A set's `key` and the `tokens` of shingles that another set has too, in one row from each bucket."""
-    buckets = max(math.ceil(shingles / per_bucket), docs.sparkSession.sparkContext.defaultParallelism)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sets in _sets_by_portion(batches, width):
-            yield _parcels(sets, hot, buckets)
-
-    parcels = docs.select("text").mapInArrow(send, "bucket bigint, keys binary, counts binary, hashes binary")
-    return parcels.groupBy("bucket").applyInArrow(_count_bucket, "key binary, tokens array<bigint>")
-
-
-def _first_of_each(keys: np.ndarray) -> np.ndarray:
-    numbers = to_binary(keys, np.ones(len(keys), int)).dictionary_encode().indices.to_numpy()
-    return np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
-
-
-def _parcels(sets: ShingleSets, hot: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row for each bucket, with the sets that have shingles for it, how many, and those shingles."""
-    keys, owners = sets.keys(), owners_of(sets.sizes)
-    sent = _first_of_each(keys)[owners] & ~_places_in(hot, sets.hashes)[0]
-    hashes, owners = sets.hashes[sent], owners[sent]
-    places = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.min_scalar_type(buckets))
-    order = places.argsort(kind="stable")
-    runs, counts = np.unique(places[order].astype(np.int64) << 32 | owners[order], return_counts=True)
-    filled, set_counts = np.unique(runs >> 32, return_counts=True)
-    low_bytes = hashes[order].astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES]
+@dataclass(frozen=True)
+class ShingledCorpus:
+    """`documents` is stored, with the `key` and the `size` of each row's set and the `tokens` of its hot shingles."""
+
+    texts: DataFrame
+    documents: DataFrame
+    width: int
+    hot: np.ndarray
+    per_bucket: int
+
+    @classmethod
+    def of(cls, docs: DataFrame, width: int, per_bucket: int, hot_documents: int) -> "ShingledCorpus":
+        """Columns other than `text` are carried into `documents`."""
+        hot = hot_shingles(docs, width, hot_documents)
+
+        def describe(texts: pa.Array) -> list:
+            sets = shingle_sets(texts, width)
+            keys, (is_hot, places) = sets.keys(), _places_in(hot, sets.hashes)
+            tokens = places | HOT_CLASS << NUMBER_BITS + BUCKET_BITS
+            tokens = pa.ListArray.from_arrays(offsets_of(run_sums(is_hot, sets.sizes)), tokens)
+            return [to_binary(keys, np.ones(len(keys), int)), *keys.T.copy(), sets.sizes, tokens]
+
+        columns = "key binary, tag bigint, spare_tag bigint, size bigint, tokens array<bigint>"
+        documents = materialise(annotate(docs, "text", describe, columns).drop("text"), "sets")
+        return cls(docs.select("text"), documents, width, hot, per_bucket)
+
+    def sets_sharing(self, least: Column) -> DataFrame:
+        """The `key`, `size` and sorted `tokens` of each distinct set that shares at `least` so many shingles.
+
+        Shingles go to buckets by their hash, under the tag of their set, and tokens come back to buckets by that tag.
+        Both travel in parcels, with one row for all that a task has for a bucket.
+        """
+        width, hot = self.width, self.hot
+        shingles, retagged = self._census()
+        buckets = max(math.ceil(shingles / self.per_bucket), self.texts.sparkSession.sparkContext.defaultParallelism)
+
+        def by_bucket(rows: DataFrame) -> GroupedData:
+            return rows.repartitionById(buckets, "bucket").groupBy("bucket")
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_shingle_parcels(sets, hot, retagged, buckets) for sets in _sets_by_portion(batches, width))
+
+        sent = by_bucket(self.texts.mapInArrow(send, PARCELS))
+        returned = sent.applyInArrow(lambda parcels: _token_parcels(parcels, buckets), f"{PARCELS}, sender int")
+        tag = F.when(F.col("spare_tag").isin(retagged), F.col("spare_tag")).otherwise(F.col("tag"))
+        sets = self.documents.where("size > 0").select("key", tag.alias("tag"), "size", "tokens").distinct()
+        sets = sets.withColumns({"bucket": F.pmod("tag", F.lit(buckets)).cast("int"), "least": least})
+        assembled = by_bucket(sets).cogroup(by_bucket(returned))
+        return assembled.applyInArrow(_assemble, "key binary, size bigint, tokens array<bigint>")
+
+    def _census(self) -> tuple[int, list[int]]:
+        """The number of shingles, and the spare tags that must be used because another set has the same tag.
+
+        A tag is half of a key. Two are equal once among some six billion sets.
+        """
+        clashing = F.slice(F.sort_array(F.collect_set("spare_tag")), 2, 2**16).alias("clashing")
+        by_tag = self.documents.groupBy("tag").agg(F.sum("size").alias("shingles"), clashing)
+        return by_tag.agg(F.zeroifnull(F.sum("shingles")), F.flatten(F.collect_set("clashing"))).first()
+
+
+def _first_of_each(values: np.ndarray) -> np.ndarray:
+    first = np.zeros(len(values), bool)
+    first[np.unique(values, return_index=True)[1]] = True
+    return first
+
+
+def _packed(items: np.ndarray, owners: np.ndarray, tags: np.ndarray, destinations: np.ndarray) -> pa.RecordBatch:
+    """A row for each destination, with the tags of the sets that have items for it, how many, and those items."""
+    order = destinations.astype(np.min_scalar_type(destinations.max(initial=0))).argsort(kind="stable")
+    runs = destinations[order].astype(np.int64) << 32 | owners[order]
+    firsts = np.flatnonzero(np.diff(runs, prepend=-1))
+    runs, counts = runs[firsts], np.diff(firsts, append=len(runs))
+    buckets, set_counts = np.unique(runs >> 32, return_counts=True)
     return pa.record_batch(
         {
-            "bucket": filled,
-            "keys": to_binary(keys[runs & (2**32 - 1)], set_counts),
+            "bucket": buckets.astype(np.int32),
+            "tags": to_binary(tags[runs & (2**32 - 1)], set_counts),
             "counts": to_binary(counts.astype("<u4"), set_counts),
-            "hashes": to_binary(np.ascontiguousarray(low_bytes), run_sums(counts, set_counts)),
+            "items": to_binary(items.take(order, axis=0), run_sums(counts, set_counts)),
         }
     )
 
 
-def _count_bucket(parcels: pa.Table) -> pa.Table:
-    keys, counts, low_bytes = (to_bytes(parcels[name].combine_chunks())[0] for name in ("keys", "counts", "hashes"))
-    keys, counts = keys.reshape(-1, KEY_BYTES), counts.view("<u4")
+def _unpacked(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    tags, counts, items = (to_bytes(parcels[name].combine_chunks())[0] for name in ("tags", "counts", "items"))
+    return tags.view("<i8"), counts.view("<u4"), items
+
+
+def _shingle_parcels(sets: ShingleSets, hot: np.ndarray, retagged: list[int], buckets: int) -> pa.RecordBatch:
+    tags, spare_tags = sets.keys().T
+    tags, owners = np.where(np.isin(spare_tags, retagged), spare_tags, tags), owners_of(sets.sizes)
+    sent = _first_of_each(tags)[owners] & ~_places_in(hot, sets.hashes)[0]
+    hashes = sets.hashes[sent].astype("<u8", copy=False)
+    low_bytes = hashes.view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES]
+    return _packed(low_bytes, owners[sent], tags, (hashes >> 32) * np.uint64(buckets) >> 32)
+
+
+def _token_parcels(parcels: pa.Table, buckets: int) -> pa.Table:
+    """Count a bucket's shingles over distinct sets, and answer for those that are used more than once."""
+    tags, counts, low_bytes = _unpacked(parcels)
+    first = _first_of_each(tags)
     hashes = np.pad(low_bytes.reshape(-1, SENT_BYTES), ((0, 0), (0, 8 - SENT_BYTES))).view("<i8").ravel()
-    first = _first_of_each(keys)
-    keys, hashes, counts = keys[first], hashes[first.repeat(counts)], counts[first]
-
-    order = hashes.argsort()
-    hashes = hashes[order]
-    repeats = hashes[1:] == hashes[:-1]
-    is_shared = np.append(repeats, False) | np.append(False, repeats)
-    uses = np.unique(hashes[is_shared], return_counts=True)[1]
-    rarity = np.minimum(2 * np.log2(uses), HOT_CLASS - 1).astype(np.int64)
-    numbers = rarity << CLASS_SHIFT | parcels["bucket"][0].as_py() << BUCKET_SHIFT | np.arange(len(uses))
-
-    tokens = np.zeros(len(hashes), np.int64)
-    tokens[order[is_shared]] = numbers.repeat(uses)
-    sizes = run_sums(tokens > 0, counts)
-    keys, sizes = keys[sizes > 0], sizes[sizes > 0]
-    return pa.table(
-        {
-            "key": to_binary(keys, np.ones(len(keys), int)),
-            "tokens": pa.ListArray.from_arrays(offsets_of(sizes), tokens[tokens > 0]),
-        }
-    )
+    tags, hashes, counts = tags[first], hashes[first.repeat(counts)], counts[first]
+
+    ordered = np.sort(hashes)
+    shared, repeats = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
+    classes = np.minimum(2 * np.log2(repeats + 1), HOT_CLASS - 1).astype(np.int64)
+    numbers = pc.index_in(hashes, pa.array(shared))
+    tokens = (classes << NUMBER_BITS | np.arange(len(shared))).astype("<u4")[numbers.drop_null().to_numpy()]
+    owners = owners_of(run_sums(np.asarray(numbers.is_valid()), counts))
+    answers = pa.table(_packed(tokens, owners, tags, (tags % buckets)[owners]))
+    return answers.append_column("sender", pa.repeat(parcels["bucket"][0], len(answers)))
+
+
+def _assemble(sets: pa.Table, parcels: pa.Table) -> pa.Table:
+    tags, counts, items = _unpacked(parcels)
+    rows = pc.index_in(tags, sets["tag"]).to_numpy()
+    hot_counts = pc.list_value_length(sets["tokens"]).to_numpy()
+    sizes = np.bincount(rows, counts, len(sets)).astype(np.int64) + hot_counts
+    enough = sizes >= sets["least"].to_numpy()
+
+    senders = parcels["sender"].to_numpy().repeat(pc.binary_length(parcels["items"]).to_numpy() // 4)
+    tokens = np.append(items.view("<u4").astype(np.int64) << BUCKET_BITS | senders, pc.list_flatten(sets["tokens"]))
+    owners = np.append(rows.repeat(counts), owners_of(hot_counts))
+    tokens, owners = tokens[enough[owners]], owners[enough[owners]]
+    lists = pa.ListArray.from_arrays(offsets_of(sizes[enough]), tokens[np.lexsort((tokens, owners))])
+    return sets.select(["key", "size"]).filter(enough).append_column("tokens", lists)
