@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.llm.exact_dedup import drop_exact_copies
 from plaudit.llm.jaccard_join import drop_near_copies
-from plaudit.llm.jobs import SOURCE_WEIGHTS, quality_labels, sequence_layout
+from plaudit.llm.jobs import SEQUENCE_TOKENS, SOURCE_WEIGHTS, quality_labels, token_pieces
 from plaudit.llm.mixing import cyclic_weights, mix_sources
+from plaudit.llm.packing import pack_pieces
 from plaudit.llm.quality_classifier import describe, fit_quality_model
 from plaudit.runtime.scratch import materialise
 from plaudit.runtime.sizing import spread
@@ -39,8 +40,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeats included, in sequences of at most 1024; one row per piece."""
-    return sequence_layout(spread(docs))
+    """Place the tokens of every row, repeats included, in sequences of at most 1024.
+
+    The result has a row for each piece of a document, with its ids; `assemble_sequences` makes one per sequence.
+    """
+    return pack_pieces(token_pieces(spread(docs)), SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -7,8 +7,8 @@ winners. Every other group is known to be small, so an ordinary shuffle by diges
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plaudit.llm.selection import keep_winners, text_hash
-from plaudit.llm.texts import text_or_empty
+from plaudit.llm.columns import text_hash, text_or_empty
+from plaudit.llm.selection import keep_winners
 from plaudit.runtime.scratch import materialise
 from plaudit.runtime.sizing import shuffle_partitions
 

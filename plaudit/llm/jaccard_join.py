@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.arrays import computed_once
+from plaudit.llm.columns import text_hash
 from plaudit.llm.components import connected_components
-from plaudit.llm.selection import keep_winners, text_hash
+from plaudit.llm.selection import keep_winners
 from plaudit.llm.shingles import ShingledCorpus
 from plaudit.operators.joins import lookup, narrowed_to
 from plaudit.runtime.scratch import materialise

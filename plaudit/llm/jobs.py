@@ -36,10 +36,10 @@ def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "labels")).where(~held_out(4, 2))
 
 
-def sequence_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum in place of its ids."""
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The documents cut to fit training sequences, with each piece's token `ids` and their checksum."""
     pieces = cut_pieces(docs, BytePairEncoder.from_file(), SEQUENCE_TOKENS, END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,4 +98,4 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into as few sequences of 1024 tokens as linear grouping finds."""
-    return sequence_layout(_read(spark, data_dir, "documents"))
+    return pack_pieces(token_pieces(_read(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)

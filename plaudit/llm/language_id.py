@@ -23,7 +23,7 @@ from plaudit.operators.ranking import top_per_group
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 # A byte takes nine bits of an n-gram's code, which leaves 0 free to mark the end of a text.
-SYMBOL_BITS = 9
+SYMBOL_BITS, SYMBOL_MASK = 9, 2**9 - 1
 BLOCK_TEXTS, BLOCK_NGRAMS = 64, 2**14
 
 
@@ -61,7 +61,8 @@ def ngram_sets(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     rows, codes = [], []
     for length in range(order, 0, -1):
         keys = keys[np.diff(keys, prepend=-1) != 0]
-        whole = keys[(keys & (2**SYMBOL_BITS - 1) > 0) & (keys >> SYMBOL_BITS * (length - 1) & (2**SYMBOL_BITS - 1) > 0)]
+        first, last = (keys >> SYMBOL_BITS * (length - 1)) & SYMBOL_MASK, keys & SYMBOL_MASK
+        whole = keys[(first > 0) & (last > 0)]
         rows.append(whole >> SYMBOL_BITS * length)
         codes.append(whole & (2 ** (SYMBOL_BITS * length) - 1))
         keys = keys >> SYMBOL_BITS

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.functions.draws import DEFAULT_SEED, uniform
-from plaudit.llm.selection import group_key
-from plaudit.llm.texts import SYMBOL, WORD, count_matches, text_or_empty
+from plaudit.llm.columns import SYMBOL, WORD, count_matches, group_key, text_or_empty
 from plaudit.operators.joins import lookup
 from plaudit.runtime.scratch import materialise
 

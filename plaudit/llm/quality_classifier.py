@@ -24,6 +24,7 @@ from plaudit.runtime.scratch import materialise
 SCORE_EDGES = np.linspace(-0.5, 1.5, 1001)
 # A statistic that hardly varies among the labelled documents is not magnified beyond this deviation.
 LEAST_DEVIATION = 0.05
+VERDICT = "score double, predicted int"
 
 
 @dataclass(frozen=True)
@@ -69,11 +70,11 @@ class QualityModel:
 
         Only `text` is read, and a null text is scored as an empty one.
         """
-        return annotate(docs, "text", lambda texts: self._judge(text_statistics(texts)), "score double, predicted int")
+        return annotate(docs, "text", lambda texts: self._judge(text_statistics(texts)), VERDICT)
 
     def score_described(self, described: DataFrame) -> DataFrame:
         """Like `score`, for the result of `describe`, without reading the texts again."""
-        return annotate(described, "statistics", lambda rows: self._judge(to_matrix(rows)), "score double, predicted int")
+        return annotate(described, "statistics", lambda rows: self._judge(to_matrix(rows)), VERDICT)
 
     def keep_good(self, docs: DataFrame) -> DataFrame:
         """The rows predicted to be good, with their columns unchanged."""

@@ -1,4 +1,4 @@
-"""What a word is, for column expressions and for code that runs inside tasks."""
+"""Texts as words and bytes, for code that runs on Arrow batches inside tasks."""
 
 from collections.abc import Callable
 from typing import NamedTuple
@@ -6,28 +6,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plaudit.runtime.batches import portions
 
-WORD = r"[^\x20\x09-\x0D]+"
-SYMBOL = r"[#*$%&|<>]"
-
-
-def text_or_empty() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
-
-
-def count_matches(pattern: str) -> Column:
-    return F.regexp_count(text_or_empty(), F.lit(pattern)).cast("long")
-
-
-def unused_name(rows: DataFrame) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    return "_" * (1 + max(map(len, rows.columns)))
-
 
 def annotate(rows: DataFrame, source: str, compute: Callable[[pa.Array], list], columns: str) -> DataFrame:
     """Add `columns`, given as DDL, which `compute` derives from bounded portions of the column `source`.
@@ -42,8 +26,9 @@ def annotate(rows: DataFrame, source: str, compute: Callable[[pa.Array], list],
 
     # Without this mark, a later filter on one of the new columns would compute them a second time.
     computed = F.arrow_udf(by_portion, schema).asNondeterministic()
-    both = unused_name(rows)
-    return rows.withColumn(both, computed(source)).withColumns({name: F.col(both)[name] for name in names}).drop(both)
+    unused = "_" * (1 + max(map(len, rows.columns)))
+    fields = {name: F.col(unused)[name] for name in names}
+    return rows.withColumn(unused, computed(source)).withColumns(fields).drop(unused)
 
 
 class Words(NamedTuple):

@@ -5,6 +5,7 @@ Tasks stream the files through PyArrow, so the folder may be on any shared file
 
 import io
 import itertools
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -81,9 +82,14 @@ def write_archives(
     return list_archives(spark, folder)
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a URI, whose scheme may be Hadoop's name for S3."""
+    return FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
+
+
 def _write_archive(address: str, name: str, members: Iterable[bytes], limit: int) -> dict:
     """Write members until the archive has reached `limit` bytes."""
-    file_system, folder = FileSystem.from_uri(address)
+    file_system, folder = _locate(address)
     file_system.create_dir(folder)
     records = size = 0
     with file_system.open_output_stream(f"{folder}/.{name}", compression=None, buffer_size=2**20) as stream:
@@ -115,7 +121,7 @@ def read_archives(archives: DataFrame, strict: bool = True, max_record_bytes: in
     """
 
     def records(path: str) -> Iterator[tuple[dict, int]]:
-        file_system, location = FileSystem.from_uri(path)
+        file_system, location = _locate(path)
         with file_system.open_input_file(location) as raw:
             for offset, member in gzip_members(io.BufferedReader(raw, 2**20), max_record_bytes):
                 record = parse_record(member) | {"path": path, "offset": offset}
