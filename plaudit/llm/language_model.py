@@ -1,8 +1,8 @@
-"""Scoring texts with a class-based log-bilinear language model.
+"""Scoring texts with a log-bilinear language model whose vocabulary has no limit.
 
-A token's probability is that of its class given the tokens before it, which the neural model gives, times its share
-of that class, which exact counts over the whole corpus give. The commonest words are classes of their own and the
-others are classed by their first letters. So the vocabulary has no limit, yet every probability is normalised exactly.
+The neural model predicts units: each of the commonest words is one, and all other words share units by their first
+letters. A token's probability is that of its unit given the tokens before it, times its share of that unit, which
+exact counts over the whole corpus give. So every probability is normalised over all words that were ever seen.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.draws import DEFAULT_SEED, draw
 from plaudit.learning.averaging import MATRIX_ROWS, Weights, averaged, matrix_rows
-from plaudit.llm.log_bilinear import END, Tokens, initial_weights, log_probabilities, trained
+from plaudit.llm.log_bilinear import END, Groups, Tokens, initial_weights, log_probabilities, trained
 from plaudit.llm.texts import annotate, offsets_of, run_sums, split_words, to_binary, to_bytes
 from plaudit.operators.joins import lookup
 from plaudit.runtime.batches import portions
@@ -26,46 +26,46 @@ from plaudit.runtime.sizing import shuffle_partitions
 
 # No word is empty, so the empty string stands for the end of a text.
 END_TOKEN = ""
-# Added to the count of every token, and given to one unseen word in each class that can hold one.
+# Added to the count of every token, and given to one unseen word in each unit that can hold one.
 SMOOTHING = 0.5
 OTHER_WORDS, INITIAL_LETTERS = 1, 2
 LONGEST_RESIDENT_BYTES = 64
 TALLY_WORDS = 2**20
-# Each training phase has this many times the shards of all before it.
-PHASE_GROWTH = 16
 
 
 @dataclass(frozen=True)
 class LanguageModelSettings:
-    """Scoring takes time in proportion to `word_classes + initial_classes`.
+    """The model has up to `word_units + initial_units` units, in `groups` that should number about the root of that.
 
     Training reads every token once, in shards of about `shard_tokens`. Tasks hold the counts of the commonest
     `resident_words` and all others are joined, which changes the plan but not the scores.
     """
 
-    context: int = 4
+    context: int = 3
     dimensions: int = 16
-    word_classes: int = 48
-    initial_classes: int = 78
-    noise_samples: int = 16
-    learning_rate: float = 0.2
+    word_units: int = 4096
+    initial_units: int = 256
+    groups: int = 48
+    noise_samples: int = 6
+    learning_rate: float = 1.0
     shard_tokens: int = 500_000
-    steps_per_shard: int = 250
+    steps_per_shard: int = 100
     resident_words: int = 2**18
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self):
+        if self.word_units + self.initial_units + self.groups >= 2**16 - 2:
+            raise ValueError("units and groups are numbered in 16 bits")
+
 
 @dataclass(frozen=True)
-class Classes:
-    """Classes in order: the end, other words, single `words`, and words by their `initials`; and each one's `mass`."""
+class Units:
+    """Units in order: the end, other words, single `words`, and words by their `initials`; and each one's `mass`."""
 
     words: list[str]
     initials: list[str]
     mass: np.ndarray
-
-    @property
-    def shares(self) -> np.ndarray:
-        return self.mass / self.mass.sum()
+    groups: Groups
 
     def of(self, words: pa.Array) -> np.ndarray:
         own = pc.index_in(words, pa.array(self.words, words.type))
@@ -81,7 +81,7 @@ class LanguageModel:
     counts: DataFrame
     tokens: int
     distinct_tokens: int
-    classes: Classes
+    units: Units
     weights: Weights
     settings: LanguageModelSettings
 
@@ -114,14 +114,14 @@ class LanguageModel:
         """A text's score `if_unseen` tokens were all it had, the `gain` from resident counts, and its `rare` words."""
         resident = _commonest_words(self.counts, self.settings.resident_words).toArrow().combine_chunks()
         resident = docs.sparkSession.sparkContext.broadcast(resident)
-        classes, weights, context = self.classes, self.weights, self.settings.context
-        texts_seen = classes.mass[END] - SMOOTHING
+        units, weights, context = self.units, self.weights, self.settings.context
+        texts_seen = units.mass[END] - SMOOTHING
 
         def score_texts(texts: pa.Array) -> list:
             distinct, ids, lengths = split_words(texts)
-            tokens = Tokens.of(classes.of(distinct)[ids], lengths, context)
-            if_unseen = np.log10(SMOOTHING / classes.mass)[tokens.stream[tokens.places]]
-            if_unseen += log_probabilities(weights, classes.shares, tokens) / math.log(10)
+            tokens = Tokens.of(units.of(distinct)[ids], lengths, context)
+            if_unseen = np.log10(SMOOTHING / units.mass)[tokens.stream[tokens.places]]
+            if_unseen += log_probabilities(weights, units.groups, tokens) / math.log(10)
 
             places = pc.index_in(distinct, resident.value["token"])
             counts = resident.value["count"].take(places).fill_null(0).to_numpy()
@@ -144,8 +144,8 @@ def fit_language_model(docs: DataFrame, settings: LanguageModelSettings = Langua
     ends = F.sum(F.when(F.col("token") == END_TOKEN, F.col("count")))
     tokens, distinct, texts = (value or 0 for value in counts.agg(F.sum("count"), F.count("*"), ends).first())
     word_mass = tokens - texts + SMOOTHING * max(distinct - 1, 0)
-    classes = _classes(counts, texts, word_mass, settings)
-    return LanguageModel(counts, tokens, distinct, classes, _train(docs, classes, tokens, settings), settings)
+    units = _units(counts, texts, word_mass, settings)
+    return LanguageModel(counts, tokens, distinct, units, _train(docs, units, tokens, settings), settings)
 
 
 def token_counts(docs: DataFrame) -> DataFrame:
@@ -176,53 +176,58 @@ def _commonest_words(counts: DataFrame, limit: int) -> DataFrame:
     return short.orderBy(F.desc("count"), "token").limit(limit)
 
 
-def _classes(counts: DataFrame, texts: int, word_mass: float, settings: LanguageModelSettings) -> Classes:
-    words = {word: count + SMOOTHING for word, count in _commonest_words(counts, settings.word_classes).collect()}
+def _units(counts: DataFrame, texts: int, word_mass: float, settings: LanguageModelSettings) -> Units:
+    words = {word: count + SMOOTHING for word, count in _commonest_words(counts, settings.word_units).collect()}
     others = counts.where(~F.col("token").isin(END_TOKEN, *words))
     by_initials = others.groupBy(F.substring("token", 1, INITIAL_LETTERS).alias("initials"))
     masses = by_initials.agg(F.sum(F.col("count") + SMOOTHING).alias("mass"))
-    initials = dict(masses.orderBy(F.desc("mass"), "initials").limit(settings.initial_classes).collect())
+    initials = dict(masses.orderBy(F.desc("mass"), "initials").limit(settings.initial_units).collect())
     remainder = word_mass - sum(words.values()) - sum(initials.values())
     mass = [texts + SMOOTHING, remainder + SMOOTHING, *words.values(), *(own + SMOOTHING for own in initials.values())]
-    return Classes(list(words), list(initials), np.array(mass))
+    mass = np.array(mass)
+    return Units(list(words), list(initials), mass, Groups.by_frequency(mass / mass.sum(), settings.groups))
 
 
-def _train(docs: DataFrame, classes: Classes, tokens: int, settings: LanguageModelSettings) -> Weights:
+def _train(docs: DataFrame, units: Units, tokens: int, settings: LanguageModelSettings) -> Weights:
     """Shards of a phase train copies of the model side by side, and the copies are averaged.
 
     The first phase has one shard, since copies that start from random weights do not agree on what a dimension means.
+    Each later one has as many as all before it, so a corpus of any size takes only a few dozen.
     """
     shards = math.ceil(tokens / settings.shard_tokens)
-    firsts = [first for first in (0, *(PHASE_GROWTH**power for power in range(15))) if first < shards]
-    weights = initial_weights(len(classes.mass), settings.context, settings.dimensions, settings.seed)
+    weights = initial_weights(units.groups, settings.context, settings.dimensions, settings.seed)
     if not shards:
         return weights
 
     def encode(texts: pa.Array) -> list:
         distinct, ids, lengths = split_words(texts)
-        return [to_binary(classes.of(distinct)[ids], lengths)]
+        return [to_binary(units.of(distinct)[ids], lengths)]
 
     lot = draw(settings.seed, "shard", "doc_id", "text")
-    encoded = annotate(docs.select("text", lot.alias("lot")), "text", encode, "classes binary").drop("text")
-    encoded = encoded.withColumn("shard", F.pmod("lot", F.lit(shards)))
-    phase = sum((F.col("shard") >= first).cast("int") for first in firsts)
+    encoded = annotate(docs.select("text", lot.alias("lot")), "text", encode, "units binary").drop("text")
+    encoded = encoded.withColumn("shard", F.pmod("lot", F.lit(shards)).cast("int"))
+    # A shard's phase is the number of bits in its number.
+    phase = F.length(F.ltrim(F.bin("shard"), F.lit("0")))
     encoded = materialise(encoded.withColumn("phase", phase), "encoded", partition_by=["phase"])
-    for phase in range(1, len(firsts) + 1):
-        rate = settings.learning_rate / phase
-        weights = _train_phase(encoded.where(F.col("phase") == phase), weights, classes.shares, rate, settings)
+    for phase in range((shards - 1).bit_length() + 1):
+        tasks = min(2 ** max(phase - 1, 0), shuffle_partitions(docs.sparkSession))
+        dealt = encoded.where(F.col("phase") == phase).repartitionById(tasks, "shard")
+        weights = _train_phase(dealt, weights, units.groups, settings.learning_rate / (phase + 1) ** 0.25, settings)
     return weights
 
 
 def _train_phase(
-    encoded: DataFrame, weights: Weights, shares: np.ndarray, rate: float, settings: LanguageModelSettings
+    dealt: DataFrame, weights: Weights, groups: Groups, rate: float, settings: LanguageModelSettings
 ) -> Weights:
+    def transposed(matrices: Weights) -> Weights:
+        """Spark averages a few long rows far faster than many short ones."""
+        return {name: np.ascontiguousarray(values.T) for name, values in matrices.items()}
+
     def train_copy(shard: pa.Table) -> pa.Table:
-        data, lengths = to_bytes(shard.sort_by("lot")["classes"].combine_chunks())
+        data, lengths = to_bytes(shard.sort_by("lot")["units"].combine_chunks())
         tokens = Tokens.of(data.view(np.uint16), lengths // 2, settings.context)
         seed = [settings.seed, shard["shard"][0].as_py()]
-        copy = trained(weights, shares, tokens, settings.steps_per_shard, settings.noise_samples, rate, seed)
-        return pa.Table.from_batches([matrix_rows(name, values, len(tokens.places)) for name, values in copy.items()])
+        copy = trained(weights, groups, tokens, settings.steps_per_shard, settings.noise_samples, rate, seed)
+        return pa.Table.from_batches([matrix_rows(*named, len(tokens.places)) for named in transposed(copy).items()])
 
-    # A shard is little data for much work, so it must not be merged with others for being small.
-    tasks = max(encoded.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(encoded.sparkSession))
-    return averaged(weights, encoded.repartition(tasks, "shard").groupBy("shard").applyInArrow(train_copy, MATRIX_ROWS))
+    return transposed(averaged(transposed(weights), dealt.groupBy("shard").applyInArrow(train_copy, MATRIX_ROWS)))

@@ -1,20 +1,25 @@
 """The arithmetic of a log-bilinear language model (Mnih and Teh, 2012), as tasks run it.
 
-The vectors of the last few classes, each scaled by its position's weights, add up to a prediction. A class's score is
-the product of that prediction and its target vector, plus a bias, plus the logarithm of its share of the corpus.
+The vectors of the last few units, each scaled by its position's weights, add up to a prediction. The next unit is
+chosen in two steps, first its group and then one of that group's members, so that two small softmaxes normalise
+thousands of units. An option's score is the product of the prediction and its target vector, plus a bias, plus the
+logarithm of its share of the corpus.
 """
 
+import itertools
 from typing import NamedTuple
 
 import numpy as np
 
 from plaudit.learning.averaging import Weights
-from plaudit.llm.texts import owners_of
+from plaudit.llm.texts import offsets_of, owners_of, run_sums
 
-# The class that ends a text. It also fills the context before a text's first word.
+# The unit that ends a text. It also fills the context before a text's first word.
 END = 0
-# The scores of this many tokens for all classes fit the processor's cache.
+# The scores of this many tokens fit the processor's cache.
 BLOCK_TOKENS = 1024
+# This many tokens of one group share their noise samples.
+BUNDLE_TOKENS = 16
 
 
 class Tokens(NamedTuple):
@@ -24,44 +29,75 @@ class Tokens(NamedTuple):
     places: np.ndarray
 
     @classmethod
-    def of(cls, classes: np.ndarray, counts: np.ndarray, context: int) -> "Tokens":
-        stream = np.full(len(classes) + (context + 1) * len(counts), END, np.uint16)
-        stream[np.arange(len(classes)) + (context + 1) * owners_of(counts) + context] = classes
-        return cls(stream, np.arange(len(classes) + len(counts)) + context * (owners_of(counts + 1) + 1))
+    def of(cls, units: np.ndarray, counts: np.ndarray, context: int) -> "Tokens":
+        stream = np.full(len(units) + (context + 1) * len(counts), END, np.uint16)
+        stream[np.arange(len(units)) + (context + 1) * owners_of(counts) + context] = units
+        return cls(stream, np.arange(len(units) + len(counts)) + context * (owners_of(counts + 1) + 1))
 
     def histories(self, places: np.ndarray, context: int) -> list[np.ndarray]:
         return [self.stream[places - back] for back in range(1, context + 1)]
 
 
-def initial_weights(classes: int, context: int, dimensions: int, seed: int) -> Weights:
-    """Weights that predict each class by its share of the corpus, whatever the context."""
+class Groups(NamedTuple):
+    """Each unit's share of the corpus and its group, and the units in the order of their groups with their `bounds`."""
+
+    shares: np.ndarray
+    of_unit: np.ndarray
+    members: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def by_frequency(cls, shares: np.ndarray, most: int) -> "Groups":
+        """Groups with equal sums of the roots of their shares, which makes the second step cheapest on average."""
+        members = np.argsort(-shares, kind="stable")
+        roots = np.sqrt(shares[members])
+        sizes = np.unique(((np.cumsum(roots) - roots) / roots.sum() * most).astype(int), return_counts=True)[1]
+        return cls(shares, owners_of(sizes)[members.argsort()].astype(np.uint16), members, offsets_of(sizes))
+
+    @property
+    def totals(self) -> np.ndarray:
+        return run_sums(self.shares[self.members], np.diff(self.bounds))
+
+
+def initial_weights(groups: Groups, context: int, dimensions: int, seed: int) -> Weights:
+    """Weights that predict each unit by its share alone. `target` has the units and then the groups, bias last."""
+    units = len(groups.shares)
     return {
-        "context": np.random.default_rng(seed).normal(0, 0.1, (classes, dimensions)).astype(np.float32),
-        "position": np.ones((context, dimensions), np.float32),
-        "target": np.zeros((classes, dimensions), np.float32),
-        "bias": np.zeros((classes, 1), np.float32),
+        "context": np.random.default_rng(seed).normal(0, 0.1, (units, dimensions)).astype(np.float32),
+        "position": np.ones((context, dimensions), np.float32) / np.arange(1, context + 1, dtype=np.float32)[:, None],
+        "target": np.zeros((units + len(groups.totals), dimensions + 1), np.float32),
     }
 
 
 def _predictions(weights: Weights, histories: list[np.ndarray]) -> np.ndarray:
-    scaled = weights["position"][:, None] * weights["context"]
-    total = scaled[0].take(histories[0], axis=0)
-    for table, classes in zip(scaled[1:], histories[1:], strict=True):
-        total += table.take(classes, axis=0)
+    """One row per token, ending in the 1 that a bias is multiplied by."""
+    total = np.ones((len(histories[0]), weights["target"].shape[1]), weights["target"].dtype)
+    np.einsum("pnd,pd->nd", weights["context"].take(histories, axis=0), weights["position"], out=total[:, :-1])
     return total
 
 
-def log_probabilities(weights: Weights, shares: np.ndarray, tokens: Tokens) -> np.ndarray:
-    """The natural logarithm of each token's class's probability, normalised over all classes."""
-    offsets = weights["bias"] + np.log(shares, dtype=np.float32)[:, None]
-    result = np.empty(len(tokens.places), np.float32)
-    for first in range(0, len(result), BLOCK_TOKENS):
-        places = tokens.places[first : first + BLOCK_TOKENS]
-        scores = weights["target"] @ _predictions(weights, tokens.histories(places, len(weights["position"]))).T
-        scores += offsets
-        scores -= scores.max(axis=0)
-        own = scores[tokens.stream[places], np.arange(len(places))]
-        result[first : first + BLOCK_TOKENS] = own - np.log(np.exp(scores, out=scores).sum(axis=0))
+def _log_softmax_at(scores: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
+    scores -= scores.max(axis=0)
+    own = scores[chosen, np.arange(scores.shape[1])]
+    return own - np.log(np.exp(scores, out=scores).sum(axis=0))
+
+
+def log_probabilities(weights: Weights, groups: Groups, tokens: Tokens) -> np.ndarray:
+    """The natural logarithm of each token's unit's probability, normalised over all units."""
+    targets = weights["target"].copy()
+    targets[:, -1] += np.log(np.append(groups.shares, groups.totals))
+    units = tokens.stream[tokens.places]
+    order = groups.of_unit[units].argsort(kind="stable")
+    starts = offsets_of(np.bincount(groups.of_unit[units]))
+    ranks = groups.members.argsort() - groups.bounds[groups.of_unit]
+    result = np.empty(len(units), np.float32)
+    for group, (start, end) in enumerate(itertools.pairwise(starts)):
+        members = targets[groups.members[groups.bounds[group] : groups.bounds[group + 1]]]
+        for first in range(start, end, BLOCK_TOKENS):
+            block = order[first : min(first + BLOCK_TOKENS, end)]
+            predictions = _predictions(weights, tokens.histories(tokens.places[block], len(weights["position"]))).T
+            result[block] = _log_softmax_at(targets[len(groups.shares) :] @ predictions, group)
+            result[block] += _log_softmax_at(members @ predictions, ranks[units[block]])
     return result
 
 
@@ -69,54 +105,84 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(np.minimum(-values, 60)))
 
 
-def _sum_by_class(classes: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
-    sizes = np.bincount(classes, minlength=count)
-    ordered = rows.take(classes.argsort(kind="stable"), axis=0)
-    sums = np.zeros((count, rows.shape[1]), rows.dtype)
-    sums[sizes > 0] = np.add.reduceat(ordered, (np.cumsum(sizes) - sizes)[sizes > 0])
-    return sums
+def _summed_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = rows.astype(np.uint16, copy=False).argsort(kind="stable")
+    firsts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+    return rows[order[firsts]], np.add.reduceat(values.take(order, axis=0), firsts)
 
 
 def contrastive_gradients(
-    weights: Weights, histories: list[np.ndarray], targets: np.ndarray, noise: np.ndarray
-) -> Weights:
-    """The gradient of the loss for telling each target from the `noise` classes, which the whole batch shares.
+    weights: Weights, histories: list[np.ndarray], real: np.ndarray, noise: np.ndarray, counted: np.ndarray
+) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
+    """The rows of each matrix that the loss for telling `real` options from `noise` depends on, and its gradient there.
 
-    Noise is drawn by the corpus shares, so they cancel out of the odds that a class is the real one.
+    `real` has a target row for each bundle, token and step, and `noise` one for each bundle, sample and step. Noise is
+    drawn by the corpus shares, so they cancel out of the odds. Tokens that are not `counted` only fill their bundles.
     """
-    count = len(weights["bias"])
-    predictions = _predictions(weights, histories)
-    bias = weights["bias"][:, 0] - np.float32(np.log(len(noise)))
-    real, fake = weights["target"].take(targets, axis=0), weights["target"][noise]
-    real_errors = _sigmoid(np.einsum("ij,ij->i", predictions, real) + bias[targets]) - 1
-    fake_errors = _sigmoid(predictions @ fake.T + bias[noise])
-
-    pull = real_errors[:, None] * real + fake_errors @ fake
-    by_position = np.stack([_sum_by_class(classes, pull, count) for classes in histories])
-    target = _sum_by_class(targets, real_errors[:, None] * predictions, count)
-    bias_errors = np.bincount(targets, real_errors, count) + np.bincount(noise, fake_errors.sum(axis=0), count)
+    bundles, samples, _ = noise.shape
+    predictions = _predictions(weights, histories).reshape(bundles, -1, weights["target"].shape[1])
+    # All tokens of a bundle have the same group, so it is scored in one product with the noise.
+    shared, own = np.column_stack([real[:, 0, 0], noise.reshape(bundles, -1)]), real[:, :, 1]
+    shared_vectors, own_vectors = weights["target"].take(shared, axis=0), weights["target"].take(own, axis=0)
+    shift = float(np.log(samples))
+    shared_errors = _sigmoid(predictions @ shared_vectors.mT - shift)
+    shared_errors[:, :, 0] -= 1
+    shared_errors *= counted[:, :, None]
+    own_errors = ((_sigmoid(np.einsum("btd,btd->bt", predictions, own_vectors) - shift) - 1) * counted)[:, :, None]
+
+    width = predictions.shape[2]
+    pull = (shared_errors @ shared_vectors + own_errors * own_vectors).reshape(-1, width)
+    pushes = np.concatenate([shared_errors.mT @ predictions, own_errors * predictions], axis=1)
+    units, sums = zip(*(_summed_by_row(history, pull) for history in histories), strict=True)
+    sums = [part[:, :-1] for part in sums]
+    by_position = [(part * weights["context"][rows]).sum(axis=0) for rows, part in zip(units, sums, strict=True)]
     return {
-        "context": (by_position * weights["position"][:, None]).sum(axis=0),
-        "position": (by_position * weights["context"]).sum(axis=1),
-        "target": target + _sum_by_class(noise, fake_errors.T @ predictions, count),
-        "bias": bias_errors[:, None].astype(pull.dtype),
+        "target": _summed_by_row(np.column_stack([shared, own]).ravel(), pushes.reshape(-1, width)),
+        "context": _summed_by_row(np.concatenate(units), np.vstack(list(map(np.multiply, sums, weights["position"])))),
+        "position": (slice(None), np.stack(by_position)),
     }
 
 
 def trained(
-    weights: Weights, shares: np.ndarray, tokens: Tokens, steps: int, noise_samples: int, rate: float, seed: list[int]
+    weights: Weights, groups: Groups, tokens: Tokens, steps: int, noise_samples: int, rate: float, seed: list[int]
 ) -> Weights:
     """The weights after one pass of noise-contrastive estimation over the tokens, in `steps` AdaGrad steps."""
     random = np.random.default_rng(seed)
+    places, counted = _bundles(groups, tokens, random)
+    units = tokens.stream[places]
+    own_groups = groups.of_unit[units]
+    real = np.stack([own_groups + len(groups.shares), units], axis=2)
+    noise = _noise(groups, own_groups[:, 0], noise_samples, random)
+
     weights = {name: values.copy() for name, values in weights.items()}
-    squares = {name: np.ones_like(values) for name, values in weights.items()}
-    bounds = np.cumsum(shares)[:-1]
-    batches = np.array_split(random.permutation(tokens.places), min(steps, len(tokens.places)))
-    for step, places in enumerate(batches):
-        # One draw from each equal slice of the distribution is far steadier than independent draws.
-        noise = np.searchsorted(bounds, (np.arange(noise_samples) + random.random(noise_samples)) / noise_samples)
-        histories = tokens.histories(places, len(weights["position"]))
-        for name, gradient in contrastive_gradients(weights, histories, tokens.stream[places], noise).items():
-            squares[name] += gradient**2
-            weights[name] -= rate * (1 - step / len(batches)) * gradient / np.sqrt(squares[name])
+    squares = {name: np.ones((len(values), 1), np.float32) for name, values in weights.items()}
+    steps = min(steps, len(places))
+    for step in range(steps):
+        # Bundles are in the order of their groups, so every step gets its share of each.
+        batch = slice(step, None, steps)
+        histories = tokens.histories(places[batch].ravel(), len(weights["position"]))
+        gradients = contrastive_gradients(weights, histories, real[batch], noise[batch], counted[batch])
+        for name, (rows, gradient) in gradients.items():
+            squares[name][rows] += np.einsum("nd,nd->n", gradient, gradient)[:, None]
+            weights[name][rows] -= gradient * (rate * (1 - step / steps / 2) / np.sqrt(squares[name][rows]))
     return weights
+
+
+def _bundles(groups: Groups, tokens: Tokens, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """All places in random bundles of one group each, and which entries are not repeats that fill a bundle."""
+    places = random.permutation(tokens.places)
+    own_groups = groups.of_unit[tokens.stream[places]]
+    places, sizes = places[own_groups.argsort(kind="stable")], np.bincount(own_groups)
+    gaps = np.cumsum(sizes).repeat(-sizes % BUNDLE_TOKENS)
+    counted = np.insert(np.ones(len(places), np.float32), gaps, 0)
+    return np.insert(places, gaps, places[gaps - 1]).reshape(-1, BUNDLE_TOKENS), counted.reshape(-1, BUNDLE_TOKENS)
+
+
+def _noise(groups: Groups, own_groups: np.ndarray, samples: int, random: np.random.Generator) -> np.ndarray:
+    """For each bundle, the target rows of some groups and of some members of its own group, drawn by their shares."""
+    # One draw from each equal slice of a distribution is far steadier than independent draws.
+    first, second = (np.arange(samples) + random.random((2, len(own_groups), 1))) / samples
+    ends, totals = np.cumsum(groups.shares[groups.members])[:-1], groups.totals
+    within = (np.cumsum(totals) - totals)[own_groups, None] + second * totals[own_groups, None]
+    other_groups = np.searchsorted(np.cumsum(totals)[:-1], first) + len(groups.shares)
+    return np.stack([other_groups, groups.members[np.searchsorted(ends, within)]], axis=2)

@@ -9,7 +9,7 @@ import pytest
 
 from plaudit.llm import jobs
 from plaudit.llm.language_model import LanguageModelSettings, fit_language_model
-from plaudit.llm.log_bilinear import contrastive_gradients, initial_weights
+from plaudit.llm.log_bilinear import Groups, Tokens, contrastive_gradients, initial_weights, log_probabilities
 from tests.llm.corpus import ODD_ROWS, documents, in_fold, lower_words
 from tests.support import assert_same_rows, settings
 
@@ -32,7 +32,7 @@ def test_the_job_counts_exactly_and_beats_the_counts_on_held_out_texts(spark, da
     assert_same_rows([[row[name] for name in COUNTED] for row in rows], wanted)
     assert all(row.held_out == in_fold(row.doc_id, 5, 1) for row in rows)
     unseen = [row for row in rows if row.held_out]
-    assert sum(row.score - row.base_score for row in unseen) > 0.1 * sum(row.n_tokens for row in unseen)
+    assert sum(row.score - row.base_score for row in unseen) > 0.25 * sum(row.n_tokens for row in unseen)
 
 
 def test_odd_rows_with_nearly_all_words_joined(odd_docs, no_broadcasts):
@@ -45,7 +45,7 @@ def test_odd_rows_with_nearly_all_words_joined(odd_docs, no_broadcasts):
 def test_word_order_is_learned_alike_on_any_cluster_and_probabilities_add_up(spark):
     words = ["one", "two", "three", "thrice", "five"]
     docs = documents(spark, [(n, " ".join(words * (1 + n % 4))) for n in range(400)])
-    options = LanguageModelSettings(context=1, word_classes=2, initial_classes=1, shard_tokens=1500)
+    options = LanguageModelSettings(context=1, word_units=2, initial_units=1, groups=2, shard_tokens=1500)
     model = fit_language_model(docs, options)
     with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
         again = fit_language_model(docs.repartition(7), options)
@@ -60,26 +60,44 @@ def test_word_order_is_learned_alike_on_any_cluster_and_probabilities_add_up(spa
     assert forwards > -2 and backwards < -8
 
     def ends_after(word):
-        [own] = model.classes.of(pa.array([word]))
-        scores = model.weights["target"] @ (model.weights["position"][0] * model.weights["context"][own])
-        odds = np.exp(scores + model.weights["bias"][:, 0]) * model.classes.shares
-        return odds[0] / odds.sum()
+        tokens = Tokens.of(model.units.of(pa.array([word])), np.array([1]), context=1)
+        return math.exp(log_probabilities(model.weights, model.units.groups, tokens)[-1])
 
     first_tokens = [10**score / ends_after(word) for word, score in zip(vocabulary, single, strict=True)]
     assert 10**empty + sum(first_tokens) == pytest.approx(1, abs=1e-4)
 
 
-def test_gradients_match_finite_differences():
+@pytest.fixture
+def small_model():
+    """Nine units in three groups, with random weights."""
     random = np.random.default_rng(0)
-    weights = {name: random.normal(size=values.shape) for name, values in initial_weights(6, 2, 3, 0).items()}
-    *histories, targets, noise = (random.integers(0, 6, size) for size in (20, 20, 20, 4))
+    groups = Groups.by_frequency(random.dirichlet(np.ones(9)), 3)
+    return groups, {name: random.normal(size=values.shape) for name, values in initial_weights(groups, 2, 3, 0).items()}
+
+
+def test_all_units_add_up_to_one_after_any_context(small_model):
+    groups, weights = small_model
+    tokens = Tokens.of(np.indices((9, 9, 9)).reshape(3, -1).T.ravel(), np.full(9**3, 3), context=2)
+    third_words = log_probabilities(weights, groups, tokens)[2::4]
+    np.testing.assert_allclose(np.exp(third_words).reshape(-1, 9).sum(axis=1), 1, 1e-5)
+
+
+def test_gradients_match_finite_differences(small_model):
+    random, (_, weights) = np.random.default_rng(0), small_model
+    histories, counted = list(random.integers(0, 9, (2, 20))), random.integers(0, 2, (4, 5))
+    real = np.stack([random.integers(9, 12, (4, 1)).repeat(5, axis=1), random.integers(0, 9, (4, 5))], axis=2)
+    noise = np.stack([random.integers(9, 12, (4, 3)), random.integers(0, 9, (4, 3))], axis=2)
 
     def loss(moved):
         predictions = sum(moved["position"][back] * moved["context"][histories[back]] for back in range(2))
-        odds = predictions @ moved["target"].T + moved["bias"].T - np.log(len(noise))
-        return np.logaddexp(0, -odds[np.arange(20), targets]).sum() + np.logaddexp(0, odds[:, noise]).sum()
-
-    for name, gradient in contrastive_gradients(weights, histories, targets, noise).items():
+        odds = (predictions @ moved["target"][:, :-1].T + moved["target"][:, -1] - np.log(3)).reshape(4, 5, -1)
+        missed = np.logaddexp(0, -np.take_along_axis(odds, real, axis=2)).sum(axis=2)
+        fooled = np.logaddexp(0, np.take_along_axis(odds, noise.reshape(4, 1, -1), axis=2)).sum(axis=2)
+        return ((missed + fooled) * counted).sum()
+
+    for name, (rows, values) in contrastive_gradients(weights, histories, real, noise, counted).items():
+        gradient = np.zeros_like(weights[name])
+        gradient[rows] = values
         nudge = random.normal(0, 1e-6, gradient.shape)
         slope = (loss(weights | {name: weights[name] + nudge}) - loss(weights | {name: weights[name] - nudge})) / 2
         assert slope == pytest.approx((gradient * nudge).sum(), rel=1e-4)
