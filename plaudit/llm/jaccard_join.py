@@ -15,7 +15,7 @@ from plaudit.functions.arrays import computed_once
 from plaudit.llm.columns import text_hash
 from plaudit.llm.components import connected_components
 from plaudit.llm.selection import keep_winners
-from plaudit.llm.shingles import ShingledCorpus
+from plaudit.llm.shingles import SIGNATURE_WORDS, ShingledCorpus
 from plaudit.operators.joins import lookup, narrowed_to
 from plaudit.runtime.scratch import materialise
 
@@ -75,7 +75,9 @@ class PrefixIndex:
         prefix = F.slice("tokens", 1, (F.array_size("tokens") - least + 1).cast("int"))
         # Should two groups get the same number, their members are merely verified against each other's partners.
         identity = {"member": F.monotonically_increasing_id(), "prefix": prefix, "group": F.xxhash64("size", prefix)}
-        members = materialise(corpus.sets_sharing(least).withColumns(identity), "members")
+        outline = F.struct("size", F.array_size("tokens").alias("shared"), "signature")
+        members = corpus.sets_sharing(least).withColumns(identity).withColumn("outline", outline).drop("signature")
+        members = materialise(members, "members")
         groups = members.groupBy("group", "size", "prefix").agg(F.min("member").alias("leader"))
         documents = corpus.documents.select("doc_id", "text_hash", "key", "size")
         return cls(documents, members, materialise(groups, "groups"), settings)
@@ -89,8 +91,8 @@ class PrefixIndex:
         postings = self._postings(self.groups)
         lists = postings.groupBy("token").count()
         postings = lookup(postings, token=lists).withColumns({"cell": F.col("group"), "settled": F.lit(False)})
-        cells = self.members.select("member", F.col("group").alias("cell"))
-        links = self._verified(_expanded(self._cell_pairs(postings, F.lit(True)), cells))
+        cells = self.members.withColumn("cell", F.col("group"))
+        links = self._verified(self._expanded(self._cell_pairs(postings, F.lit(True)), cells))
 
         named = self._named_members()
         ends = {end: named.select(F.col("member").alias(end), F.col("first.doc_id").alias(f"{end}_id")) for end in "ab"}
@@ -157,10 +159,10 @@ class PrefixIndex:
 
     def _pairs_apart(self, roots: DataFrame) -> DataFrame:
         """All pairs of members that pass the filters and lie in different components."""
-        cells = _with_components(self.members.select("member", "group"), roots)
+        cells = _with_components(self.members.select("member", "group", "outline"), roots)
         cells = materialise(cells.withColumn("cell", F.xxhash64("group", "component")), "cells")
-        postings = self._postings(cells.drop("member").distinct().join(self.groups.drop("leader"), "group"))
-        postings = postings.drop("group")
+        prefixes = cells.select("group", "component", "cell").distinct().join(self.groups, "group")
+        postings = self._postings(prefixes.drop("group", "leader"))
 
         # The groups of a token's largest component are settled: they need not meet each other.
         by_component = postings.groupBy("token", "component").count().groupBy("token")
@@ -170,7 +172,7 @@ class PrefixIndex:
         postings = lookup(postings, key_source=self._postings(self.groups), token=lists)
         postings = postings.withColumn("settled", F.col("component") == F.col("main"))
         apart = F.col("small.component") != F.col("large.component")
-        return _expanded(self._cell_pairs(postings, apart), cells.select("member", "cell"))
+        return self._expanded(self._cell_pairs(postings, apart), cells)
 
     def _cell_pairs(self, postings: DataFrame, wanted: Column) -> DataFrame:
         """Cells, which are groups or parts of groups, that pass the prefix, length and position filters.
@@ -188,7 +190,25 @@ class PrefixIndex:
         sizes = F.col("small.size"), F.col("large.size")
         possible = (sizes[0] <= sizes[1]) & self.settings.reached(F.least("small.reach", "large.reach"), *sizes)
         met = small.join(large, ["token", "tile"]).where(possible & wanted)
-        return met.select(F.col("small.cell").alias("a_cell"), F.col("large.cell").alias("b_cell")).distinct()
+        # A settled cell may be very large, so it comes second and is expanded last.
+        ends = F.array("small.cell", "large.cell")
+        ends = F.when(F.col("small.settled"), F.reverse(ends)).otherwise(ends)
+        return met.select(ends[0].alias("a_cell"), ends[1].alias("b_cell")).distinct()
+
+    def _expanded(self, cell_pairs: DataFrame, cells: DataFrame) -> DataFrame:
+        """The pairs of members of paired cells whose signatures allow a link. A large cell is spread over tasks."""
+        pairs = materialise(cell_pairs, "cell_pairs")
+        if pairs.isEmpty():
+            return pairs.toDF("a", "b")
+        a, b = (cells.select("member", "cell", "outline").toDF(end, f"{end}_cell", f"{end}_set") for end in "ab")
+        halves = materialise(lookup(a, a_cell=pairs).drop("a_cell"), "halves")
+
+        bits = F.col("a_set.signature"), F.col("b_set.signature")
+        unlike = sum(F.bit_count(bits[0][word].bitwiseXOR(bits[1][word])) for word in range(SIGNATURE_WORDS))
+        most = F.shiftright(F.col("a_set.shared") + F.col("b_set.shared") - unlike, 1).cast("long")
+        possible = self.settings.reached(most, F.col("a_set.size"), F.col("b_set.size"))
+        both = lookup(b, b_cell=halves).where(possible & (F.col("a") != F.col("b")))
+        return both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs of members `a` and `b` that link, with their `similarity`."""
@@ -218,16 +238,6 @@ def _with_components(members: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.withColumn("component", F.coalesce("root", "member")).drop("root")
 
 
-def _expanded(cell_pairs: DataFrame, cells: DataFrame) -> DataFrame:
-    """The pairs of different members of paired cells, each once. The members of a large cell are spread over tasks."""
-    pairs = materialise(cell_pairs, "cell_pairs")
-    if pairs.isEmpty():
-        return cells.select(F.col("member").alias("a"), F.col("member").alias("b")).limit(0)
-    halves = materialise(lookup(cells.toDF("a", "a_cell"), a_cell=pairs).drop("a_cell"), "halves")
-    both = lookup(cells.toDF("b", "b_cell"), b_cell=halves).where("a != b")
-    return both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
 def drop_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row of each component, the one with the smallest id, with all its columns.
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from plaudit.llm.texts import annotate, offsets_of, owners_of, run_sums, split_words, to_binary, to_bytes
-from plaudit.runtime.batches import portions
+from plaudit.runtime.batches import from_matrix, portions
 from plaudit.runtime.scratch import materialise
 
 # A shingle that is just hot has about so many uses in the sample.
@@ -29,6 +29,7 @@ SENT_BYTES = 6
 NUMBER_BITS, BUCKET_BITS, HOT_CLASS = 25, 32, 63
 # The odd multiplier of Fibonacci hashing.
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+SIGNATURE_WORDS = 4
 PARCELS = "bucket int, tags binary, counts binary, items binary"
 
 
@@ -127,6 +128,9 @@ class ShingledCorpus:
     def sets_sharing(self, least: Column) -> DataFrame:
         """The `key`, `size` and sorted `tokens` of each distinct set that shares at `least` so many shingles.
 
+        Every token also flips one bit of the set's `signature`, so two sets differ in at least as many tokens as
+        their signatures do in bits.
+
         Shingles go to buckets by their hash, under the tag of their set, and tokens come back to buckets by that tag.
         Both travel in parcels, with one row for all that a task has for a bucket.
         """
@@ -145,8 +149,8 @@ class ShingledCorpus:
         tag = F.when(F.col("spare_tag").isin(retagged), F.col("spare_tag")).otherwise(F.col("tag"))
         sets = self.documents.where("size > 0").select("key", tag.alias("tag"), "size", "tokens").distinct()
         sets = sets.withColumns({"bucket": F.pmod("tag", F.lit(buckets)).cast("int"), "least": least})
-        assembled = by_bucket(sets).cogroup(by_bucket(returned))
-        return assembled.applyInArrow(_assemble, "key binary, size bigint, tokens array<bigint>")
+        columns = "key binary, size bigint, tokens array<bigint>, signature array<bigint>"
+        return by_bucket(sets).cogroup(by_bucket(returned)).applyInArrow(_assemble, columns)
 
     def _census(self) -> tuple[int, list[int]]:
         """The number of shingles, and the spare tags that must be used because another set has the same tag.
@@ -224,4 +228,8 @@ def _assemble(sets: pa.Table, parcels: pa.Table) -> pa.Table:
     owners = np.append(rows.repeat(counts), owners_of(hot_counts))
     tokens, owners = tokens[enough[owners]], owners[enough[owners]]
     lists = pa.ListArray.from_arrays(offsets_of(sizes[enough]), tokens[np.lexsort((tokens, owners))])
-    return sets.select(["key", "size"]).filter(enough).append_column("tokens", lists)
+    bits = (tokens.view(np.uint64) * GOLDEN_RATIO >> 48) * (64 * SIGNATURE_WORDS) >> 16
+    signatures = np.zeros((len(sets), SIGNATURE_WORDS), np.uint64)
+    np.bitwise_xor.at(signatures, (owners, bits // 64), 1 << bits % 64)
+    sets = sets.select(["key", "size"]).filter(enough).append_column("tokens", lists)
+    return sets.append_column("signature", from_matrix(signatures[enough].view(np.int64)))

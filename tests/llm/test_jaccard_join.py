@@ -78,14 +78,32 @@ def test_hot_shingles_long_lists_and_equal_tags_change_nothing(spark, tangled, n
     assert_same_rows(found.drop("kept", "text_hash"), brute_force(tangled, settings)[0])
 
 
-def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
-    base = prose(0, 200).split()
-    texts = [" ".join([*base[: number % 200], f"edit{number}", *base[number % 200 + 1 :]]) for number in range(1500)]
-    compared, verified = [], PrefixIndex._verified
-    monkeypatch.setattr(PrefixIndex, "_verified", lambda *args: compared.append(args[1].count()) or verified(*args))
-    found = PrefixIndex.of(documents(spark, enumerate(texts))).components()
+@pytest.fixture
+def compared(monkeypatch):
+    """The numbers of pairs that are verified."""
+    counts, verified = [], PrefixIndex._verified
+    monkeypatch.setattr(PrefixIndex, "_verified", lambda *args: counts.append(args[1].count()) or verified(*args))
+    return counts
+
+
+def edited_copies(count, words, edits):
+    generator, base = random.Random(0), prose(0, words).split()
+    for number in range(count):
+        places = generator.sample(range(words), edits)
+        yield number, " ".join(f"edit{number}" if place in places else word for place, word in enumerate(base))
+
+
+def test_a_large_family_is_not_compared_pair_by_pair(spark, compared):
+    found = PrefixIndex.of(documents(spark, edited_copies(1500, words=200, edits=1))).components()
     assert tuples(found.groupBy("component_id").count()) == [(0, 1500)]
-    assert sum(compared) < 20 * len(texts)
+    assert sum(compared) < 20 * 1500
+
+
+def test_nor_is_one_whose_members_mostly_just_miss_each_other(spark, compared):
+    rows, settings = list(edited_copies(800, words=120, edits=2)), JoinSettings(width=4, threshold=0.85)
+    found = PrefixIndex.of(documents(spark, rows), settings).components()
+    assert_same_rows(found.drop("kept", "text_hash"), brute_force(rows, settings)[0])
+    assert sum(compared) < 20 * 800
 
 
 def test_one_row_of_each_component_stays_with_all_its_columns(odd_docs):
