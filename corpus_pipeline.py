@@ -5,16 +5,19 @@ kept. All but the last return rows of `docs` with every column unchanged. Empty
 text counts as an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.llm.exact_dedup import drop_exact_copies
 from plaudit.llm.jaccard_join import drop_near_copies
 from plaudit.llm.jobs import SEQUENCE_TOKENS, SOURCE_WEIGHTS, quality_labels, token_pieces
 from plaudit.llm.mixing import cyclic_weights, mix_sources
-from plaudit.llm.packing import pack_pieces
+from plaudit.llm.packing import assemble_sequences, pack_pieces
 from plaudit.llm.quality_classifier import describe, fit_quality_model
 from plaudit.runtime.scratch import materialise
 from plaudit.runtime.sizing import spread
+from plaudit.session import build_session
 from plaudit.sources.tables import table_path
 
 
@@ -62,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet table for the sequences")
+    args = parser.parse_args(argv)
+    assemble_sequences(run(build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -35,5 +35,6 @@ def test_every_stage_takes_effect(spark, data_dir, stored_documents, stored_labe
 def test_odd_rows_or_none_pass_through_all_stages(spark, odd_docs, tmp_path, rows):
     odd_docs.limit(rows).write.parquet(str(tmp_path / "documents.parquet"))
     pq.write_table(pa.table({"doc_id": [8, 11, None], "quality": [1, 1, None]}), tmp_path / "labels.parquet")
-    packed = {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences")])
+    packed = {doc_id for row in spark.read.parquet(str(tmp_path / "sequences")).collect() for doc_id in row.doc_ids}
     assert packed == ({None, -5, 4, 5, 7, 8, 9, 10, 11} if rows else set())
