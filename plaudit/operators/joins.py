@@ -74,14 +74,11 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
 
     There cannot be more of them than twice the partitions.
     """
-    most = 2 * shuffle_partitions(rows.sparkSession)
-    counts = key_sample(rows.select(key)).rollup(key).count()
-    # Two more rows make room for the total and for the null key.
-    commonest = counts.orderBy(F.desc("count")).limit(most + 2).collect()
-    total = max((count for _, count in commonest), default=0)
-    least = max(MIN_HOT_ROWS, total / most)
-    hot = ((value, count) for value, count in commonest if value is not None and count >= least)
-    return {bytes(value) if isinstance(value, bytearray) else value: count / total for value, count in hot}
+    counts = key_sample(rows.select(key)).groupBy(key).count()
+    shares = counts.withColumn("share", F.col("count") / counts.agg(F.sum("count")).scalar())
+    least_share = 1 / (2 * shuffle_partitions(rows.sparkSession))
+    hot = shares.where((F.col("share") >= least_share) & (F.col("count") >= MIN_HOT_ROWS)).collect()
+    return {value: share for value, _, share in hot if value is not None}
 
 
 def _ways(key: str, hot: dict, partitions: int) -> Column:

@@ -40,8 +40,9 @@ def test_hot_and_null_keys_are_spread_over_all_partitions(spark, facts, dimensio
 
 
 def test_there_are_as_many_hot_keys_as_the_partitions_call_for(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "400"}):
+    with settings(spark, {"spark.sql.shuffle.partitions": "400"}), recorded_plans(spark) as plans:
         assert len(hot_keys(spark.range(6000).select((F.col("id") % 600).alias("key")), "key")) == 600
+    assert "ReusedExchange" in plans[0] and "TakeOrdered" not in plans[0]
 
 
 def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark, no_broadcasts):
