@@ -38,27 +38,48 @@ def exact_groups(docs: DataFrame, counters: int | None = None) -> DataFrame:
     the largest. Other columns are ignored. At most `counters` winners are broadcast, and no shuffled group has more
     than one row in `counters`; by default that is under half a shuffle partition.
     """
-    counters = counters or max(MIN_COUNTERS, 2 * shuffle_partitions(docs.sparkSession))
-    digest = F.unhex(F.sha2(F.regexp_replace(text_or_empty(), IRREGULAR_SPACE, " "), 256))
-    rows = materialise(
-        docs.select("doc_id", digest.alias("digest"), text_hash(), F.monotonically_increasing_id().alias("row")),
-        "digests",
-    )
-    winner, size = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row")), F.count("*")
+    return _verdicts(*_digests_and_heavy_groups(docs, counters))
+
+
+def drop_exact_copies(docs: DataFrame, counters: int | None = None) -> DataFrame:
+    """The rows that `exact_groups` keeps, with all their columns. Copies of common texts go where they are read."""
+    rows, heavy = _digests_and_heavy_groups(docs, counters)
+    winners = F.broadcast(heavy.select(F.col("digest").alias("common"), F.col("winner.doc_id").alias("winner_id")))
+
+    def without_heavy_losers(frame: DataFrame, digest: Column) -> DataFrame:
+        loses = (digest == winners["common"]) & ~F.col("doc_id").eqNullSafe(winners["winner_id"])
+        return frame.join(winners, loses, "left_anti")
+
+    verdicts = _verdicts(without_heavy_losers(rows, F.col("digest")), heavy)
+    return keep_winners(without_heavy_losers(docs, _digest()), verdicts)
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.regexp_replace(text_or_empty(), IRREGULAR_SPACE, " "), 256))
 
-    fingerprint = F.xxhash64("digest")
-    suspects = frequent_items(rows, fingerprint, counters)
-    heavy = materialise(
-        rows.join(F.broadcast(suspects), fingerprint == F.col("item"), "left_semi")
+
+def _winner() -> Column:
+    return F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row"))
+
+
+def _digests_and_heavy_groups(docs: DataFrame, counters: int | None) -> tuple[DataFrame, DataFrame]:
+    """A slim row for each document, and the exact `winner` and `group_size` of each digest that proves frequent."""
+    counters = counters or max(MIN_COUNTERS, 2 * shuffle_partitions(docs.sparkSession))
+    rows = docs.select("doc_id", _digest().alias("digest"), text_hash(), F.monotonically_increasing_id().alias("row"))
+    rows, fingerprint = materialise(rows, "digests"), F.xxhash64("digest")
+    heavy = (
+        rows.join(F.broadcast(frequent_items(rows, fingerprint, counters)), fingerprint == F.col("item"), "left_semi")
         .groupBy("digest")
-        .agg(winner.alias("winner"), size.alias("group_size"))
-        .where(F.col("group_size") > max(1, rows.count() // (counters + 1))),
-        "heavy",
+        .agg(_winner().alias("winner"), F.count("*").alias("group_size"))
+        .where(F.col("group_size") > max(1, rows.count() // (counters + 1)))
     )
+    return rows, materialise(heavy, "heavy")
 
+
+def _verdicts(rows: DataFrame, heavy: DataFrame) -> DataFrame:
     copies = Window.partitionBy("digest")
     light = rows.join(F.broadcast(heavy), "digest", "left_anti")
-    light = light.withColumns({"winner": winner.over(copies), "group_size": size.over(copies)})
+    light = light.withColumns({"winner": _winner().over(copies), "group_size": F.count("*").over(copies)})
     return light.unionByName(rows.join(F.broadcast(heavy), "digest")).select(
         "doc_id",
         F.col("winner.doc_id").alias("keep_id"),
@@ -69,11 +90,6 @@ def exact_groups(docs: DataFrame, counters: int | None = None) -> DataFrame:
     )
 
 
-def drop_exact_copies(docs: DataFrame, counters: int | None = None) -> DataFrame:
-    """The rows that `exact_groups` keeps, with all their columns."""
-    return keep_winners(docs, exact_groups(docs, counters))
-
-
 def frequent_items(rows: DataFrame, item: Column, counters: int) -> DataFrame:
     """A Misra-Gries summary: at most `counters` rows of `item` and `count`.
 
@@ -82,14 +98,13 @@ def frequent_items(rows: DataFrame, item: Column, counters: int) -> DataFrame:
     """
     block = F.floor(F.monotonically_increasing_id() / (counters * ROWS_PER_COUNTER))
     counts = rows.select(block.alias("block"), item.alias("item")).repartition("block").groupBy("block", "item").count()
-    merged = _decremented(counts, counters).groupBy("item").agg(F.sum("count").alias("count"))
-    largest = merged.orderBy(F.desc("count"), "item").limit(counters + 1)
-    return _decremented(largest.withColumn("block", F.lit(0)), counters)
+    ranking = Window.partitionBy("block").orderBy(F.desc("count"))
+    whole_block = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summaries = _decremented(counts, F.zeroifnull(F.nth_value("count", counters + 1).over(whole_block)))
+    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"))
+    # No more counts than there are counters can be above this share, so they need not be ranked in one place.
+    return _decremented(merged, merged.agg(F.floor(F.sum("count") / (counters + 1))).scalar())
 
 
-def _decremented(counts: DataFrame, counters: int) -> DataFrame:
-    """Lower all counts of a block together until at most `counters` are left."""
-    block = Window.partitionBy("block").orderBy(F.desc("count"))
-    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    decrement = F.coalesce(F.nth_value("count", counters + 1).over(whole_block), F.lit(0))
+def _decremented(counts: DataFrame, decrement: Column) -> DataFrame:
     return counts.select("item", (F.col("count") - decrement).alias("count")).where("count > 0")

@@ -11,7 +11,7 @@ from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 # Names that the operators use for their own work or results.
-CLASHING = "row key group size score kept digest tokens document id wins _salt shard weight count piece length".split()
+CLASHING = "row key group size score kept digest tokens document id wins _salt common weight count piece length".split()
 
 
 def prose(seed, words):

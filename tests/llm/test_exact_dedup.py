@@ -23,11 +23,14 @@ def test_odd_rows_whether_heavy_or_light(odd_docs, counters):
     assert_same_rows(exact_groups(odd_docs, counters).drop("text_hash"), by_sql(EXACT_GROUPS_SQL, odd_docs))
 
 
-def test_a_very_common_text_is_not_shuffled(spark):
+def test_a_very_common_text_is_not_shuffled(spark, no_broadcasts):
     docs = documents(spark, [(n, "common  text" if n % 3 == 0 else f"text {n // 3}") for n in range(3000)])
     groups = exact_groups(docs, counters=8).drop("text_hash")
     assert_same_rows(groups, by_sql(EXACT_GROUPS_SQL, docs))
     assert shuffled_rows(groups) == 2000
+    kept = drop_exact_copies(docs, counters=8)
+    assert len(kept.collect()) == 1001
+    assert shuffled_rows(kept) == 2001 + 1000
 
 
 def test_the_summary_keeps_its_bounds_over_many_blocks(spark, monkeypatch):
@@ -38,9 +41,10 @@ def test_the_summary_keeps_its_bounds_over_many_blocks(spark, monkeypatch):
     assert all(count - 5000 / 21 <= summary.get(item, 0) <= count for item, count in Counter(items).items())
 
 
-def test_one_row_of_each_text_stays_with_all_its_columns(odd_docs, no_broadcasts):
+@pytest.mark.parametrize("counters", [1, None])
+def test_one_row_of_each_text_stays_with_all_its_columns(odd_docs, no_broadcasts, counters):
     wanted = {row for row in ODD_ROWS if row[0] not in (2, 6) and row[:2] != (None, prose(11, 70))}
-    assert_same_rows(drop_exact_copies(odd_docs), [(*row, *odd_docs.columns[4:]) for row in wanted])
+    assert_same_rows(drop_exact_copies(odd_docs, counters), [(*row, *odd_docs.columns[4:]) for row in wanted])
 
 
 def test_no_documents(no_docs):
