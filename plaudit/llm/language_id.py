@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.draws import DEFAULT_SEED, uniform
 from plaudit.llm.ridge import summed
-from plaudit.llm.texts import annotate, offsets_of, owners_of, to_bytes
+from plaudit.llm.texts import annotate, in_small_batches, offsets_of, owners_of, to_bytes
 from plaudit.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
@@ -169,7 +169,7 @@ def fit_language_identifier(docs: DataFrame, settings: KernelSettings = KernelSe
 
     count = len(passages)
     examples = _sample(labelled, sizes, settings.max_examples, settings).select("lang", "text")
-    sums = summed(examples, normal_equations, (count, count + len(languages)))
+    sums = summed(in_small_batches(examples), normal_equations, (count, count + len(languages)))
     # Landmarks that are copies of each other make the system singular, which least squares tolerates.
     system = sums[:, :count] + settings.ridge * landmarks.kernel(passages)
     coefficients = np.linalg.lstsq(system, sums[:, count:], rcond=1e-12)[0]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from plaudit.functions.draws import DEFAULT_SEED, draw
 from plaudit.learning.averaging import MATRIX_ROWS, Weights, averaged, matrix_rows
 from plaudit.llm.log_bilinear import END, Groups, Tokens, initial_weights, log_probabilities, trained
-from plaudit.llm.texts import annotate, offsets_of, run_sums, split_words, to_binary, to_bytes
+from plaudit.llm.texts import annotate, in_small_batches, offsets_of, run_sums, split_words, to_binary, to_bytes
 from plaudit.operators.joins import lookup
 from plaudit.runtime.batches import portions
 from plaudit.runtime.scratch import materialise
@@ -167,7 +167,7 @@ def token_counts(docs: DataFrame) -> DataFrame:
         if tallies:
             yield from merged(tallies)
 
-    partial = docs.select("text").mapInArrow(tally, "token string, count bigint")
+    partial = in_small_batches(docs).select("text").mapInArrow(tally, "token string, count bigint")
     return partial.repartition("token").groupBy("token").agg(F.sum("count").alias("count"))
 
 

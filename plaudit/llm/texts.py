@@ -10,7 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plaudit.runtime.batches import portions
+from plaudit.runtime.batches import PORTION_BYTES, portions
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, in a session that sends Python a few megabytes at a time unless it has chosen otherwise.
+
+    Spark's default suits short rows. With whole documents, a batch is tens of megabytes, held several times over
+    outside the heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, PORTION_BYTES * 7 // 8)
+    return rows
 
 
 def annotate(rows: DataFrame, source: str, compute: Callable[[pa.Array], list], columns: str) -> DataFrame:
@@ -28,7 +42,7 @@ def annotate(rows: DataFrame, source: str, compute: Callable[[pa.Array], list],
     computed = F.arrow_udf(by_portion, schema).asNondeterministic()
     unused = "_" * (1 + max(map(len, rows.columns)))
     fields = {name: F.col(unused)[name] for name in names}
-    return rows.withColumn(unused, computed(source)).withColumns(fields).drop(unused)
+    return in_small_batches(rows).withColumn(unused, computed(source)).withColumns(fields).drop(unused)
 
 
 class Words(NamedTuple):

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from plaudit.llm.texts import in_small_batches
 from plaudit.llm.warc_records import GZIP_WINDOW, gzip_members, page_record, parse_record
 from plaudit.operators.joins import lookup
 from plaudit.runtime import files
@@ -78,7 +79,7 @@ def write_archives(
             archive = _write_archive(address, name, itertools.chain([first], members), archive_bytes)
             yield pa.RecordBatch.from_pylist([archive], ARCHIVES)
 
-    pages.mapInArrow(write, from_arrow_schema(ARCHIVES)).write.parquet(f"{folder}/{MANIFEST}")
+    in_small_batches(pages).mapInArrow(write, from_arrow_schema(ARCHIVES)).write.parquet(f"{folder}/{MANIFEST}")
     return list_archives(spark, folder)
 
 
