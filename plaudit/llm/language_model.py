@@ -79,6 +79,7 @@ class LanguageModel:
     """`counts` has every training `token` and its `count`; they are `distinct_tokens` and add up to `tokens`."""
 
     counts: DataFrame
+    resident_counts: pa.Table
     tokens: int
     distinct_tokens: int
     units: Units
@@ -112,8 +113,7 @@ class LanguageModel:
 
     def _score_with_resident_words(self, docs: DataFrame) -> DataFrame:
         """A text's score `if_unseen` tokens were all it had, the `gain` from resident counts, and its `rare` words."""
-        resident = _commonest_words(self.counts, self.settings.resident_words).toArrow().combine_chunks()
-        resident = docs.sparkSession.sparkContext.broadcast(resident)
+        resident = docs.sparkSession.sparkContext.broadcast(self.resident_counts)
         units, weights, context = self.units, self.weights, self.settings.context
         texts_seen = units.mass[END] - SMOOTHING
 
@@ -144,8 +144,10 @@ def fit_language_model(docs: DataFrame, settings: LanguageModelSettings = Langua
     ends = F.sum(F.when(F.col("token") == END_TOKEN, F.col("count")))
     tokens, distinct, texts = (value or 0 for value in counts.agg(F.sum("count"), F.count("*"), ends).first())
     word_mass = tokens - texts + SMOOTHING * max(distinct - 1, 0)
-    units = _units(counts, texts, word_mass, settings)
-    return LanguageModel(counts, tokens, distinct, units, _train(docs, units, tokens, settings), settings)
+    commonest = _commonest_words(counts, max(settings.resident_words, settings.word_units))
+    units = _units(counts, commonest[: settings.word_units], texts, word_mass, settings)
+    weights = _train(docs, units, tokens, settings)
+    return LanguageModel(counts, commonest[: settings.resident_words], tokens, distinct, units, weights, settings)
 
 
 def token_counts(docs: DataFrame) -> DataFrame:
@@ -171,14 +173,22 @@ def token_counts(docs: DataFrame) -> DataFrame:
     return partial.repartition("token").groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def _commonest_words(counts: DataFrame, limit: int) -> DataFrame:
-    short = counts.where(F.octet_length("token").between(1, LONGEST_RESIDENT_BYTES))
-    return short.orderBy(F.desc("count"), "token").limit(limit)
+def _commonest_words(counts: DataFrame, limit: int) -> pa.Table:
+    """The first words by count. A histogram tells how common they must be, so that only those are ranked."""
+    words = counts.where(F.octet_length("token").between(1, LONGEST_RESIDENT_BYTES))
+    levels = words.groupBy(F.floor(4 * F.log2("count"))).agg(F.min("count"), F.count("*")).collect()
+    least, found = 0, 0
+    for _, smallest, size in sorted(levels, reverse=True):
+        if found < limit:
+            least, found = smallest, found + size
+    ranked = words.where(F.col("count") >= least).orderBy(F.desc("count"), "token")
+    return ranked.limit(limit).toArrow().combine_chunks()
 
 
-def _units(counts: DataFrame, texts: int, word_mass: float, settings: LanguageModelSettings) -> Units:
-    words = {word: count + SMOOTHING for word, count in _commonest_words(counts, settings.word_units).collect()}
-    others = counts.where(~F.col("token").isin(END_TOKEN, *words))
+def _units(counts: DataFrame, own: pa.Table, texts: int, word_mass: float, settings: LanguageModelSettings) -> Units:
+    words = {row["token"]: row["count"] + SMOOTHING for row in own.to_pylist()}
+    listed = counts.sparkSession.createDataFrame(pa.table({"token": [END_TOKEN, *words]}))
+    others = counts.join(F.broadcast(listed), "token", "left_anti")
     by_initials = others.groupBy(F.substring("token", 1, INITIAL_LETTERS).alias("initials"))
     masses = by_initials.agg(F.sum(F.col("count") + SMOOTHING).alias("mass"))
     initials = dict(masses.orderBy(F.desc("mass"), "initials").limit(settings.initial_units).collect())
