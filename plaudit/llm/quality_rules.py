@@ -24,9 +24,12 @@ WITH split AS (
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
            [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
+), windows AS (
+    SELECT place, unnest(range(len(words))) AS start,
+           unnest(words) AS a, unnest(words[2:]) AS b, unnest(words[3:]) AS c
+    FROM split
 ), repeated AS (
-    SELECT place, start FROM (SELECT place, words, unnest(range(1, len(words) - 1)) AS start FROM split)
-    QUALIFY count(*) OVER (PARTITION BY place, words[start], words[start + 1], words[start + 2]) > 1
+    SELECT place, start FROM windows WHERE c IS NOT NULL QUALIFY count(*) OVER (PARTITION BY place, a, b, c) > 1
 ), covered AS (
     SELECT place, count(DISTINCT start + step) AS n FROM repeated, range(3) AS steps(step) GROUP BY place
 )
