@@ -5,6 +5,7 @@ preformatted text keeps its spacing, and the cells of a table line up in columns
 """
 
 import re
+import string
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
@@ -13,6 +14,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from plaudit.llm.html_styles import apply_styles
 from plaudit.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, TABLE_PARTS, Element, parse_html
 from plaudit.llm.texts import annotate
 
@@ -24,7 +26,9 @@ PREFORMATTED = {"pre", "textarea", "xmp"}
 INDENTED = {"blockquote", "dd"}
 
 SPACES = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([\w-]+)")
+# The list styles that an ordered list's `type` stands for, and the Roman numerals.
+LIST_TYPES = {"a": "lower-alpha", "A": "upper-alpha", "i": "lower-roman", "I": "upper-roman"}
+ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
 BULLET, INDENT, COLUMN_GAP = "- ", "    ", 2
 # A cell is not aligned beyond these bounds, so that padding cannot outgrow the text many times over.
 WIDEST_COLUMN, MOST_COLUMNS = 80, 64
@@ -34,7 +38,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Add the visible `text` of each page's `html`, replacing a column of that name. No row is moved or dropped.
 
     Null or empty markup gives an empty text, and broken markup of any length or depth is repaired. What is hidden by
-    its kind of element, by a `hidden` attribute or by an inline style is left out; style sheets are not applied.
+    its kind of element, by a `hidden` attribute or by the page's own CSS is left out; linked sheets are not fetched.
+    A page that hides its whole body, as some do until a script has run, is shown all the same.
     """
 
     def render_all(markup: pa.Array) -> list:
@@ -44,7 +49,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 
 def visible_text(html: str) -> str:
-    return "\n".join(_lines(parse_html(html), _Style()))
+    root = parse_html(html)
+    apply_styles(root)
+    return "\n".join(_lines(root, _Style()))
 
 
 class _Style(NamedTuple):
@@ -53,6 +60,7 @@ class _Style(NamedTuple):
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
+    list_style: str = "disc"
 
 
 class _Page:
@@ -107,7 +115,7 @@ def _shown(parent: Element, inherited: _Style) -> Iterator[tuple[Element | str,
                 yield child, inherited, ""
             continue
         attributes, style = child.attributes, inherited
-        declared = dict(DECLARATION.findall(attributes["style"].lower())) if "style" in attributes else {}
+        declared = {} if child.tag in ("body", "html") else child.style
         closed = "hidden" in attributes or child.tag == "dialog" and "open" not in attributes
         display = declared.get("display", "none" if closed else "")
         if child.tag in UNSEEN or display == "none":
@@ -116,6 +124,9 @@ def _shown(parent: Element, inherited: _Style) -> Iterator[tuple[Element | str,
             style = style._replace(visible=declared["visibility"] not in ("hidden", "collapse"))
         if "white-space" in declared or child.tag in PREFORMATTED:
             style = style._replace(preformatted=declared.get("white-space", "pre").startswith(("pre", "break")))
+        if "list-style" in declared or child.tag in LISTS:
+            usual = LIST_TYPES.get(attributes.get("type"), "decimal") if child.tag == "ol" else "disc"
+            style = style._replace(list_style=declared.get("list-style", usual))
         yield child, style, display
 
 
@@ -133,9 +144,27 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(match[1]) if match else default
 
 
+def _marker(list_style: str, number: int | None) -> str:
+    """What stands before a list item. A number that letters or numerals cannot show is written in digits."""
+    case, _, system = list_style.partition("-")
+    if list_style == "none":
+        return ""
+    if number is None or case not in ("decimal", "lower", "upper"):
+        return BULLET
+    label, rest = "", number
+    if system in ("alpha", "latin"):
+        while rest > 0:
+            rest, letter = divmod(rest - 1, 26)
+            label = string.ascii_lowercase[letter] + label
+    elif system == "roman" and 0 < number < 4000:
+        for numeral, value in ROMAN.items():
+            label, rest = label + numeral * (rest // value), rest % value
+    return f"{(label.upper() if case == 'upper' else label) or number}. "
+
+
 def _flow(parent: Element, inherited: _Style, page: _Page) -> None:
     children = list(_shown(parent, inherited))
-    if parent.tag != "ol":
+    if parent.tag not in LISTS:
         for child, style, display in children:
             _place(child, style, display, page)
         return
@@ -144,10 +173,10 @@ def _flow(parent: Element, inherited: _Style, page: _Page) -> None:
     number = _number(parent, "start", sum(is_item) if step < 0 else 1) - step
     for (child, style, display), counted in zip(children, is_item, strict=True):
         number = _number(child, "value", number + step) if counted else number
-        _place(child, style, display, page, f"{number}. ")
+        _place(child, style, display, page, number)
 
 
-def _place(node: Element | str, style: _Style, display: str, page: _Page, marker: str = BULLET) -> None:
+def _place(node: Element | str, style: _Style, display: str, page: _Page, number: int | None = None) -> None:
     if isinstance(node, str):
         page.write(node, style.preformatted)
     elif node.tag == "br":
@@ -158,7 +187,7 @@ def _place(node: Element | str, style: _Style, display: str, page: _Page, marker
         margin = node.tag in PARAGRAPHS and not (node.tag in LISTS and style.in_list)
         page.end_block(margin)
         if node.tag == "li":
-            page.add(_lines(node, style._replace(in_list=True)), marker)
+            page.add(_lines(node, style._replace(in_list=True)), _marker(style.list_style, number))
         elif node.tag in INDENTED:
             page.add(_lines(node, style), INDENT)
         elif node.tag == "table":

@@ -41,6 +41,49 @@ def test_layout(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "css, shown",
+    [
+        (".note { display: none }", "ad"),
+        ("DIV > .note, #last { display: none }", "ac"),
+        ("div .note.deep { visibility: hidden }", "abd"),
+        ("div > * > i, p div i, div div { display: none }", "abd"),
+        ("#last { display: inline } i.note { display: inline } i { display: none }", "bcd"),
+        ("i { display: none } i { display: inline }", "abcd"),
+        ("i { display: none ! important } #last { display: inline }", ""),
+        ("i:hover, i + i, i[title], :not(b, i, u), .NOTE { display: none }", "abcd"),
+        ("@media print { i { display: none } } @media (max-width: 9px) { i { display: none } }", "abcd"),
+        ("@import 'x'; i { display: none } @media screen and (min-width: 9px) { .deep { display: inline } }", "c"),
+        ("/* i { display: none } */ } #last { content: '}'; display: none } @keyframes k { i { display: none", "abc"),
+        ("html, body { display: none }", "abcd"),
+    ],
+)
+def test_style_sheets_decide_what_is_shown(css, shown):
+    body = "<body><div><i>a</i><i class=note>b</i><p><i class='deep note'>c</i></div><i id=last>d</i>"
+    assert "".join(visible_text(f"<html>{body}<style>{css}</style>").split()) == shown
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<style>b{display:none}i{display:block}</style>a<b style='display:inline'>b</b><i>c</i>", "ab\nc"),
+        ("<style media=print>p{display:none}</style><template><style>p{display:none}</style></template><p>a", "a"),
+        ("<style>nav ul{list-style:none}p{white-space:pre}</style><nav><ul><li>a</ul></nav><p>b  c", "a\n\nb  c"),
+        ("<ol type=a start=26><li>x<li>y<li value=0>z</ol>", "z. x\naa. y\n0. z"),
+        ("<ol type=I start=1994><li>x<ul><li>y</ul></ol>", "MCMXCIV. x\n         - y"),
+        ("<ul style='list-style-type:decimal'><li>x<li style='list-style:square'>y<li>z", "1. x\n- y\n3. z"),
+    ],
+)
+def test_styled_layout(html, text):
+    assert visible_text(html) == text
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([*"{}();,>*.#'\" p", "/*", "*/", "@media", "display:block", "!important"])))
+def test_broken_style_sheets_lose_no_text(parts):
+    assert visible_text(f"<style>{''.join(parts)}</style><p class=p id=p>x") == "x"
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(["x", " ", *(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/"))]), max_size=60))
 def test_no_visible_text_is_lost_or_repeated_in_any_soup_of_tags(parts):
