@@ -47,7 +47,10 @@ def best_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) ->
     one bin, and any that is worth more is exchanged for one of them. Uses may be fractions.
     """
     configurations = _greedy_configurations(sizes, demand, capacity)
-    inverse = np.linalg.inv(configurations)
+    # `numpy.linalg.inv` can wait forever for its threads in a process that has forked.
+    inverse = np.eye(len(sizes))
+    for place, counts in enumerate(configurations.T):
+        _exchange(inverse, inverse @ counts, place)
     uses, least = np.maximum(inverse @ demand, 0), sizes @ demand / capacity
     totals = [uses.sum()]
     while len(totals) <= PATIENCE or totals[-1] * (1 + TOLERANCE) < totals[-PATIENCE]:
@@ -60,23 +63,33 @@ def best_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) ->
         room = np.divide(uses, direction, out=np.full(len(uses), np.inf), where=direction > 1e-7)
         leaving = room.argmin()
         uses = np.maximum(uses - room[leaving] * direction, 0)
-        pivot = inverse[leaving] / direction[leaving]
-        inverse -= np.outer(direction, pivot)
-        configurations[:, leaving], uses[leaving], inverse[leaving] = entering, room[leaving], pivot
+        configurations[:, leaving], uses[leaving] = entering, room[leaving]
+        _exchange(inverse, direction, leaving)
         totals.append(uses.sum())
     return configurations, uses
 
 
+def _exchange(inverse: np.ndarray, direction: np.ndarray, leaving: int) -> None:
+    """Update a matrix's `inverse` for a new column in the place `leaving`; `direction` is the inverse times it."""
+    pivot, moved = inverse[leaving] / direction[leaving], np.flatnonzero(direction)
+    inverse[moved] -= np.outer(direction[moved], pivot)
+    inverse[leaving] = pivot
+
+
 def _greedy_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """Fill a bin with the largest sizes still wanted and repeat it until one runs out; and so on for each size."""
+    """Fill a bin with the largest sizes still wanted and repeat it until one runs out; and so on for each size.
+
+    Each configuration stands in the column of the size that ran out, so the matrix can be inverted along its diagonal.
+    """
     configurations = np.zeros((len(sizes), len(sizes)), int)
     left, wanted = demand.astype(float), np.ones(len(sizes), bool)
-    for counts in configurations.T:
-        room = capacity
+    while wanted.any():
+        counts, room = np.zeros(len(sizes), int), capacity
         while (fitting := np.flatnonzero(wanted & (sizes <= room))).size:
             counts[fitting[0]], room = divmod(room, sizes[fitting[0]])
         repeats = np.divide(left, counts, out=np.full(len(left), np.inf), where=counts > 0)
-        left, wanted[repeats.argmin()] = left - repeats.min() * counts, False
+        spent = repeats.argmin()
+        left, wanted[spent], configurations[:, spent] = left - repeats[spent] * counts, False, counts
     return configurations
 
 
