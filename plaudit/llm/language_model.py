@@ -123,8 +123,7 @@ class LanguageModel:
             if_unseen = np.log10(SMOOTHING / units.mass)[tokens.stream[tokens.places]]
             if_unseen += log_probabilities(weights, units.groups, tokens) / math.log(10)
 
-            places = pc.index_in(distinct, resident.value["token"])
-            counts = resident.value["count"].take(places).fill_null(0).to_numpy()
+            counts = _counts_of(distinct, resident.value)
             is_rare = (counts == 0)[ids]
             rare_counts = run_sums(is_rare, lengths)
             gain = run_sums(np.log10(counts / SMOOTHING + 1)[ids], lengths) + math.log10(texts_seen / SMOOTHING + 1)
@@ -135,6 +134,14 @@ class LanguageModel:
         return annotate(docs, "text", score_texts, columns)
 
 
+def _counts_of(distinct: pa.Array, counts: pa.Table) -> np.ndarray:
+    """Each word's count, or 0. The search runs from the counts to the words, which makes the smaller hash table."""
+    places = pc.index_in(counts["token"], distinct)
+    found = np.zeros(len(distinct), np.int64)
+    found[places.drop_null().to_numpy()] = counts["count"].filter(places.is_valid()).to_numpy()
+    return found
+
+
 def fit_language_model(docs: DataFrame, settings: LanguageModelSettings = LanguageModelSettings()) -> LanguageModel:
     """Learn from every token of every `text`; `doc_id` only decides a document's shard.
 

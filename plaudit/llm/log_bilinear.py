@@ -6,6 +6,7 @@ thousands of units. An option's score is the product of the prediction and its t
 logarithm of its share of the corpus.
 """
 
+import functools
 import itertools
 from typing import NamedTuple
 
@@ -35,7 +36,7 @@ class Tokens(NamedTuple):
         return cls(stream, np.arange(len(units) + len(counts)) + context * (owners_of(counts + 1) + 1))
 
     def histories(self, places: np.ndarray, context: int) -> list[np.ndarray]:
-        return [self.stream[places - back] for back in range(1, context + 1)]
+        return [self.stream.take(places - back) for back in range(1, context + 1)]
 
 
 class Groups(NamedTuple):
@@ -105,16 +106,22 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(np.minimum(-values, 60)))
 
 
-def _summed_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = rows.astype(np.uint16, copy=False).argsort(kind="stable")
-    firsts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-    return rows[order[firsts]], np.add.reduceat(values.take(order, axis=0), firsts)
+@functools.lru_cache(maxsize=4)
+def _cell_numbers(rows: int, width: int) -> np.ndarray:
+    return np.arange(rows * width).reshape(rows, width)
+
+
+def _summed_by_row(rows: np.ndarray, values: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """A matrix of zeros with each line of `values` added to its row. NumPy scatters cells far faster than rows."""
+    total = np.zeros(shape, values.dtype)
+    np.add.at(total.ravel(), _cell_numbers(*shape).take(rows, axis=0).ravel(), values.ravel())
+    return total
 
 
 def contrastive_gradients(
     weights: Weights, histories: list[np.ndarray], real: np.ndarray, noise: np.ndarray, counted: np.ndarray
-) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
-    """The rows of each matrix that the loss for telling `real` options from `noise` depends on, and its gradient there.
+) -> Weights:
+    """The gradient of the loss for telling `real` options from `noise`.
 
     `real` has a target row for each bundle, token and step, and `noise` one for each bundle, sample and step. Noise is
     drawn by the corpus shares, so they cancel out of the odds. Tokens that are not `counted` only fill their bundles.
@@ -125,21 +132,18 @@ def contrastive_gradients(
     shared, own = np.column_stack([real[:, 0, 0], noise.reshape(bundles, -1)]), real[:, :, 1]
     shared_vectors, own_vectors = weights["target"].take(shared, axis=0), weights["target"].take(own, axis=0)
     shift = float(np.log(samples))
-    shared_errors = _sigmoid(predictions @ shared_vectors.mT - shift)
+    shared_errors = _sigmoid(predictions @ np.ascontiguousarray(shared_vectors.mT) - shift)
     shared_errors[:, :, 0] -= 1
     shared_errors *= counted[:, :, None]
     own_errors = ((_sigmoid(np.einsum("btd,btd->bt", predictions, own_vectors) - shift) - 1) * counted)[:, :, None]
 
-    width = predictions.shape[2]
-    pull = (shared_errors @ shared_vectors + own_errors * own_vectors).reshape(-1, width)
+    pull = np.ascontiguousarray((shared_errors @ shared_vectors + own_errors * own_vectors)[:, :, :-1])
     pushes = np.concatenate([shared_errors.mT @ predictions, own_errors * predictions], axis=1)
-    units, sums = zip(*(_summed_by_row(history, pull) for history in histories), strict=True)
-    sums = [part[:, :-1] for part in sums]
-    by_position = [(part * weights["context"][rows]).sum(axis=0) for rows, part in zip(units, sums, strict=True)]
+    pulls = np.stack([_summed_by_row(history, pull, weights["context"].shape) for history in histories])
     return {
-        "target": _summed_by_row(np.column_stack([shared, own]).ravel(), pushes.reshape(-1, width)),
-        "context": _summed_by_row(np.concatenate(units), np.vstack(list(map(np.multiply, sums, weights["position"])))),
-        "position": (slice(None), np.stack(by_position)),
+        "target": _summed_by_row(np.column_stack([shared, own]), pushes, weights["target"].shape),
+        "context": np.einsum("pud,pd->ud", pulls, weights["position"]),
+        "position": np.einsum("pud,ud->pd", pulls, weights["context"]),
     }
 
 
@@ -162,9 +166,9 @@ def trained(
         batch = slice(step, None, steps)
         histories = tokens.histories(places[batch].ravel(), len(weights["position"]))
         gradients = contrastive_gradients(weights, histories, real[batch], noise[batch], counted[batch])
-        for name, (rows, gradient) in gradients.items():
-            squares[name][rows] += np.einsum("nd,nd->n", gradient, gradient)[:, None]
-            weights[name][rows] -= gradient * (rate * (1 - step / steps / 2) / np.sqrt(squares[name][rows]))
+        for name, gradient in gradients.items():
+            squares[name] += np.einsum("nd,nd->n", gradient, gradient)[:, None]
+            weights[name] -= gradient * (rate * (1 - step / steps / 2) / np.sqrt(squares[name]))
     return weights
 
 

@@ -95,9 +95,9 @@ def test_gradients_match_finite_differences(small_model):
         fooled = np.logaddexp(0, np.take_along_axis(odds, noise.reshape(4, 1, -1), axis=2)).sum(axis=2)
         return ((missed + fooled) * counted).sum()
 
-    for name, (rows, values) in contrastive_gradients(weights, histories, real, noise, counted).items():
-        gradient = np.zeros_like(weights[name])
-        gradient[rows] = values
+    gradients = contrastive_gradients(weights, histories, real, noise, counted)
+    assert gradients.keys() == weights.keys()
+    for name, gradient in gradients.items():
         nudge = random.normal(0, 1e-6, gradient.shape)
         slope = (loss(weights | {name: weights[name] + nudge}) - loss(weights | {name: weights[name] - nudge})) / 2
         assert slope == pytest.approx((gradient * nudge).sum(), rel=1e-4)
