@@ -1,5 +1,6 @@
 """Bin packing by linear grouping (Fernandez de la Vega and Lueker, 1981), for the pieces that one task holds."""
 
+import itertools
 from collections import defaultdict
 
 import numpy as np
@@ -18,16 +19,15 @@ def pack(lengths: np.ndarray, capacity: int, groups: int) -> np.ndarray:
     left goes where it fits best.
     """
     order = np.argsort(-lengths, kind="stable")
-    sizes, demand = rounded_sizes(lengths[order][lengths[order] > capacity * SMALL_SHARE], groups)
-    bins, opened = np.full(len(lengths), -1), 0
-    if len(sizes):
+    large = order[lengths[order] > capacity * SMALL_SHARE]
+    bins = np.full(len(lengths), -1)
+    if len(large):
+        sizes, demand = rounded_sizes(lengths[large], groups)
         configurations, uses = best_configurations(sizes, demand, capacity)
-        uses = np.floor(uses + 1e-9).astype(int)
-        opened, kinds = uses.sum(), np.repeat(np.arange(len(uses)), uses)
-        for places, items in zip(configurations, np.split(order, np.cumsum(demand)), strict=False):
-            slots = np.repeat(np.arange(opened), places[kinds])[: len(items)]
-            bins[items[: len(slots)]] = slots
-    loads = np.bincount(bins[bins >= 0], lengths[bins >= 0], opened).astype(int)
+        layouts = [sizes.repeat(counts).tolist() for counts in configurations.T]
+        planned = [layout for layout, count in zip(layouts, uses, strict=True) for _ in range(int(count + 1e-9))]
+        bins[large] = substitute(lengths[large].tolist(), sorted(planned, reverse=True), capacity)
+    loads = np.bincount(bins[bins >= 0], lengths[bins >= 0]).astype(int)
     rest = order[bins[order] < 0]
     bins[rest] = best_fit(lengths[rest].tolist(), (capacity - loads).tolist(), capacity)
     return bins
@@ -111,6 +111,30 @@ def _richest_configuration(sizes: np.ndarray, prices: np.ndarray, capacity: int)
     return counts
 
 
+def substitute(lengths: list[int], planned: list[list[int]], capacity: int) -> list[int]:
+    """The bin of each length, or -1, where each bin is `planned` as a list of rounded sizes.
+
+    A place takes the longest length left that fits it. The last place of a bin also gets all the room that the others
+    did not need, for as many lengths as fit, which wins back what rounding up gave away.
+    """
+    waiting = defaultdict(list)
+    for number, length in reversed(list(enumerate(lengths))):
+        waiting[length].append(number)
+    # Bit n is set while a length of n is waiting.
+    available, chosen = sum(1 << length for length in waiting), [-1] * len(lengths)
+    for number, sizes in enumerate(planned):
+        room = capacity
+        for size in itertools.chain(sizes[:-1], itertools.repeat(capacity)):
+            if fitting := available & ((2 << min(size, room)) - 1):
+                length = fitting.bit_length() - 1
+                chosen[waiting[length].pop()], room = number, room - length
+                if not waiting[length]:
+                    available ^= 1 << length
+            elif size >= room:
+                break
+    return chosen
+
+
 def best_fit(lengths: list[int], rooms: list[int], capacity: int) -> list[int]:
     """Put each length into the bin with the least room that holds it, beginning with bins that have these `rooms`."""
     by_room = defaultdict(list)

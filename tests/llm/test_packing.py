@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from plaudit.llm import jobs
 from plaudit.llm.byte_pairs import BytePairEncoder
-from plaudit.llm.linear_grouping import best_fit, pack, rounded_sizes
+from plaudit.llm.linear_grouping import best_fit, pack, rounded_sizes, substitute
 from plaudit.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tests.llm.corpus import ODD_ROWS
 from tests.support import assert_same_rows, frame
@@ -81,6 +81,16 @@ def test_configurations_beat_best_fit_alone_on_awkward_lengths():
     assert bins < 0.96 * len(set(best_fit(sorted(lengths.tolist(), reverse=True), [], 1024)))
 
 
+def test_the_last_place_of_a_bin_gets_the_room_that_the_others_left():
+    assert substitute([6, 5, 4, 4, 4], [[7, 3], [7, 3]], 10) == [0, 1, 0, 1, -1]
+    assert substitute([4, 3, 3], [[5, 5], [5, 5]], 10) == [0, 0, 0]
+
+
+def test_rounding_costs_next_to_nothing_where_few_lengths_are_small():
+    lengths = np.random.default_rng(0).lognormal(5.5, 0.6, 10_000).astype(int) % 1024 + 1
+    assert len(set(pack(lengths, 1024, 256))) < 1.002 * lengths.sum() / 1024
+
+
 def test_odd_rows_read_back_from_sequences_packed_in_shards(odd_docs, encoder, ids_of):
     packed = pack_pieces(cut_pieces(odd_docs, encoder, 500, end_id=2), 500, shard_pieces=6)
     rows = packed.collect()
