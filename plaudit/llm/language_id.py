@@ -12,11 +12,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.functions.draws import DEFAULT_SEED, uniform
 from plaudit.llm.ridge import summed
+from plaudit.llm.saved_models import load_model, save_model
 from plaudit.llm.texts import annotate, in_small_batches, offsets_of, owners_of, to_bytes
 from plaudit.operators.ranking import top_per_group
 
@@ -141,6 +142,20 @@ class LanguageIdentifier:
             return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
         return annotate(docs, "text", self._best, "lang_pred string, score double")
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder."""
+        fields, arrays = {"languages": self.languages}, {}
+        if self.languages:
+            fields["order"], arrays = self.spectrum.order, {"codes": self.spectrum.codes, "weights": self.weights}
+        save_model(spark, folder, "language identifier", fields, arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageIdentifier":
+        fields, arrays = load_model(spark, folder, "language identifier")
+        if not fields["languages"]:
+            return cls([])
+        return cls(fields["languages"], Spectrum(fields["order"], arrays["codes"]), arrays["weights"])
+
     def _best(self, texts: pa.Array) -> list:
         scores = self.spectrum.product(texts, self.weights.__getitem__, len(self.languages))
         readable = pc.match_substring_regex(texts, LETTER).fill_null(False)

@@ -7,17 +7,18 @@ exact counts over the whole corpus give. So every probability is normalised over
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.functions.draws import DEFAULT_SEED, draw
 from plaudit.learning.averaging import MATRIX_ROWS, Weights, averaged, matrix_rows
 from plaudit.llm.log_bilinear import END, Groups, Tokens, initial_weights, log_probabilities, trained
+from plaudit.llm.saved_models import load_model, save_model
 from plaudit.llm.texts import annotate, in_small_batches, offsets_of, run_sums, split_words, to_binary, to_bytes
 from plaudit.operators.joins import lookup
 from plaudit.runtime.batches import portions
@@ -111,6 +112,28 @@ class LanguageModel:
             (F.col("if_unseen") + gain).alias("score"),
         ).withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder. The counts are written by the executors, however many there are."""
+        fields = {
+            "tokens": self.tokens,
+            "distinct_tokens": self.distinct_tokens,
+            "words": self.units.words,
+            "initials": self.units.initials,
+            "settings": asdict(self.settings),
+        }
+        arrays = self.weights | {"mass": self.units.mass}
+        save_model(spark, folder, "language model", fields, arrays, counts=self.counts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        fields, weights = load_model(spark, folder, "language model")
+        settings, mass = LanguageModelSettings(**fields["settings"]), weights.pop("mass")
+        groups = Groups.by_frequency(mass / mass.sum(), settings.groups)
+        units = Units(fields["words"], fields["initials"], mass, groups)
+        counts = spark.read.parquet(f"{folder}/counts")
+        resident = _commonest_words(counts, settings.resident_words)
+        return cls(counts, resident, fields["tokens"], fields["distinct_tokens"], units, weights, settings)
+
     def _score_with_resident_words(self, docs: DataFrame) -> DataFrame:
         """A text's score `if_unseen` tokens were all it had, the `gain` from resident counts, and its `rare` words."""
         resident = docs.sparkSession.sparkContext.broadcast(self.resident_counts)

@@ -9,11 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.functions.draws import DEFAULT_SEED, draw
 from plaudit.llm.ridge import summed
+from plaudit.llm.saved_models import load_model, save_model
 from plaudit.llm.text_statistics import STATISTICS, text_statistics
 from plaudit.llm.texts import annotate
 from plaudit.operators.joins import lookup
@@ -81,6 +82,17 @@ class QualityModel:
         scored = self.score(docs.select("text", F.struct("*").alias("document")))
         return scored.where("predicted = 1").select("document.*")
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder."""
+        arrays = vars(self.features) | {"weights": self.weights, "calibration": np.stack(self.calibration)}
+        save_model(spark, folder, "quality model", {"base_rate": self.base_rate, "threshold": self.threshold}, arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        fields, arrays = load_model(spark, folder, "quality model")
+        features = FourierFeatures(arrays["frequencies"], arrays["phases"])
+        return cls(features, arrays["weights"], calibration=tuple(arrays["calibration"]), **fields)
+
     def _judge(self, statistics: np.ndarray) -> list:
         scores = np.interp(self.features(statistics) @ self.weights + self.base_rate, *self.calibration)
         return [pa.array(scores), pa.array((scores >= self.threshold).astype(np.int32))]
