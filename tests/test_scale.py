@@ -55,6 +55,11 @@ def test_only_a_small_dimension_is_broadcast(spark, facts, dimension):
     assert "BroadcastHashJoin" not in physical_plan(lookup(facts, "left", key=spark.range(10**9).toDF("key")))
 
 
+def test_exploded_facts_are_never_broadcast(spark):
+    exploded = spark.range(100).select(F.explode(F.sequence("id", F.col("id") + 1000)).alias("key"))
+    assert "Broadcast" not in physical_plan(lookup(exploded, key=spark.range(10**9).toDF("key")))
+
+
 def test_rows_are_numbered_without_a_single_partition(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(spark.range(1000).withColumn("tier", F.col("id") % 3), [F.desc("tier"), "id"], "n")
