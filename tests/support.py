@@ -1,5 +1,6 @@
 """Helpers for building tables and comparing results."""
 
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -124,3 +125,22 @@ def recorded_plans(spark):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         yield plans
     plans += [store.execution(number).get().physicalPlanDescription() for number in range(first, latest() + 1)]
+
+
+@contextmanager
+def moved_bytes(spark):
+    """Fills a counter with the bytes `shuffled` and `written` by all jobs that run inside."""
+    context, tag, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield moved
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    for number in {number for job in jobs for number in job.stageIds}:
+        if context.statusTracker().getStageInfo(number):
+            stage = core.statusStore().lastStageAttempt(number)
+            moved.update(shuffled=stage.shuffleWriteBytes(), written=stage.outputBytes())
+    assert moved.total()

@@ -1,14 +1,17 @@
 """Learned word vectors must put words with like contexts close together."""
 
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from plaudit.learning import skipgram
 from plaudit.learning.skipgram import SkipGram, train_both_vectors, train_word_vectors
 from plaudit.plans import vectors
-from tests.support import expected, frame, settings, tuples
+from tests.support import expected, frame, moved_bytes, recorded_plans, settings, tuples
 from tests.test_neighbours import assert_close, brute_force
 
 
@@ -88,6 +91,33 @@ def test_updates_lower_the_loss_tell_rare_contexts_apart_and_ignore_partitioning
     np.testing.assert_allclose(train(2, partitions=1)[1], words, 0, 1e-5)
 
 
+def test_encoding_and_counting_never_share_a_task(spark):
+    with recorded_plans(spark) as plans:
+        train_word_vectors(frame(spark, "review string", [("a b",)] * 5), settings=SkipGram(dimensions=2, updates=0))
+    assert any("MapInArrow" in plan for plan in plans)
+    assert not any("MapInArrow" in plan and "ArrowEvalPython" in plan for plan in plans)
+
+
+def test_moving_vectors_makes_no_whole_copy_of_them():
+    count, ids = 5000, np.arange(5000)
+    rows = {"word_id": ids, "is_context": [True] * count, "occurrences": ids + 1}
+    rows["vector"] = list(np.zeros((count, 300), np.float32))
+    side, gradient = skipgram._Side(pa.table(rows), True, count, SkipGram()), np.ones((count, 300), np.float32)
+    tracemalloc.start()
+    side.climb(ids, gradient, 0.5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < gradient.nbytes / 4
+    np.testing.assert_allclose(side.vectors, 0.5 / 300**0.5, 1e-5)
+
+
+def test_only_trained_vectors_that_are_wanted_are_shuffled(spark):
+    documents = frame(spark, "review string", [(f"w{n} w{(n + 1) % 500}",) for n in range(500)])
+    with moved_bytes(spark) as moved:
+        train_word_vectors(documents, settings=SkipGram(min_count=1, updates=1))
+    assert moved["shuffled"] < 1.5 * 500 * 300 * 4
+
+
 def test_learned_neighbours_are_mostly_the_true_ones_and_praise_lies_near_praise(spark, data_dir, learned):
     similar = vectors.learned_similar_words(spark, data_dir).collect()
     assert_close(similar, brute_force((row.word, row.vector) for row in learned))
