@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from plaudit.functions.arrays import computed_once
 from plaudit.functions.dates import month_end
 from plaudit.functions.text import digest
-from plaudit.operators.joins import lookup, narrowed_to
+from plaudit.operators.joins import candidates, lookup, narrowed_to, without
 
 
 def upserted(rows: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
     """`rows` after the delivered rows have replaced or joined them."""
-    return lookup(rows, "left_anti", **{key: delivered.select(key)}).unionByName(delivered)
+    return without(rows, delivered, key).unionByName(delivered)
 
 
 def new_or_edited(stored: DataFrame, delivered: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
@@ -39,7 +39,8 @@ def upsert_outcomes(before: DataFrame, written: DataFrame, key: str, previous: S
 def monthly_count_changes(stored_reviews: DataFrame, reviews: DataFrame, tips: DataFrame) -> DataFrame:
     """(source, month_end, posts) by which delivered posts change the monthly counts of distinct reviews and of tips."""
     ids = reviews.select("review_id")
-    replaced = lookup(stored_reviews.select("review_id", "date"), "left_semi", review_id=ids).distinct()
+    dated = candidates(stored_reviews.select("review_id", "date"), ids, "review_id")
+    replaced = lookup(dated, "left_semi", stored_reviews, review_id=ids).distinct()
 
     def steps(posts: DataFrame, source: str, step: int) -> DataFrame:
         return posts.select(F.lit(source), month_end("date"), F.lit(step)).toDF("source", "month_end", "step")

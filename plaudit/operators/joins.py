@@ -52,6 +52,30 @@ def probably_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame | No
     keys = keys.select(key)
     if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), key, "left_semi")
+    bloom = _bloom_filter(rows, keys, key)
+    return None if bloom is None else rows.join(*bloom, "left_semi")
+
+
+def candidates(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """At least the rows whose key is in `keys`, without a shuffle."""
+    narrowed = probably_among(rows, keys, key)
+    return rows if narrowed is None else narrowed
+
+
+def without(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not in `keys`. Only those that a Bloom filter cannot clear are shuffled."""
+    keys = keys.select(key)
+    bloom = None if fits_broadcast(keys) else _bloom_filter(rows, keys, key)
+    if bloom is None:
+        return lookup(rows, "left_anti", **{key: keys})
+    doubtful = rows.join(*bloom, "left_semi").join(keys, key, "left_anti")
+    return doubtful.unionByName(rows.join(*bloom, "left_anti"))
+
+
+def _bloom_filter(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, Column] | None:
+    """A table to join rows to, and the condition; None for too many keys, or for keys that would hash differently."""
+    if rows.schema[key].dataType != keys.schema[key].dataType:
+        return None
     words = max(1, math.ceil(keys.count() / KEYS_PER_WORD))
     if words > MAX_FILTER_WORDS:
         return None
@@ -62,7 +86,7 @@ def probably_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame | No
     word = F.shiftrightunsigned(hashed, 6 * BITS_PER_KEY) % words
     bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     matches = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(bloom), matches, "left_semi")
+    return F.broadcast(bloom), matches
 
 
 def key_sample(rows: DataFrame) -> DataFrame:

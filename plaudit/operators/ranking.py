@@ -19,8 +19,9 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """Each key's row with the greatest `version`, less that column. Repeats combine before the shuffle."""
-    values = F.struct(*(column for column in rows.columns if column not in (*key, version)))
-    return rows.groupBy(*key).agg(F.max_by(values, version).alias("_latest")).select(*key, "_latest.*")
+    # One aggregate per column lets Spark leave out the columns that are not used.
+    latest = (F.max_by(column, version).alias(column) for column in rows.columns if column not in key)
+    return rows.groupBy(*key).agg(*latest).drop(version)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from plaudit.runtime import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Text takes far less room this way than with Snappy, which is Spark's default.
+COMPRESSION = "zstd"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,5 +36,5 @@ def materialise(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(path)

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plaudit.operators.joins import without
 from plaudit.operators.ranking import latest_per_key
 from plaudit.runtime import files
+from plaudit.runtime.scratch import COMPRESSION
 
 MARKER = "_COMMITTED"
 LAYOUT_FILE = "_layout.json"
@@ -110,6 +112,8 @@ class StoredTable:
         rows = latest.where(~F.col(DELETED)).drop(DELETED)
         if not base:
             return rows
+        if len(self.key) == 1:
+            return without(self._scan(base), changes, *self.key).unionByName(rows)
         return self._scan(base).join(changes.select(self.key), self.key, "left_anti").unionByName(rows)
 
     def read_added(self, label: str, with_deleted: bool = False) -> DataFrame:
@@ -130,7 +134,7 @@ class StoredTable:
     def _commit(self, rows: DataFrame, kind: str, label: str, earlier: list[Commit], by: Sequence[str] = ()) -> None:
         number = max((commit.number for commit in earlier), default=0) + 1
         folder = f"{self.path}/{number:010d}-{kind}-{label}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*by).parquet(folder)
+        rows.write.partitionBy(*by).parquet(folder, compression=COMPRESSION)
         layout = {"key": self.key, "schema": rows.schema.jsonValue()}
         files.write_text(self.spark, f"{folder}/{LAYOUT_FILE}", json.dumps(layout))
         files.write_text(self.spark, f"{folder}/{MARKER}", "")
