@@ -14,12 +14,23 @@ from plaudit.functions.names import MALE
 from plaudit.functions.text import tokens
 from plaudit.operators.activity import monthly_counts
 from plaudit.operators.enrich import stack_posts
+from plaudit.operators.joins import candidates, without
+from plaudit.runtime.scratch import materialise
 from plaudit.sources.dump import FIELDS, ID_FIELDS, TABLE_NAMES
 from plaudit.sources.stored import StoredTable
 
 UNDATED = "undated"
 
 
+def _distinct_reviews(reviews: DataFrame) -> DataFrame:
+    """`distinct`, for which only the rows whose id is repeated are shuffled. A hash lets null ids match as well."""
+    hashed = F.xxhash64("review_id").alias("_id")
+    repeated = materialise(reviews.groupBy("review_id").count().where("count > 1").select(hashed), "repeated")
+    rows = reviews.select("*", hashed)
+    once = candidates(rows, repeated, "_id").distinct().join(repeated, "_id", "left_semi")
+    return without(rows, repeated, "_id").unionByName(once).drop("_id")
+
+
 class StoredRecords:
     """The current records of some kinds, from which a refresh learns what a delivery replaces.
 
@@ -36,7 +47,7 @@ class StoredRecords:
         for kind, table in self.tables.items():
             if not table.exists():
                 rows = dataset.raw(TABLE_NAMES[kind]).select(*self.columns[kind])
-                table.replace(rows.distinct() if kind == "review" else rows)
+                table.replace(_distinct_reviews(rows) if kind == "review" else rows)
 
     def within(self, dataset: Dataset, before: str | None = None) -> Dataset:
         """The data set with these records as they are now, or as they were before the delivery of that label."""

@@ -32,3 +32,13 @@ def test_reading_a_changed_table_shuffles_few_stored_rows(spark, dataset, tmp_pa
     with moved_bytes(spark) as moved:
         assert_same_rows(table.read(), edited + REVIEWS[40:])
     assert moved["shuffled"] < COUNT * LENGTH / 4
+
+
+def test_starting_records_shuffles_only_repeated_reviews(spark, dataset, tmp_path):
+    without_id = [(None, *review[1:]) for review in REVIEWS[:2]]
+    reviews = dataset.raw("reviews").union(frame(spark, SCHEMAS["reviews"], REVIEWS[:20] + without_id * 2))
+    records = StoredRecords(spark, str(tmp_path / "records"), review=FIELDS["review"])
+    with moved_bytes(spark) as moved:
+        records.start_from(dataset.replacing(reviews=reviews))
+    assert_same_rows(records.tables["review"].read(), REVIEWS + without_id)
+    assert moved["shuffled"] < COUNT * LENGTH / 4
