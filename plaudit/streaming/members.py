@@ -1,5 +1,6 @@
 """Cohort membership as state: what each user has posted so far, and in which countries."""
 
+import json
 from collections import Counter
 from collections.abc import Iterator
 
@@ -9,7 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-STATE = "countries array<string>, months array<int>, posts array<bigint>"
+# Users share their state in groups, as a call to Python costs far more than a user's own work.
+# A checkpoint can only be resumed with the number that it was begun with.
+USER_GROUPS = 4096
+# JSON: for each user of the group, the countries joined and the posts by month.
+STATE = "users string"
 GAINS = "country string, month int, posts bigint"
 
 
@@ -19,10 +24,11 @@ def cohort_gains(posts: DataFrame) -> DataFrame:
     New posts count for all of their author's cohorts, and earlier posts for the cohorts just joined. Tasks count
     their own rows first, so the busiest user brings only months times countries to the shuffle.
     """
-    rows = posts.where(F.isnotnull("user_id")).select("user_id", "country", F.unix_date("month_end").alias("month"))
-    counted = rows.mapInArrow(_counted, "user_id string, country string, month int, count_all bigint")
-    by_user = counted.groupBy("user_id")
-    gains = by_user.applyInPandasWithState(_gains, GAINS, STATE, "update", GroupStateTimeout.NoTimeout)
+    month = F.unix_date("month_end").cast("string").alias("month")
+    rows = posts.where(F.isnotnull("user_id")).select("user_id", "country", month)
+    counted = rows.mapInArrow(_counted, "user_id string, country string, month string, count_all bigint")
+    by_group = counted.withColumn("user_group", F.pmod(F.xxhash64("user_id"), USER_GROUPS)).groupBy("user_group")
+    gains = by_group.applyInPandasWithState(_gains, GAINS, STATE, "update", GroupStateTimeout.NoTimeout)
     return gains.select("country", F.date_from_unix_date("month").alias("month_end"), "posts")
 
 
@@ -31,18 +37,19 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.table(batch).group_by(batch.column_names).aggregate([([], "count_all")]).to_batches()
 
 
-def _gains(user: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    countries, months, posts = state.get if state.exists else ([], [], [])
-    joined, new = set(), Counter()
+def _gains(group: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    users, gains = json.loads(state.get[0]) if state.exists else {}, Counter()
     for rows in arrivals:
-        for _, country, month, count in rows.to_numpy().tolist():
-            if pd.notna(country) and country not in countries:
-                joined.add(country)
-            if pd.notna(month):
-                new[int(month)] += int(count)
-    total = Counter(dict(zip(months, posts, strict=True))) + new
-    state.update(([*countries, *sorted(joined)], list(total), list(total.values())))
-    gains = [(country, *month) for country in countries for month in new.items()]
-    gains += [(country, *month) for country in joined for month in total.items()]
+        for user, country, month, count, _ in rows.to_numpy().tolist():
+            countries, posts = users.setdefault(user, ([], {}))
+            if isinstance(country, str) and country not in countries:
+                countries.append(country)
+                gains.update({(country, earlier): total for earlier, total in posts.items()})
+            if isinstance(month, str):
+                posts[month] = posts.get(month, 0) + int(count)
+                for joined in countries:
+                    gains[joined, month] += int(count)
+    state.update((json.dumps(users, separators=(",", ":")),))
     if gains:
-        yield pd.DataFrame(gains, columns=["country", "month", "posts"])
+        rows = [(country, int(month), posts) for (country, month), posts in gains.items()]
+        yield pd.DataFrame(rows, columns=["country", "month", "posts"])

@@ -69,6 +69,18 @@ def test_joining_a_cohort_brings_earlier_reviews_even_after_a_stop(dataset, tmp_
     assert_same_rows(job.result(), [(c, *month) for c in ("USA", "CAN") for month in [(JAN, 3, 0.75), (FEB, 1, 0.25)]])
 
 
+def test_many_users_share_a_bounded_number_of_states(dataset, tmp_path, monkeypatch):
+    monkeypatch.setattr("plaudit.streaming.members.USER_GROUPS", 3, raising=False)
+    job, users = jobs.CohortActivity(dataset, str(tmp_path)), [f"user{n}" for n in range(60)]
+    deliver(job, reviews=[review(1, user=user, business="b7") for user in users])
+    later = [review(2, user=user, day="2016-02-01") for user in users[:20]]
+    job.deliver("reviews", dataset.spark.createDataFrame(later, dataset.raw("reviews").schema), "later")
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+    assert_same_rows(job.result(), [("USA", JAN, 20, 0.5), ("USA", FEB, 20, 0.5)])
+
+
 def test_a_plural_merges_with_a_singular_that_arrives_later(dataset, tmp_path):
     job = jobs.TipCloud(dataset, str(tmp_path))
     deliver(job, tips=[(None, None, None, "tacos tacos fries")])
