@@ -14,7 +14,7 @@ from plaudit.dataset import Dataset
 from plaudit.functions.arrays import computed_once
 from plaudit.functions.text import digest
 from plaudit.operators import changes, enrich
-from plaudit.operators.joins import lookup
+from plaudit.operators.joins import candidates, lookup, probably_among
 from plaudit.operators.ranking import latest_per_key
 from plaudit.runtime.scratch import materialise
 from plaudit.sources import dump
@@ -89,17 +89,20 @@ def update_corpus(table: StoredTable, delivery: Delivery, before: Dataset) -> No
     """Bring a stored labelled corpus up to date.
 
     Reviews compete for a place only with copies of their own text, so the corpus rules are applied again
-    just to the texts that the delivery reaches.
+    just to the texts that the delivery reaches. A few others may come along with all their copies, and do not change.
     """
     if table.has(delivery.label):
         return
     after = delivery.applied_to(before)
     digested = after.raw("reviews").withColumn("digest", computed_once(digest("text")))
-    affected = lookup(digested, "left_semi", digest=_texts_reached(delivery, before.raw("reviews")))
+    reached = _texts_reached(delivery, before.raw("reviews"))
+    affected = probably_among(digested, reached, "digest")
+    if affected is None:
+        affected = lookup(digested, "left_semi", digest=reached)
     affected = materialise(affected.drop("digest"), "affected")
 
-    ids = affected.select("review_id").unionByName(delivery.ids("review")).distinct()
-    old = table.read().join(ids, "review_id", "left_semi")
+    ids = materialise(affected.select("review_id").unionByName(delivery.ids("review")).distinct(), "ids")
+    old = candidates(table.read(), ids, "review_id").join(ids, "review_id", "left_semi")
     new = after.replacing(reviews=affected).labelled_corpus()
     table.add(changes.differences(old, new, "review_id", DELETED), delivery.label)
 
@@ -118,8 +121,9 @@ def refresh_corpus(table: StoredTable, delivery: Delivery, before: Dataset) -> D
 def _texts_reached(delivery: Delivery, stored_reviews: DataFrame) -> DataFrame:
     """The `digest` of every delivered text, and of each stored one whose review, author or business was delivered."""
     text_digest = digest("text").alias("digest")
-    flags = {key: delivery.ids(kind).withColumn(kind, F.lit(True)) for kind, key in dump.ID_FIELDS.items()}
-    flagged = lookup(stored_reviews.select(*flags, text_digest), "left", **flags)
-    stored = flagged.where(F.col("review") | F.col("user") | F.col("business")).select("digest")
-    delivered = dump.records(delivery.validated, "review").select(text_digest)
-    return materialise(stored.unionByName(delivered).distinct(), "texts")
+    reached = dump.records(delivery.validated, "review").select(text_digest)
+    for kind, key in dump.ID_FIELDS.items():
+        ids = dump.records(delivery.validated, kind).select(key)
+        stored = candidates(stored_reviews, ids, key).select(key, text_digest)
+        reached = reached.union(lookup(stored, "left_semi", stored_reviews, **{key: ids}).select("digest"))
+    return materialise(reached.distinct(), "texts")

@@ -42,3 +42,15 @@ def test_starting_records_shuffles_only_repeated_reviews(spark, dataset, tmp_pat
         records.start_from(dataset.replacing(reviews=reviews))
     assert_same_rows(records.tables["review"].read(), REVIEWS + without_id)
     assert moved["shuffled"] < COUNT * LENGTH / 4
+
+
+def test_updating_a_corpus_shuffles_few_untouched_texts(spark, dataset, tmp_path):
+    corpus = [(review[0], review[5], 0, 5) for review in REVIEWS]
+    table = StoredTable(spark, str(tmp_path / "corpus"), ["review_id"])
+    table.replace(frame(spark, "review_id bigint, review string, gender int, stars bigint", corpus))
+    line = json.dumps({"review_id": 0, "user_id": "u", "business_id": "b", "stars": 1, "text": "Edited!"})
+    delivery = deliveries.Delivery.of(frame(spark, SCHEMAS["dump_lines"], [(1, "review", line)]))
+    with moved_bytes(spark) as moved:
+        deliveries.update_corpus(table, delivery, dataset)
+    assert_same_rows(table.read(), [(0, "edited", 0, 1), *corpus[1:]])
+    assert moved["shuffled"] < COUNT * LENGTH / 4
