@@ -4,19 +4,27 @@ The score is that of Mikolov et al., "Distributed Representations of Words and P
 Compositionality" (2013), scaled by the number of distinct words and pairs.
 """
 
+from collections.abc import Iterator
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.arrays import computed_once
 from plaudit.functions.text import adjacent_pairs, tokens
+from plaudit.operators.counting import count_words
 from plaudit.operators.joins import key_sample, lookup
+from plaudit.operators.lexicon import WordUses
+from plaudit.runtime.batches import portions
 from plaudit.runtime.scratch import materialise
 
 MIN_COUNT = 5
 THRESHOLD = 10
 JOINER = "_"
+BROADCAST_PHRASES = 2_000_000
 
 
 def score_pairs(
@@ -44,18 +52,75 @@ def find_phrases(
     documents: DataFrame, text: str = "review", min_count: int = MIN_COUNT, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The phrases of normalised texts. The texts are read once, as word counts follow from pair counts."""
-    uses = documents.select(tokens(text).alias("words")).select(F.inline(adjacent_pairs("words")))
-    pairs = materialise(uses.groupBy("first_word", "second_word").agg(F.count("*").alias("pair_count")), "pairs")
+    counts = documents.select(text).mapInArrow(_count_pairs, "first_word string, second_word string, uses bigint")
+    pairs = materialise(counts.groupBy("first_word", "second_word").agg(F.sum("uses").alias("pair_count")), "pairs")
     words = pairs.groupBy(F.col("first_word").alias("word")).agg(F.sum("pair_count").alias("count"))
     phrases = materialise(score_pairs(pairs, words, min_count, threshold), "phrases")
     return phrases.select("first_word", "second_word", "pair_count", "first_count", "second_count", "score")
 
 
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word with the next one, or with null at the end of its text, counted within portions of the texts."""
+    for batch in batches:
+        for uses in map(WordUses.of, portions(batch[0])):
+            end = len(uses.words)
+            following = np.where(np.diff(uses.texts, append=-1) == 0, np.roll(uses.codes, -1), end)
+            pairs, counts = np.unique(uses.codes * (end + 1) + following, return_counts=True)
+            first, second = np.divmod(pairs, end + 1)
+            words = uses.words.take(first), uses.words.take(pa.array(second, mask=second == end))
+            yield pa.record_batch([*words, counts], ["first_word", "second_word", "uses"])
+
+
 def merge_phrases(documents: DataFrame, phrases: DataFrame, text: str = "review", key: str = "review_id") -> DataFrame:
     """(key, merged, merges): each text with its phrases written `a_b`, leftmost first and never overlapping.
 
-    Only the positions at which a phrase starts are regrouped by document, not every word.
+    Up to `BROADCAST_PHRASES` phrases are broadcast, so that no text is shuffled. More than that are joined.
     """
+    if phrases.count() <= BROADCAST_PHRASES:
+        rows = documents.select(key, text).withColumn("_merged", _merged_by_broadcast(phrases, text))
+    else:
+        rows = _merged_by_join(documents, phrases, text, key)
+    counted = rows.select(key, _count(" ", text).alias("spaces"), F.col("_merged").alias("merged"))
+    return counted.select(key, "merged", (F.col("spaces") - _count(" ", "merged")).alias("merges"))
+
+
+def _merged_by_broadcast(phrases: DataFrame, text: str) -> Column:
+    halves = phrases.select("first_word", "second_word").dropna().toArrow().columns
+    encoded = pa.concat_arrays([half.combine_chunks() for half in halves]).dictionary_encode()
+    first, second = np.split(np.asarray(encoded.indices, np.int64), 2)
+    shared = phrases.sparkSession.sparkContext.broadcast((encoded.dictionary, np.sort(first << 32 | second)))
+
+    @F.arrow_udf("string")
+    def merged(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_merge_texts(portion, *shared.value) for portion in portions(texts)])
+
+    return merged(text)
+
+
+def _merge_texts(texts: pa.Array, words: pa.Array, phrases: np.ndarray) -> pa.Array:
+    """`phrases` are sorted, and each holds the places in `words` of its two halves."""
+    uses = WordUses.of(texts)
+    if len(uses.codes) < 2 or not len(phrases):
+        return texts
+    places = np.asarray(pc.index_in(uses.words, words).fill_null(len(words)), np.int64)[uses.codes]
+    pairs, adjacent = pa.array(places[:-1] << 32 | places[1:]).dictionary_encode(), uses.texts[:-1] == uses.texts[1:]
+    distinct = pairs.dictionary.to_numpy()
+    is_phrase = phrases.take(np.searchsorted(phrases, distinct), mode="clip") == distinct
+    starts = np.flatnonzero(is_phrase[pairs.indices.to_numpy()] & adjacent)
+    # In a chain of overlapping phrases, every other one is merged.
+    chain_starts = np.maximum.accumulate(np.where(np.diff(starts, prepend=-2) > 1, starts, 0))
+    starts = starts[(starts - chain_starts) % 2 == 0]
+
+    used, offsets = uses.words.take(uses.codes).cast(pa.string()), np.searchsorted(uses.texts, range(uses.count + 1))
+    _, ends, content = pc.binary_join(pa.ListArray.from_arrays(offsets, used), " ").buffers()
+    characters = np.frombuffer(content, np.uint8).copy()
+    characters[np.cumsum(pc.binary_length(used).to_numpy()[:-1] + adjacent)[starts] - 1] = ord(JOINER)
+    merged = pa.StringArray.from_buffers(uses.count, ends, pa.py_buffer(characters))
+    return pc.if_else(np.bincount(uses.texts[starts], minlength=uses.count) > 0, merged, texts)
+
+
+def _merged_by_join(documents: DataFrame, phrases: DataFrame, text: str, key: str) -> DataFrame:
+    """Only the positions at which a phrase starts are regrouped by document, not every word."""
     phrase = F.concat("first_word", F.lit(" "), "second_word").alias("phrase")
 
     def pairs(rows: DataFrame) -> DataFrame:
@@ -69,8 +134,7 @@ def merge_phrases(documents: DataFrame, phrases: DataFrame, text: str = "review"
         documents.select(key, text)
         .join(starts, key, "left")
         .withColumn("words", computed_once(tokens(text)))
-        .select(key, _count(" ", text).alias("spaces"), merged.alias("merged"))
-        .select(key, "merged", (F.col("spaces") - _count(" ", "merged")).alias("merges"))
+        .withColumn("_merged", merged)
     )
 
 
@@ -107,6 +171,5 @@ def rewrite_with_phrases(documents: DataFrame, passes: int, text: str = "review"
 
 def phrase_counts(documents: DataFrame, text: str = "review") -> DataFrame:
     """(phrase, word_count, occurrences) for the merged tokens of rewritten texts."""
-    uses = documents.select(F.explode(tokens(text)).alias("phrase")).where(F.col("phrase").contains(JOINER))
-    counts = uses.groupBy("phrase").agg(F.count("*").alias("occurrences"))
+    counts = count_words(documents, text).withColumnRenamed("word", "phrase").where(F.col("phrase").contains(JOINER))
     return counts.select("phrase", (_count(JOINER, "phrase") + 1).alias("word_count"), "occurrences")

@@ -5,7 +5,7 @@ from collections import Counter
 
 from plaudit.operators import phrases
 from plaudit.plans.phrases import multi_pass_phrases
-from tests.support import assert_same_rows, expected, frame, tuples
+from tests.support import assert_same_rows, expected, frame, physical_plan, tuples
 
 
 def find(texts):
@@ -33,6 +33,18 @@ def test_merging_every_short_text(spark):
     assert_same_rows(merged, wanted)
 
 
+def test_merging_shuffles_nothing_and_equals_the_join_for_many_phrases(spark, no_broadcasts, monkeypatch):
+    texts = [" ".join(text) for text in itertools.product(["a", "b", "é", ""], repeat=5)] + [None, ""]
+    documents = frame(spark, "review_id bigint, review string", enumerate(texts))
+    found = frame(spark, "first_word string, second_word string", ["ab", "bé", "aa"])
+    merged = phrases.merge_phrases(documents, found)
+    assert "Exchange" not in physical_plan(merged)
+    unmerged = [(number, text, None if text is None else 0) for number, text in enumerate(texts)]
+    assert_same_rows(phrases.merge_phrases(documents, found.limit(0)), unmerged)
+    monkeypatch.setattr(phrases, "BROADCAST_PHRASES", 2)
+    assert_same_rows(merged, phrases.merge_phrases(documents, found))
+
+
 def test_a_very_long_text_is_merged_whole(spark):
     documents = frame(spark, "review_id bigint, review string", [(1, " ".join(["a b c"] * 200_000))])
     [row] = phrases.merge_phrases(documents, frame(spark, "first_word string, second_word string", ["ab"])).collect()
