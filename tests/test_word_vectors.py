@@ -111,6 +111,23 @@ def test_moving_vectors_makes_no_whole_copy_of_them():
     np.testing.assert_allclose(side.vectors, 0.5 / 300**0.5, 1e-5)
 
 
+def test_a_step_over_a_whole_block_needs_less_than_two_copies_of_its_vectors():
+    count, random = 5000, np.random.default_rng(0)
+
+    def side(size, is_context):
+        rows = {"word_id": np.arange(size), "is_context": [is_context] * size, "occurrences": np.arange(size) + 1}
+        rows["vector"] = list(random.normal(0, 0.1, (size, 300)).astype(np.float32))
+        return skipgram._Side(pa.table(rows), is_context, count, SkipGram())
+
+    words, contexts, ids = side(96, False), side(count, True), np.arange(count)
+    step, before = skipgram._Step(np.arange(96), ids % 96, ids, ids, np.ones(count)), contexts.vectors.copy()
+    tracemalloc.start()
+    skipgram._take_step(step, words, contexts, np.full(count, 1 / count), random, SkipGram())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * before.nbytes and (contexts.vectors != before).any(axis=1).all()
+
+
 def test_only_trained_vectors_that_are_wanted_are_shuffled(spark):
     documents = frame(spark, "review string", [(f"w{n} w{(n + 1) % 500}",) for n in range(500)])
     with moved_bytes(spark) as moved:
