@@ -94,6 +94,17 @@ def test_only_the_vectors_of_rare_words_are_shuffled(spark, monkeypatch, no_broa
     assert 0 < shuffled_bytes(pooled) < 0.1 * uses.size * 400
 
 
+def test_texts_without_rare_words_are_not_shuffled(spark, monkeypatch, no_broadcasts):
+    uses = np.random.default_rng(0).integers(0, 50, (2000, 100))
+    texts = [" ".join(f"w{number}" for number in text) for text in uses] + ["w1 w50", "w1 w50", "", None]
+    table = frame(spark, "word string, vector array<float>", [(f"w{number}", [float(number)]) for number in range(51)])
+    monkeypatch.setattr(word_vectors, "BROADCAST_VALUES", 50)
+    pooled = pooling.document_vectors(frame(spark, "number int, review string", list(enumerate(texts))), table, 1)
+    means = [row.mean_vector for row in sorted(pooled.collect())]
+    assert means == [[mean] for mean in uses.mean(axis=1)] + [[25.5], [25.5], None, None]
+    assert shuffled_bytes(pooled) < uses.size / 10
+
+
 def test_window_features(spark, odd_dir, odd_corpus, odd_vectors, either_way):
     rows = {row.review_id: row for row in vectors.window_features(spark, odd_dir).collect()}
     assert len(rows) == len(odd_corpus)

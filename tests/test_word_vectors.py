@@ -135,6 +135,19 @@ def test_only_trained_vectors_that_are_wanted_are_shuffled(spark):
     assert moved["shuffled"] < 1.5 * 500 * 300 * 4
 
 
+def test_tiles_of_one_block_share_its_word_vectors_without_changing_them(spark, monkeypatch):
+    texts = np.random.default_rng(0).integers(0, 320, (400, 20))
+    documents = frame(spark, "review string", [(" ".join(f"w{number}" for number in text),) for text in texts])
+    options = SkipGram(block_words=54, sweeps=1)
+    with moved_bytes(spark) as moved:
+        together = train_word_vectors(documents, settings=options)
+    one_copy_per_tile = 6 * 320 * 300 * 4
+    assert moved["shuffled"] < 4 * one_copy_per_tile
+
+    monkeypatch.setattr(skipgram, "TILES_PER_STRIP", 1)
+    assert sorted(together.collect()) == sorted(train_word_vectors(documents, settings=options).collect())
+
+
 def test_learned_neighbours_are_mostly_the_true_ones_and_praise_lies_near_praise(spark, data_dir, learned):
     similar = vectors.learned_similar_words(spark, data_dir).collect()
     assert_close(similar, brute_force((row.word, row.vector) for row in learned))
